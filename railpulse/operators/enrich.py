@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from railpulse.functions.calendar import day_name, day_of_week, is_vacation
 from railpulse.operators.joins import bounded_broadcast
+from railpulse.operators.punctuality import DAILY_PUNCTUALITY_SQL_CTE
+from railpulse.operators.stations import STATIONS_SQL_CTE
+from railpulse.operators.taps import CURRENT_TAPS_SQL_CTE
 from railpulse.operators.windows import change_pct, rank_by_value
+from railpulse.sqltext import with_ctes
 
 ENRICHED_COLUMNS = ["travel_date", "hour", "line_code", "station_id", "n_taps", "station_name", "town",
                     "fare_zone", "line_letter", "on_time_pct", "n_delays", "delay_min", "dow", "day_name",
@@ -85,3 +89,7 @@ series AS (
   LEFT JOIN line_directory l ON s.line_code = l.line_code
   LEFT JOIN daily_punctuality p ON p.service_date = s.travel_date AND p.line_letter = l.line_letter
 )"""
+
+# DuckDB reference SQL: the CTE chain ending in ``enriched``, and the enriched rows themselves.
+ENRICHED_SQL_CHAIN = [CURRENT_TAPS_SQL_CTE, STATIONS_SQL_CTE, DAILY_PUNCTUALITY_SQL_CTE, ENRICHED_SQL_CTE]
+ENRICHED_SQL = with_ctes(ENRICHED_SQL_CHAIN, "SELECT * FROM enriched")

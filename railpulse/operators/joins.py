@@ -57,3 +57,15 @@ def decode_codes(profile: DataFrame, lines: DataFrame, day_labels: DataFrame | N
         F.coalesce("line_name_label", "line_key", F.lit("N/A")).alias("line_label"),
         F.coalesce("day_name", trimmed("day_type"), F.lit("N/A")).alias("day_label"),
     )
+
+
+_DAY_LABEL_VALUES = ", ".join(f"('{k}', '{v}')" for k, v in DAY_TYPE_LABELS.items())
+
+# DuckDB reference SQL for the labelled profile rows.
+DECODE_CODES_SQL = f"""
+SELECT p.line_code, p.station_id, p.day_type, p.slot, p.pct,
+       coalesce(l.line_name, trim(p.line_code), 'N/A') AS line_label,
+       coalesce(d.label, trim(p.day_type), 'N/A') AS day_label
+FROM slot_profile p
+LEFT JOIN line_directory l ON l.line_code = trim(p.line_code)
+LEFT JOIN (VALUES {_DAY_LABEL_VALUES}) d(code, label) ON d.code = upper(trim(p.day_type))"""

@@ -7,6 +7,9 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railpulse.operators.enrich import ENRICHED_SQL_CHAIN
+from railpulse.sqltext import with_ctes
+
 MAX_PAGE_SIZE = 10_000
 
 # Standard orders of the served tables; each ends in the table's key so pages never overlap.
@@ -72,3 +75,17 @@ def page_info(spark: SparkSession, df: DataFrame, page_no: int = 1, size: int =
 
 def page_count(total: int, size: int) -> int:
     return 0 if total == 0 else math.ceil(total / size)
+
+
+_LOAD_MART = """load AS (
+SELECT line_code, station_id, station_name, hour, dow, day_name, avg(n_taps) AS n_avg,
+       max(n_taps) AS n_max, min(n_taps) AS n_min, count(*) AS n_obs
+FROM enriched GROUP BY line_code, station_id, station_name, hour, dow, day_name)"""
+
+# DuckDB reference SQL of the first load-mart page (no line filter, 100 rows) and its metadata.
+MART_PAGE_SQL = with_ctes(ENRICHED_SQL_CHAIN + [_LOAD_MART], """
+SELECT * FROM load ORDER BY line_code, station_id, hour, dow LIMIT 100 OFFSET 0""")
+
+MART_PAGE_INFO_SQL = with_ctes(ENRICHED_SQL_CHAIN + [_LOAD_MART], """
+SELECT count(*) AS total, 1 AS page, 100 AS size,
+       CAST(CASE WHEN count(*) = 0 THEN 0 ELSE ceil(count(*) / 100) END AS BIGINT) AS n_pages FROM load""")

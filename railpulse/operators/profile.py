@@ -94,3 +94,9 @@ conformed_profile AS (
                        THEN try_cast(replace(trim(pct), ',', '.') AS DOUBLE) END, 0.0) AS pct
   FROM slot_profile
 )"""
+
+INGEST_SLOT_PROFILE_SQL = "WITH " + CLEAN_PROFILE_SQL_CTE.strip() + "\nSELECT * FROM clean_profile"
+CONFORM_SLOT_PROFILE_SQL = "WITH " + CONFORM_PROFILE_SQL_CTE.strip() + "\nSELECT * FROM conformed_profile"
+DISTINCT_STATIONS_SQL = """
+SELECT DISTINCT station_id, trim(station_name) AS station_name FROM slot_profile
+WHERE station_id IS NOT NULL AND nullif(trim(station_name), '') IS NOT NULL"""

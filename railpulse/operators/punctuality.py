@@ -71,3 +71,13 @@ monthly_parsed AS ({MONTHLY_PARSED_SQL}
   SELECT DISTINCT * FROM monthly_parsed
   WHERE month IS NOT NULL AND line_letter IS NOT NULL AND on_time_pct IS NOT NULL
 )"""
+
+INGEST_DAILY_PUNCTUALITY_SQL = "WITH " + DAILY_PUNCTUALITY_SQL_CTE.strip() + "\nSELECT * FROM daily_punctuality"
+INGEST_MONTHLY_PUNCTUALITY_SQL = "WITH " + MONTHLY_PUNCTUALITY_SQL_CTE.strip() + "\nSELECT * FROM monthly_punct"
+PUNCTUALITY_WITH_FALLBACK_SQL = f"""WITH {DAILY_PUNCTUALITY_SQL_CTE.strip()}, {MONTHLY_PUNCTUALITY_SQL_CTE.strip()},
+use_daily AS (SELECT count(*) > 0 AND coalesce(sum(on_time_pct), 0) <> 0 AS ok FROM daily_punctuality)
+SELECT service_date AS period, line_letter, on_time_pct, 'daily' AS source FROM daily_punctuality
+WHERE (SELECT ok FROM use_daily)
+UNION ALL
+SELECT month AS period, line_letter, on_time_pct, 'monthly' AS source FROM monthly_punct
+WHERE NOT (SELECT ok FROM use_daily)"""

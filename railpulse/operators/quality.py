@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from railpulse.functions.labels import is_hour_slot
 from railpulse.functions.parse import trimmed
-from railpulse.schemas import REQUIRED_COLUMNS
+from railpulse.operators.enrich import ENRICHED_SQL_CHAIN
+from railpulse.operators.taps import CURRENT_TAPS_SQL_CTE
+from railpulse.schemas import REQUIRED_COLUMNS, SOURCES
+from railpulse.sqltext import with_ctes
 
 DAY_TYPES = ["DIJFP", "JOHV", "JOVS", "SAHV", "SAVS"]
 
@@ -124,3 +127,65 @@ def with_fallback(primary: DataFrame, fallback: DataFrame, measure: str) -> tupl
     row = primary.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(measure), F.lit(0.0)).alias("s")).first()
     use_primary = row["n"] > 0 and row["s"] != 0
     return (primary, "primary") if use_primary else (fallback, "fallback")
+
+
+# ---- DuckDB reference SQL ----------------------------------------------------------------------
+
+_REQUIRED_VALUES = ", ".join(f"('{t}', '{c}', {i})" for t, cols in REQUIRED_COLUMNS.items()
+                             for i, c in enumerate(cols))
+
+CHECK_REQUIRED_COLUMNS_SQL = f"""
+SELECT r.table_name, r.column_name,
+       EXISTS (SELECT 1 FROM information_schema.columns c
+               WHERE c.table_name = r.table_name AND c.column_name = r.column_name) AS present
+FROM (VALUES {_REQUIRED_VALUES}) r(table_name, column_name, pos)"""
+
+KEY_VIOLATIONS_SQL = with_ctes([CURRENT_TAPS_SQL_CTE], """
+SELECT 'duplicate_station' AS check_name, station_id, count(*) AS n_rows
+FROM (SELECT DISTINCT * FROM station_registry WHERE station_id IS NOT NULL)
+GROUP BY station_id HAVING count(*) > 1
+UNION ALL
+SELECT 'orphan_station' AS check_name, station_id, count(*) AS n_rows FROM current_taps t
+WHERE NOT EXISTS (SELECT 1 FROM station_registry r WHERE r.station_id = t.station_id)
+GROUP BY station_id""")
+
+TABLE_SUMMARY_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS table_name, (SELECT count(*) FROM {name}) AS n_rows,
+       (SELECT CAST(count(*) AS INTEGER) FROM information_schema.columns WHERE table_name = '{name}') AS n_columns,
+       (SELECT string_agg(column_name, ', ' ORDER BY ordinal_position) FROM information_schema.columns
+        WHERE table_name = '{name}') AS column_list"""
+    for name in SOURCES)
+
+VALIDATE_RULES_SQL = """
+SELECT 'id_not_null' AS rule, 'hourly_taps' AS table_name, 'station_id' AS column_name, count(*) AS n_checked,
+       count(*) FILTER (WHERE station_id IS NULL) AS n_failed FROM hourly_taps
+UNION ALL
+SELECT 'load_not_negative', 'hourly_taps', 'n_taps', count(*),
+       count(*) FILTER (WHERE NOT coalesce(n_taps >= 0, false)) FROM hourly_taps
+UNION ALL
+SELECT 'known_line', 'hourly_taps', 'line_code', count(*),
+       count(*) FILTER (WHERE NOT coalesce(trim(line_code) IN (SELECT line_code FROM line_directory), false))
+FROM hourly_taps
+UNION ALL
+SELECT 'hour_format', 'slot_profile', 'slot', count(*),
+       count(*) FILTER (WHERE NOT coalesce(regexp_matches(trim(slot), '^([0-9]{1,2})H-([0-9]{1,2})H$')
+         AND TRY_CAST(regexp_extract(trim(slot), '^([0-9]{1,2})H', 1) AS INTEGER) <= 23
+         AND TRY_CAST(regexp_extract(trim(slot), '-([0-9]{1,2})H$', 1) AS INTEGER) <= 23, false))
+FROM slot_profile
+UNION ALL
+SELECT 'known_day_type', 'slot_profile', 'day_type', count(*),
+       count(*) FILTER (WHERE NOT coalesce(upper(trim(day_type)) IN ('DIJFP', 'JOHV', 'JOVS', 'SAHV', 'SAVS'), false))
+FROM slot_profile
+UNION ALL
+SELECT 'rate_in_range', 'punctuality_daily', 'on_time_pct', count(*),
+       count(*) FILTER (WHERE NOT coalesce(on_time_pct BETWEEN 0 AND 100, false)) FROM punctuality_daily"""
+
+JOIN_COVERAGE_SQL = with_ctes(ENRICHED_SQL_CHAIN, """
+SELECT count(*) AS n_rows, count(DISTINCT station_id) AS n_stations, count(station_name) AS n_named,
+       count(on_time_pct) AS n_with_punctuality FROM enriched""")
+
+AUDIT_ENRICHMENT_SQL = with_ctes(ENRICHED_SQL_CHAIN, """
+SELECT count(DISTINCT dow) AS n_dow_values, count(DISTINCT is_vacation) AS n_vacation_values,
+       CAST(max(load_rank) AS INTEGER) AS max_load_rank,
+       (SELECT max(n) FROM (SELECT count(*) AS n FROM enriched GROUP BY line_code, hour)) AS max_rank_group_size,
+       count(n_prev) AS n_with_prev FROM enriched""")

@@ -95,3 +95,21 @@ registry_versions AS (
   JOIN (SELECT station_id, count(DISTINCT updated_at) AS n_versions, min(updated_at) AS first_seen,
                max(updated_at) AS last_updated FROM raw_versions GROUP BY station_id) c USING (station_id)
 )"""
+
+INGEST_STATION_REGISTRY_SQL = "WITH " + STATIONS_SQL_CTE.strip() + "\nSELECT * FROM registry_versions"
+STATION_UPSERT_SQL = "WITH " + STATIONS_SQL_CTE.strip() + "\nSELECT * FROM current_stations"
+
+
+def resolve_station_names_sql(current_taps_cte: str) -> str:
+    """Reference SQL for the display names, given the CTE text that defines ``current_taps``."""
+    return f"""WITH {current_taps_cte.strip()}, {STATIONS_SQL_CTE.strip()},
+aliases AS (
+  SELECT station_id, min(trim(station_name)) AS alias_name FROM slot_profile
+  WHERE station_id IS NOT NULL AND nullif(trim(station_name), '') IS NOT NULL GROUP BY station_id)
+SELECT t.station_id,
+       coalesce(a.alias_name, nullif(trim(s.station_name), ''), CAST(t.station_id AS VARCHAR)) AS station_label,
+       CASE WHEN a.alias_name IS NOT NULL THEN 'alias'
+            WHEN nullif(trim(s.station_name), '') IS NOT NULL THEN 'registry' ELSE 'id' END AS label_source
+FROM (SELECT DISTINCT station_id FROM current_taps) t
+LEFT JOIN aliases a ON a.station_id = t.station_id
+LEFT JOIN current_stations s ON s.station_id = t.station_id"""

@@ -75,3 +75,5 @@ good_taps AS (
                                  ORDER BY received_at DESC, n_taps DESC) AS rn
     FROM good_taps) WHERE rn = 1
 )"""
+
+INGEST_HOURLY_TAPS_SQL = "WITH " + CURRENT_TAPS_SQL_CTE.strip() + "\nSELECT * FROM current_taps"

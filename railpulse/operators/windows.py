@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from railpulse.functions.calendar import hour_index
 from railpulse.functions.labels import SATURATION_TAPS, is_saturated, trend_class
+from railpulse.operators.taps import CURRENT_TAPS_SQL_CTE
+from railpulse.sqltext import with_ctes
 
 
 def rank_by_value(df: DataFrame, by: list[str], value: str, name: str, descending: bool = True,
@@ -116,3 +118,60 @@ def first_per_group(df: DataFrame, partition: list[str], order: list, k: int, na
     w = Window.partitionBy(*partition).orderBy(*order)
     fn = F.rank() if ties else F.row_number()
     return df.withColumn(name, fn.over(w)).where(F.col(name) <= k)
+
+
+# ---- DuckDB reference SQL over the current taps --------------------------------------------------
+
+_TAPS = [CURRENT_TAPS_SQL_CTE]
+_HOUR_INDEX = "(datediff('day', DATE '1970-01-01', travel_date) * 24 + hour)"
+_WOW_BODY = """
+SELECT c.travel_date, c.hour, c.line_code, c.station_id, c.n_taps, p.n_taps AS n_prev_week,
+       CASE WHEN p.n_taps IS NOT NULL AND p.n_taps <> 0 THEN (c.n_taps - p.n_taps) / p.n_taps * 100
+            ELSE 0.0 END AS change_pct
+FROM current_taps c LEFT JOIN current_taps p
+  ON p.station_id = c.station_id AND p.line_code = c.line_code AND p.hour = c.hour
+ AND p.travel_date = c.travel_date - INTERVAL 7 DAY"""
+
+WEEK_OVER_WEEK_CHANGE_SQL = with_ctes(_TAPS, f"""
+SELECT *, CASE WHEN change_pct < -10 THEN 'sharp drop' WHEN change_pct < 0 THEN 'slight drop'
+               WHEN change_pct = 0 THEN 'stable' ELSE 'rise' END AS trend_class
+FROM ({_WOW_BODY})""")
+
+VARIATION_ALERTS_SQL = with_ctes(_TAPS, f"""
+SELECT *, CASE WHEN change_pct > 20 THEN 'event' ELSE 'disruption' END AS alert
+FROM ({_WOW_BODY}) WHERE change_pct > 20 OR change_pct < -20""")
+
+MOVING_AVERAGE_3H_SQL = with_ctes(_TAPS, f"""
+SELECT c.travel_date, c.hour, c.line_code, c.station_id, c.n_taps, avg(p.n_taps) AS n_avg_3h
+FROM (SELECT *, {_HOUR_INDEX} AS hidx FROM current_taps) c
+JOIN (SELECT *, {_HOUR_INDEX} AS hidx FROM current_taps) p
+  ON p.station_id = c.station_id AND p.line_code = c.line_code AND p.hidx BETWEEN c.hidx - 2 AND c.hidx
+GROUP BY ALL""")
+
+NEXT_HOUR_SATURATION_SQL = with_ctes(_TAPS, f"""
+SELECT c.travel_date, c.hour, c.line_code, c.station_id, c.n_taps,
+       CASE WHEN c.n_taps > 5000 THEN 1 ELSE 0 END AS is_saturated,
+       CASE WHEN n.n_taps IS NULL THEN NULL WHEN n.n_taps > 5000 THEN 1 ELSE 0 END AS next_saturated
+FROM (SELECT *, {_HOUR_INDEX} AS hidx FROM current_taps) c
+LEFT JOIN (SELECT *, {_HOUR_INDEX} AS hidx FROM current_taps) n
+  ON n.station_id = c.station_id AND n.line_code = c.line_code AND n.hidx = c.hidx + 1""")
+
+NEIGHBOUR_VALUES_SQL = with_ctes(_TAPS, """
+SELECT travel_date, hour, line_code, station_id, n_taps,
+       lag(n_taps, 1) OVER w AS n_prev_row, lead(n_taps, 1) OVER w AS n_next_row,
+       lead(n_taps, 30) OVER w AS n_next_30
+FROM current_taps WINDOW w AS (PARTITION BY station_id, line_code ORDER BY travel_date, hour)""")
+
+HOUR_GAPS_SQL = with_ctes(_TAPS, f"""
+SELECT station_id, line_code, before_date, before_hour, travel_date AS after_date, hour AS after_hour,
+       hidx - prev_idx - 1 AS missing_hours
+FROM (SELECT station_id, line_code, travel_date, hour, {_HOUR_INDEX} AS hidx,
+             lag({_HOUR_INDEX}) OVER w AS prev_idx, lag(travel_date) OVER w AS before_date,
+             lag(hour) OVER w AS before_hour
+      FROM current_taps WINDOW w AS (PARTITION BY station_id, line_code ORDER BY travel_date, hour))
+WHERE hidx - prev_idx > 1""")
+
+FIRST_OBSERVATIONS_PER_STATION_SQL = with_ctes(_TAPS, """
+SELECT station_id, obs_no, travel_date, hour, line_code, n_taps FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY station_id ORDER BY travel_date, hour, line_code) AS INTEGER)
+           AS obs_no FROM current_taps) WHERE obs_no <= 10""")

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from railpulse.functions.calendar import is_holiday
 from railpulse.functions.labels import SATURATION_TAPS, is_saturated
+from railpulse.operators.enrich import ENRICHED_SQL_CHAIN
+from railpulse.sqltext import with_ctes
 
 
 def load_mart(enriched: DataFrame) -> DataFrame:
@@ -46,24 +48,30 @@ def feature_mart(enriched: DataFrame, threshold: int = SATURATION_TAPS) -> DataF
         is_saturated("n_taps", threshold).alias("is_saturated"))
 
 
-LOAD_MART_SQL = """
+_LOAD_MART_BODY = """
 SELECT line_code, station_id, station_name, hour, dow, day_name, avg(n_taps) AS n_avg,
        max(n_taps) AS n_max, min(n_taps) AS n_min, count(*) AS n_obs
 FROM enriched GROUP BY line_code, station_id, station_name, hour, dow, day_name"""
 
-PUNCTUALITY_MART_SQL = """
+_PUNCTUALITY_MART_BODY = """
 SELECT travel_date, line_code, line_letter, on_time_pct, n_delays, delay_min,
        CAST(rank() OVER (PARTITION BY travel_date ORDER BY on_time_pct ASC) AS INTEGER) AS punct_rank
 FROM (SELECT DISTINCT travel_date, line_code, line_letter, on_time_pct, n_delays, delay_min
       FROM enriched WHERE on_time_pct IS NOT NULL)"""
 
-TREND_MART_SQL = """
+_TREND_MART_BODY = """
 SELECT travel_date, dow, day_name, is_vacation, line_code, station_id,
        CAST(sum(n_taps) AS BIGINT) AS n_day, avg(change_pct) AS change_avg
 FROM enriched GROUP BY travel_date, dow, day_name, is_vacation, line_code, station_id"""
 
-FEATURE_MART_SQL = """
+_FEATURE_MART_BODY = """
 SELECT travel_date, hour, line_code, station_id, station_name, n_taps, on_time_pct, dow, day_name,
        is_vacation, CASE WHEN dayofyear(travel_date) IN (1, 365) THEN 1 ELSE 0 END AS is_holiday,
        load_rank, CASE WHEN n_taps > 5000 THEN 1 ELSE 0 END AS is_saturated
 FROM enriched"""
+
+# DuckDB reference SQL of the four marts over the source tables.
+LOAD_MART_SQL = with_ctes(ENRICHED_SQL_CHAIN, _LOAD_MART_BODY)
+PUNCTUALITY_MART_SQL = with_ctes(ENRICHED_SQL_CHAIN, _PUNCTUALITY_MART_BODY)
+TREND_MART_SQL = with_ctes(ENRICHED_SQL_CHAIN, _TREND_MART_BODY)
+FEATURE_MART_SQL = with_ctes(ENRICHED_SQL_CHAIN, _FEATURE_MART_BODY)

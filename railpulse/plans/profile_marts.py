@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from railpulse.functions.labels import is_saturated, share_to_count
 from railpulse.operators.joins import bounded_broadcast
+from railpulse.operators.profile import CLEAN_PROFILE_SQL_CTE, CONFORM_PROFILE_SQL_CTE
+from railpulse.operators.punctuality import MONTHLY_PUNCTUALITY_SQL_CTE
 from railpulse.operators.windows import rank_by_value
+from railpulse.sqltext import with_ctes
 
 
 def ranked_load_mart(profile: DataFrame) -> DataFrame:
@@ -91,22 +94,22 @@ def day_type_mart(slot_load: DataFrame) -> DataFrame:
         F.count_distinct("station_id").alias("n_stations"))
 
 
-RANKED_LOAD_MART_SQL = """
+_RANKED_LOAD_MART_BODY = """
 SELECT *, CAST(row_number() OVER (PARTITION BY line_code ORDER BY pct_avg DESC, station_id, slot, day_type,
                                   station_name) AS INTEGER) AS row_in_line
 FROM (SELECT line_code, station_id, station_name, slot, day_type, avg(pct) AS pct_avg
       FROM clean_profile GROUP BY ALL)"""
 
-MONTHLY_PUNCTUALITY_MART_SQL = """
+_MONTHLY_PUNCTUALITY_MART_BODY = """
 SELECT *, CAST(row_number() OVER (ORDER BY on_time_avg ASC, month ASC, line_letter ASC,
                                   line_name ASC NULLS LAST) AS INTEGER) AS worst_order
 FROM (SELECT month, line_letter, line_name, avg(on_time_pct) AS on_time_avg FROM monthly_punct GROUP BY ALL)"""
 
-STATION_TOTALS_SQL = """
+_STATION_TOTALS_BODY = """
 SELECT line_code, station_id, sum(pct) AS pct_sum, count(*) AS n_rows, count(DISTINCT day_type) AS n_day_types
 FROM clean_profile GROUP BY line_code, station_id"""
 
-PROFILE_FEATURE_MART_SQL = """
+_PROFILE_FEATURE_MART_BODY = """
 SELECT p.line_code, p.station_id, p.station_name, p.slot, p.day_type, p.pct,
        coalesce(m.line_on_time, 0.0) AS line_on_time, CASE WHEN p.pct > 5 THEN 1 ELSE 0 END AS is_saturated
 FROM (SELECT DISTINCT line_code, station_id, station_name, slot, day_type, pct FROM clean_profile) p
@@ -114,17 +117,17 @@ LEFT JOIN (SELECT l.line_code, avg(m.on_time_pct) AS line_on_time
            FROM line_directory l JOIN monthly_punct m ON m.line_letter = l.line_letter
            GROUP BY l.line_code) m ON p.line_code = m.line_code"""
 
-TOP_LOAD_MART_SQL = """
+_TOP_LOAD_MART_BODY = """
 SELECT line_code, station_id, station_name, slot, avg(pct) AS pct_avg, count(*) AS n_rows
 FROM clean_profile GROUP BY ALL
 ORDER BY pct_avg DESC, line_code, station_id, station_name, slot LIMIT 10000"""
 
-SLOT_FEATURE_MART_SQL = """
+_SLOT_FEATURE_MART_BODY = """
 SELECT line_code, station_id, station_name, day_type, slot, pct,
        CASE WHEN pct > 7 THEN 1 ELSE 0 END AS is_saturated
 FROM clean_profile WHERE pct > 0"""
 
-SLOT_LOAD_SQL_CTE = """
+_SLOT_LOAD_SQL_CTE = """
 slot_load AS (
   SELECT line_code, station_id, station_name, day_type, slot, pct,
          CAST(round_even(pct * 100, 0) AS BIGINT) AS n,
@@ -132,14 +135,26 @@ slot_load AS (
   FROM conformed_profile
 )"""
 
-SLOT_LOAD_MART_SQL = "SELECT * FROM slot_load"
+_SLOT_LOAD_MART_BODY = "SELECT * FROM slot_load"
 
-RANKED_PUNCTUALITY_SQL = """
+_RANKED_PUNCTUALITY_BODY = """
 SELECT month, line_letter, line_name, on_time_pct,
        CAST(dense_rank() OVER (PARTITION BY month ORDER BY on_time_pct ASC) AS INTEGER) AS month_rank
 FROM monthly_punct"""
 
-DAY_TYPE_MART_SQL = """
+_DAY_TYPE_MART_BODY = """
 SELECT day_type, line_code, CAST(sum(n) AS BIGINT) AS n_sum, count(*) AS n_rows,
        count(DISTINCT station_id) AS n_stations
 FROM slot_load GROUP BY day_type, line_code"""
+
+# DuckDB reference SQL of the profile marts over the source tables.
+RANKED_LOAD_MART_SQL = with_ctes([CLEAN_PROFILE_SQL_CTE], _RANKED_LOAD_MART_BODY)
+MONTHLY_PUNCTUALITY_MART_SQL = with_ctes([MONTHLY_PUNCTUALITY_SQL_CTE], _MONTHLY_PUNCTUALITY_MART_BODY)
+STATION_TOTALS_SQL = with_ctes([CLEAN_PROFILE_SQL_CTE], _STATION_TOTALS_BODY)
+PROFILE_FEATURE_MART_SQL = with_ctes([CLEAN_PROFILE_SQL_CTE, MONTHLY_PUNCTUALITY_SQL_CTE], _PROFILE_FEATURE_MART_BODY)
+TOP_LOAD_MART_SQL = with_ctes([CLEAN_PROFILE_SQL_CTE], _TOP_LOAD_MART_BODY)
+SLOT_FEATURE_MART_SQL = with_ctes([CLEAN_PROFILE_SQL_CTE], _SLOT_FEATURE_MART_BODY)
+SLOT_LOAD_MART_SQL = with_ctes([CONFORM_PROFILE_SQL_CTE, _SLOT_LOAD_SQL_CTE], _SLOT_LOAD_MART_BODY)
+RANKED_PUNCTUALITY_SQL = with_ctes([MONTHLY_PUNCTUALITY_SQL_CTE], _RANKED_PUNCTUALITY_BODY)
+DAY_TYPE_MART_SQL = with_ctes([CONFORM_PROFILE_SQL_CTE, _SLOT_LOAD_SQL_CTE], _DAY_TYPE_MART_BODY)
+SLOT_LOAD_SQL_CHAIN = [CONFORM_PROFILE_SQL_CTE, _SLOT_LOAD_SQL_CTE]

@@ -13,7 +13,16 @@ from pyspark.sql import functions as F
 from railpulse.functions.calendar import weekday_order
 from railpulse.functions.labels import (PUNCTUALITY_TARGET, band, period_of_day, punctuality_band,
                                         round_half_even, slot_hour)
+from railpulse.operators.enrich import ENRICHED_SQL_CHAIN
 from railpulse.operators.joins import bounded_broadcast
+from railpulse.operators.profile import CLEAN_PROFILE_SQL_CTE
+from railpulse.operators.punctuality import MONTHLY_PARSED_SQL, MONTHLY_PUNCTUALITY_SQL_CTE
+from railpulse.operators.stations import STATIONS_SQL_CTE
+from railpulse.operators.taps import CURRENT_TAPS_SQL_CTE
+from railpulse.plans.dated_marts import (_FEATURE_MART_BODY, _LOAD_MART_BODY, _PUNCTUALITY_MART_BODY,
+                                         _TREND_MART_BODY)
+from railpulse.plans.profile_marts import SLOT_LOAD_SQL_CHAIN, _DAY_TYPE_MART_BODY, _SLOT_FEATURE_MART_BODY
+from railpulse.sqltext import with_ctes
 
 
 # ---- profile model ---------------------------------------------------------------------------
@@ -238,3 +247,172 @@ def busiest_stations(taps: DataFrame, stations: DataFrame, k: int = 3) -> DataFr
     names = bounded_broadcast(stations.select("station_id", "station_name"))
     return top.join(names, "station_id", "left").select(
         "line_code", "hour", "station_id", "station_name", "n_total", "station_rank")
+
+
+# ---- DuckDB reference SQL ----------------------------------------------------------------------
+
+_PROFILE = [CLEAN_PROFILE_SQL_CTE]
+_MONTHLY = [MONTHLY_PUNCTUALITY_SQL_CTE]
+_FEATURES = ENRICHED_SQL_CHAIN + [f"features AS ({_FEATURE_MART_BODY})"]
+_TREND = ENRICHED_SQL_CHAIN + [f"trend AS ({_TREND_MART_BODY})"]
+_LOAD = ENRICHED_SQL_CHAIN + [f"load AS ({_LOAD_MART_BODY})"]
+_PUNCT = ENRICHED_SQL_CHAIN + [f"punct AS ({_PUNCTUALITY_MART_BODY})"]
+_BAND = "CASE WHEN {0} >= 95 THEN 'good' WHEN {0} >= 80 THEN 'watch' WHEN {0} IS NOT NULL THEN 'critical' END"
+
+LINE_STATS_SQL = with_ctes(_PROFILE, """
+SELECT line_code, count(*) AS n_rows, avg(pct) AS pct_avg, max(pct) AS pct_max, min(pct) AS pct_min
+FROM clean_profile GROUP BY line_code""")
+
+NETWORK_COVERAGE_SQL = with_ctes(_PROFILE, """
+SELECT count(DISTINCT station_id) AS n_stations, count(DISTINCT line_code) AS n_lines,
+       count(DISTINCT slot) AS n_slots FROM clean_profile""")
+
+LINE_DAY_DETAIL_SQL = with_ctes(_PROFILE, """
+SELECT line_code, day_type, avg(pct) AS pct_avg, max(pct) AS pct_max, count(DISTINCT station_id) AS n_stations
+FROM clean_profile GROUP BY line_code, day_type ORDER BY pct_avg DESC, line_code, day_type LIMIT 30""")
+
+SATURATED_STATIONS_SQL = with_ctes(_PROFILE, """
+SELECT station_id, station_name, avg(pct) AS pct_avg, max(pct) AS pct_max, count(*) AS n_rows,
+       min({'l': line_code, 'd': day_type, 's': slot}).l AS first_line,
+       min({'l': line_code, 'd': day_type, 's': slot}).d AS first_day_type
+FROM clean_profile WHERE pct > 7 GROUP BY station_id, station_name""")
+
+HOURLY_PROFILE_SQL = with_ctes(_PROFILE, "SELECT slot, avg(pct) AS pct_avg FROM clean_profile GROUP BY slot")
+
+PERIOD_OF_DAY_LOAD_SQL = with_ctes(_PROFILE, """
+SELECT line_code, day_type,
+       CASE WHEN h IN (7, 8, 17, 18) THEN 'peak' WHEN h IN (23, 0, 1, 2, 3, 4, 5) THEN 'off_peak'
+            WHEN h IS NOT NULL THEN 'normal' END AS period,
+       sum(pct) AS pct_sum, count(*) AS n_rows
+FROM (SELECT *, CASE WHEN regexp_matches(slot, '^([0-9]{1,2})H-([0-9]{1,2})H$')
+                      AND CAST(regexp_extract(slot, '^([0-9]{1,2})H', 1) AS INTEGER) <= 23
+                      AND CAST(regexp_extract(slot, '-([0-9]{1,2})H$', 1) AS INTEGER) <= 23
+                     THEN CAST(regexp_extract(slot, '^([0-9]{1,2})H', 1) AS INTEGER) END AS h
+      FROM clean_profile)
+GROUP BY 1, 2, 3""")
+
+TOP_STATIONS_SQL = with_ctes(_PROFILE + [STATIONS_SQL_CTE], """
+SELECT p.station_id, s.station_name, p.n_rows, p.pct_avg, p.pct_max
+FROM (SELECT station_id, count(*) AS n_rows, avg(pct) AS pct_avg, max(pct) AS pct_max
+      FROM clean_profile GROUP BY station_id) p
+JOIN current_stations s ON p.station_id = s.station_id
+ORDER BY p.pct_avg DESC, p.station_id LIMIT 50""")
+
+SATURATION_PEAKS_SQL = with_ctes(_PROFILE, f"""
+SELECT line_code, station_id, station_name, day_type, slot, pct FROM ({_SLOT_FEATURE_MART_BODY})
+WHERE is_saturated = 1 ORDER BY pct DESC, line_code, station_id, day_type, slot LIMIT 100""")
+
+DAY_TYPE_SUMMARY_SQL = with_ctes(SLOT_LOAD_SQL_CHAIN, f"""
+SELECT day_type, CAST(sum(n_sum) AS BIGINT) AS n_total, avg(n_rows) AS rows_avg, count(*) AS n_lines
+FROM ({_DAY_TYPE_MART_BODY}) GROUP BY day_type""")
+
+PUNCTUALITY_KPIS_SQL = with_ctes(_MONTHLY, f"""
+SELECT on_time_avg, {_BAND.format("on_time_avg")} AS band, n_lines, n_months, n_rows
+FROM (SELECT avg(on_time_pct) AS on_time_avg, count(DISTINCT line_letter) AS n_lines,
+             count(DISTINCT month) AS n_months, count(*) AS n_rows FROM monthly_punct)""")
+
+PUNCTUALITY_BY_LINE_SQL = with_ctes(_MONTHLY, f"""
+SELECT line_letter, on_time_avg, n_months, {_BAND.format("on_time_avg")} AS band
+FROM (SELECT line_letter, avg(on_time_pct) AS on_time_avg, count(*) AS n_months
+      FROM monthly_punct GROUP BY line_letter)""")
+
+PUNCTUALITY_TREND_SQL = with_ctes(_MONTHLY, """
+SELECT month, avg(on_time_pct) AS on_time_avg, count(*) AS n_lines FROM monthly_punct GROUP BY month""")
+
+WORST_MONTH_PER_LINE_SQL = with_ctes(_MONTHLY, """
+SELECT line_letter, month, line_name, on_time_pct FROM (
+  SELECT line_letter, month, line_name, round_even(on_time_pct, 1) AS on_time_pct,
+         row_number() OVER (PARTITION BY line_letter ORDER BY round_even(on_time_pct, 1), month) AS rn
+  FROM monthly_punct) WHERE rn = 1""")
+
+BEST_FIRST_PUNCTUALITY_RANK_SQL = with_ctes([f"monthly_parsed AS ({MONTHLY_PARSED_SQL})"], """
+SELECT month, line_letter, line_name, on_time_pct,
+       CASE WHEN on_time_pct IS NOT NULL THEN CAST(rank() OVER (
+            PARTITION BY month, on_time_pct IS NULL ORDER BY on_time_pct DESC) AS INTEGER) END AS best_rank
+FROM (SELECT DISTINCT * FROM monthly_parsed WHERE month IS NOT NULL AND line_letter IS NOT NULL)""")
+
+TREND_KPIS_SQL = with_ctes(_TREND, """
+SELECT CAST(coalesce(sum(n_day), 0) AS BIGINT) AS n_total, count(DISTINCT travel_date) AS n_days,
+       (SELECT avg(n) FROM (SELECT count(DISTINCT station_id) AS n FROM trend GROUP BY travel_date))
+         AS stations_per_day,
+       avg(change_avg) AS change_avg
+FROM trend""")
+
+WEEKDAY_PROFILE_SQL = with_ctes(_TREND, """
+SELECT dow, day_name, avg(n_day) AS n_avg,
+       CAST(list_position(['Lundi','Mardi','Mercredi','Jeudi','Vendredi','Samedi','Dimanche'], day_name)
+            AS INTEGER) AS weekday_order
+FROM trend GROUP BY dow, day_name""")
+
+LABEL_BALANCE_SQL = with_ctes(_FEATURES, """
+SELECT n_saturated, n_normal, n_total,
+       CASE WHEN n_total = 0 THEN 0.0 ELSE n_saturated * 100.0 / n_total END AS saturated_share,
+       CASE WHEN n_total = 0 THEN 0.0 ELSE n_saturated * 100.0 / n_total END > 20 AS imbalance_warning
+FROM (SELECT count(*) FILTER (WHERE is_saturated = 1) AS n_saturated,
+             count(*) FILTER (WHERE is_saturated = 0) AS n_normal, count(*) AS n_total FROM features)""")
+
+SATURATIONS_BY_LINE_SQL = with_ctes(_FEATURES, """
+SELECT line_code, count(*) AS n_saturated FROM features WHERE is_saturated = 1 GROUP BY line_code""")
+
+SATURATION_RATE_BY_HOUR_SQL = with_ctes(_FEATURES, """
+SELECT hour, avg(is_saturated) * 100 AS saturated_pct, count(*) AS n_rows FROM features GROUP BY hour""")
+
+PEAK_LOAD_SQL = with_ctes(_LOAD, "SELECT line_code, hour, dow, max(n_max) AS n_peak FROM load GROUP BY ALL")
+
+VACATION_IMPACT_SQL = with_ctes(_TREND, """
+SELECT is_vacation, dow, avg(n_day) AS n_avg, count(*) AS n_rows FROM trend GROUP BY is_vacation, dow""")
+
+LOAD_TOTALS_SQL = with_ctes(ENRICHED_SQL_CHAIN, """
+SELECT hour, station_id, line_code, CAST(sum(n_taps) AS BIGINT) AS n_sum, avg(n_taps) AS n_avg,
+       max(n_taps) AS n_max FROM enriched GROUP BY hour, station_id, line_code""")
+
+LINE_HEALTH_SQL = with_ctes(_FEATURES, """
+SELECT line_code, avg(on_time_pct) AS on_time_avg,
+       count(DISTINCT CASE WHEN is_saturated = 1 THEN station_id END) AS n_saturated_stations
+FROM features GROUP BY line_code""")
+
+TOP_LINES_BY_LOAD_SQL = with_ctes(ENRICHED_SQL_CHAIN, """
+SELECT e.line_code, coalesce(l.line_name, e.line_code) AS line_name, e.n_avg
+FROM (SELECT line_code, avg(n_taps) AS n_avg FROM enriched GROUP BY line_code) e
+LEFT JOIN line_directory l ON e.line_code = l.line_code
+ORDER BY e.n_avg DESC, e.line_code LIMIT 10""")
+
+CHRONIC_LINES_SQL = with_ctes(_FEATURES, """
+SELECT line_code, n_saturated, n_rows, round_even(n_saturated / n_rows * 100, 1) AS saturated_pct
+FROM (SELECT line_code, CAST(sum(is_saturated) AS BIGINT) AS n_saturated, count(*) AS n_rows
+      FROM features GROUP BY line_code)
+ORDER BY saturated_pct DESC, line_code LIMIT 15""")
+
+RECENT_SATURATIONS_SQL = with_ctes(_FEATURES, """
+SELECT travel_date, hour, line_code, station_id, station_name, n_taps FROM features WHERE is_saturated = 1
+ORDER BY travel_date DESC, hour DESC, line_code, station_id LIMIT 10000""")
+
+LABELLED_STATION_LISTING_SQL = with_ctes(_LOAD, """
+SELECT coalesce(l.line_name, m.line_code, 'N/A') AS line_label,
+       coalesce(m.station_name, CAST(m.station_id AS VARCHAR)) AS station_label,
+       m.hour, m.day_name, round_even(m.n_avg, 0) AS n_avg, m.n_max, m.line_code, m.station_id, m.dow
+FROM load m LEFT JOIN line_directory l ON m.line_code = l.line_code
+ORDER BY m.n_avg DESC, m.line_code, m.station_id, m.hour, m.dow LIMIT 50000""")
+
+LINES_BELOW_TARGET_SQL = with_ctes(_PUNCT, """
+SELECT travel_date, line_code, line_letter, on_time_pct, n_delays FROM punct WHERE on_time_pct < 95""")
+
+STATION_LOAD_BANDS_SQL = with_ctes([CURRENT_TAPS_SQL_CTE], """
+SELECT station_id, line_code, n_avg,
+       CASE WHEN n_avg < 1000 THEN 'low' WHEN n_avg > 5000 THEN 'high' ELSE 'medium' END AS band
+FROM (SELECT station_id, line_code, avg(n_taps) AS n_avg FROM current_taps GROUP BY ALL)""")
+
+PROBLEM_LINES_SQL = with_ctes(_PUNCT, """
+SELECT p.travel_date, p.line_code, p.punct_rank, p.on_time_pct,
+       (SELECT count(DISTINCT e.station_id) FROM enriched e
+        WHERE e.travel_date = p.travel_date AND e.line_code = p.line_code AND e.load_rank <= 3)
+         AS n_top_stations
+FROM punct p WHERE p.punct_rank <= 3""")
+
+BUSIEST_STATIONS_PER_LINE_HOUR_SQL = with_ctes([CURRENT_TAPS_SQL_CTE, STATIONS_SQL_CTE], """
+SELECT t.line_code, t.hour, t.station_id, s.station_name, t.n_total, t.station_rank FROM (
+  SELECT *, CAST(rank() OVER (PARTITION BY line_code, hour ORDER BY n_total DESC) AS INTEGER) AS station_rank
+  FROM (SELECT line_code, hour, station_id, CAST(sum(n_taps) AS BIGINT) AS n_total
+        FROM current_taps GROUP BY ALL)) t
+LEFT JOIN current_stations s ON t.station_id = s.station_id
+WHERE t.station_rank <= 3""")
