@@ -383,3 +383,29 @@ def export_mart(spark: SparkSession, base_dir: str, out_dir: str | None = None,
     files.export_records(punctuality_mart(spark, base_dir), f"{out_dir}/json",
                          f"{out_dir}/csv" if with_csv else None)
     return spark.read.schema(PUNCTUALITY_MART_SCHEMA).json(f"{out_dir}/json")
+
+
+# ---- streaming -------------------------------------------------------------------------------
+
+def _stream_taps(spark: SparkSession, base_dir: str, name: str):
+    from railpulse.streaming import taps_stream
+
+    root = run_folder(spark, name)
+    # A glob matches the table whether it is stored as one file or as a folder of part files.
+    source = f"{base_dir.rstrip('/')}/hourly_taps.parquet*"
+    return taps_stream.run_tap_stream(spark, source, f"{root}/out", f"{root}/checkpoint")
+
+
+def stream_hourly_taps(spark: SparkSession, base_dir: str) -> DataFrame:
+    from railpulse.streaming import taps_stream
+    return taps_stream.read_current_taps(spark, _stream_taps(spark, base_dir, "stream_hourly_taps"))
+
+
+def stream_live_station_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    from railpulse.streaming import taps_stream
+    return taps_stream.read_daily_totals(spark, _stream_taps(spark, base_dir, "stream_live_station_load"))
+
+
+def stream_saturation_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    from railpulse.streaming import taps_stream
+    return taps_stream.read_alerts(spark, _stream_taps(spark, base_dir, "stream_saturation_alerts"))
