@@ -25,7 +25,8 @@ def day_of_week(d) -> Column:
 
 def day_name(dow, names: list[str] = DAY_NAMES) -> Column:
     """Weekday name for a 1-based day number; null stays null."""
-    return F.element_at(F.array(*[F.lit(n) for n in names]), col_of(dow))
+    d = col_of(dow)
+    return F.when(d.isNotNull(), F.element_at(F.array(*[F.lit(n) for n in names]), d))
 
 
 def is_vacation(d) -> Column:
