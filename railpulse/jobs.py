@@ -409,3 +409,42 @@ def stream_live_station_load(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_saturation_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     from railpulse.streaming import taps_stream
     return taps_stream.read_alerts(spark, _stream_taps(spark, base_dir, "stream_saturation_alerts"))
+
+
+# ---- approximate figures, model and refresh entry points -------------------------------------
+
+def approx_network_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.approx_network_coverage(inputs.taps(spark, base_dir))
+
+
+def approx_hourly_load_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.approx_hourly_load_quantiles(inputs.taps(spark, base_dir))
+
+
+def saturation_forecast_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train on the earlier dates of the feature mart, return scores for the later dates."""
+    from railpulse.plans import forecast
+
+    rows = forecast.training_rows(feature_mart(spark, base_dir), inputs.taps(spark, base_dir))
+    train_rows, new_rows = forecast.split_by_time(rows)
+    model = forecast.train(train_rows)
+    return forecast.score(model, new_rows)
+
+
+def normalize_feed_headers(spark: SparkSession, csv_path: str, schema=schemas.SLOT_PROFILE) -> DataFrame:
+    """Read a ';' file as exported by the feed, rename its headers to ours and type it to ``schema``."""
+    from railpulse.operators.profile import FEED_HEADER_RULES, normalize_headers
+
+    raw = normalize_headers(files.read_delimited(spark, csv_path), FEED_HEADER_RULES)
+    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) if f.name in raw.columns
+                        else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def batch_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    from railpulse.plans import refresh
+    return refresh.batch_refresh(spark, base_dir, run_folder(spark, "batch_refresh"))
+
+
+def profile_marts_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    from railpulse.plans import refresh
+    return refresh.profile_marts_refresh(spark, base_dir, run_folder(spark, "profile_marts_refresh"))

@@ -9,6 +9,25 @@ from railpulse.functions.parse import blank_to_null, parse_decimal_comma, trimme
 
 PROFILE_COLUMNS = ["line_code", "station_id", "station_name", "slot", "day_type", "pct"]
 
+# Header rules for the feeds' own ';' exports: (match kind, feed header or fragment, our column).
+# The feed headers are the open-data exports' names; the first matching rule wins.
+FEED_HEADER_RULES = [
+    ("exact", "code_stif_trns", "line_code"),
+    ("exact", "code_stif_res", "network_code"),
+    ("exact", "code_stif_arret", "station_id"),
+    ("exact", "id_zdc", "zone_id"),
+    ("exact", "libelle_arret", "station_name"),
+    ("exact", "cat_jour", "day_type"),
+    ("exact", "trnc_horr_60", "slot"),
+    ("exact", "pourcentage_validations", "pct"),
+    ("exact", "Date", "month_text"),
+    ("exact", "Mois", "month_text"),
+    ("exact", "Ligne", "line_letter"),
+    ("exact", "Nom de la ligne", "line_name"),
+    ("contains", "ponctualit", "on_time_pct_text"),
+    ("contains", "voyageurs", "on_time_ratio"),
+]
+
 
 def clean_profile(raw: DataFrame, drop_on: str = "kept") -> DataFrame:
     """Parse the six kept columns and drop unusable rows.

@@ -416,3 +416,30 @@ SELECT t.line_code, t.hour, t.station_id, s.station_name, t.n_total, t.station_r
         FROM current_taps GROUP BY ALL)) t
 LEFT JOIN current_stations s ON t.station_id = s.station_id
 WHERE t.station_rank <= 3""")
+
+
+# ---- approximate figures for very large inputs -------------------------------------------------
+
+def approx_network_coverage(taps: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct stations and station-days per line (HyperLogLog++ sketches).
+
+    With a relative standard deviation of 1%, an estimate falls outside 5% of
+    the true count only at five standard deviations.  Sketches merge map-side,
+    so no distinct set of ids or days ever crosses the shuffle.
+    """
+    station_day = F.xxhash64("station_id", "travel_date")
+    return taps.groupBy("line_code").agg(
+        F.approx_count_distinct("station_id", rsd).alias("n_stations"),
+        F.approx_count_distinct(station_day, rsd).alias("n_station_days"))
+
+
+def approx_hourly_load_quantiles(taps: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Exact row count and approximate median and 95th percentile of taps per line and hour.
+
+    ``percentile_approx`` returns values of the group whose rank is within
+    ``n_rows / accuracy`` of the target, i.e. well inside 1% at the default.
+    """
+    q = F.percentile_approx("n_taps", [0.5, 0.95], accuracy)
+    return (taps.groupBy("line_code", "hour")
+            .agg(F.count(F.lit(1)).alias("n_rows"), q.alias("_q"))
+            .select("line_code", "hour", "n_rows", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95")))
