@@ -42,6 +42,18 @@ def quarantined_taps(raw: DataFrame) -> DataFrame:
     return raw.where(~good_row()).withColumn("rule", broken_rules())
 
 
+def packed_arrival() -> Column:
+    """(received_at, n_taps) as one DECIMAL(38,0) ordered like the pair."""
+    return (F.unix_micros("received_at").cast("decimal(38,0)") * F.expr(_SHIFT)
+            + F.col("n_taps").cast("decimal(38,0)"))
+
+
+def unpack_arrival(packed: str = "_best") -> list[Column]:
+    """The ``n_taps`` and ``received_at`` columns back from a packed value."""
+    return [F.expr(f"CAST({packed} % {_SHIFT} AS BIGINT)").alias("n_taps"),
+            F.timestamp_micros(F.expr(f"CAST({packed} DIV {_SHIFT} AS BIGINT)")).alias("received_at")]
+
+
 def current_taps(good: DataFrame) -> DataFrame:
     """One row per key: the count of the latest-received row, ties going to the larger count.
 
@@ -51,12 +63,8 @@ def current_taps(good: DataFrame) -> DataFrame:
     aggregate with a map-side combine: a key restated or copied any number of
     times is collapsed before the shuffle, and exact copies count once.
     """
-    packed = (F.unix_micros("received_at").cast("decimal(38,0)") * F.expr(_SHIFT)
-              + F.col("n_taps").cast("decimal(38,0)"))
-    best = good.groupBy(*TAP_KEY).agg(F.max(packed).alias("_best"))
-    micros = F.expr(f"CAST(_best DIV {_SHIFT} AS BIGINT)")
-    taps = F.expr(f"CAST(_best % {_SHIFT} AS BIGINT)")
-    return best.select(*TAP_KEY, taps.alias("n_taps"), F.timestamp_micros(micros).alias("received_at"))
+    best = good.groupBy(*TAP_KEY).agg(F.max(packed_arrival()).alias("_best"))
+    return best.select(*TAP_KEY, *unpack_arrival("_best"))
 
 
 def current_taps_from_raw(raw: DataFrame) -> DataFrame:

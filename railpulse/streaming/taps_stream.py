@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from railpulse.functions.labels import SATURATION_TAPS
-from railpulse.operators.taps import current_taps, good_taps, quarantined_taps
+from railpulse.operators.taps import good_taps, packed_arrival, quarantined_taps, unpack_arrival
 from railpulse.schemas import HOURLY_TAPS, TAP_KEY
 
 STATE_SCHEMA = T.StructType([
@@ -54,19 +54,25 @@ ALERTS_SCHEMA = T.StructType([
 ])
 
 
+def _reduce_state(rows: DataFrame) -> DataFrame:
+    """One hash aggregate per key: the packed current count (max) and the first-over time (min)."""
+    agg = rows.groupBy(*TAP_KEY).agg(F.max(packed_arrival()).alias("_best"),
+                                     F.min("first_over_at").alias("first_over_at"))
+    return agg.select(*TAP_KEY, *unpack_arrival("_best"), "first_over_at")
+
+
 def to_state_rows(good: DataFrame, threshold: int = SATURATION_TAPS) -> DataFrame:
     """Good tap rows reduced to state rows: current count per key and first arrival above ``threshold``."""
     over = F.when(F.col("n_taps") > threshold, F.col("received_at"))
-    first_over = good.groupBy(*TAP_KEY).agg(F.min(over).alias("first_over_at"))
-    return current_taps(good).join(first_over, TAP_KEY, "inner")
+    return _reduce_state(good.withColumn("first_over_at", over))
 
 
 def merge_state(state: DataFrame | None, incoming: DataFrame) -> DataFrame:
     """Merge state rows; the current count is re-picked and the first-over time is the minimum."""
     cols = TAP_KEY + ["n_taps", "received_at", "first_over_at"]
-    rows = incoming.select(*cols) if state is None else state.select(*cols).unionByName(incoming.select(*cols))
-    first_over = rows.groupBy(*TAP_KEY).agg(F.min("first_over_at").alias("first_over_at"))
-    return current_taps(rows).join(first_over, TAP_KEY, "inner")
+    if state is None:
+        return incoming.select(*cols)  # already one row per key
+    return _reduce_state(state.select(*cols).unionByName(incoming.select(*cols)))
 
 
 def daily_totals(state: DataFrame) -> DataFrame:
@@ -123,31 +129,30 @@ class TapStreamSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            (quarantined_taps(batch).write.mode("overwrite")
-             .parquet(f"{self.quarantine_path}/batch_id={batch_id}"))
-            incoming = to_state_rows(good_taps(batch), self.threshold)
-            touched = incoming.select("travel_date").distinct()
-            state = _read_or_none(spark, self.state_path, STATE_SCHEMA)
-            if state is not None:
-                # Only the touched dates are read: the semi join prunes the date partitions.
-                state = state.join(touched, "travel_date", "left_semi")
-            # The merge reads the partitions it is about to replace, so its result is first
-            # written to a staging table in the run folder (cutting the lineage), range-
-            # partitioned on the date so every staged file covers a contiguous run of days
-            # and the partitioned writes below produce few files without another shuffle.
-            (merge_state(state, incoming)
-             .repartitionByRange("travel_date", "line_code", "station_id")
-             .select(*[f.name for f in STATE_SCHEMA.fields])
-             .write.mode("overwrite").parquet(self.staging_path))
-            merged = spark.read.schema(STATE_SCHEMA).parquet(self.staging_path)
-            _replace_dates(merged, self.state_path)
-            _replace_dates(daily_totals(merged).select(*[f.name for f in TOTALS_SCHEMA.fields]), self.totals_path)
-            _replace_dates(open_alerts(merged, self.threshold).select(*[f.name for f in ALERTS_SCHEMA.fields]),
-                           self.alerts_path)
-        finally:
-            batch.unpersist()
+        (quarantined_taps(batch).write.mode("overwrite")
+         .parquet(f"{self.quarantine_path}/batch_id={batch_id}"))
+        good = good_taps(batch)
+        incoming = to_state_rows(good, self.threshold)
+        touched = good.select("travel_date").distinct()
+        state = _read_or_none(spark, self.state_path, STATE_SCHEMA)
+        if state is not None:
+            # Only the touched dates are read: the semi join prunes the date partitions.
+            state = state.join(touched, "travel_date", "left_semi")
+        # The merge reads the partitions it is about to replace, so its result is first
+        # written to a staging table in the run folder (cutting the lineage), range-
+        # partitioned on the date so every staged file covers a contiguous run of days
+        # and the partitioned writes below produce few files without another shuffle.
+        # The range partitioner's sampling pass reuses the merge's shuffle output, so
+        # the merge itself runs once.
+        (merge_state(state, incoming)
+         .repartitionByRange("travel_date", "line_code", "station_id")
+         .select(*[f.name for f in STATE_SCHEMA.fields])
+         .write.mode("overwrite").parquet(self.staging_path))
+        merged = spark.read.schema(STATE_SCHEMA).parquet(self.staging_path)
+        _replace_dates(merged, self.state_path)
+        _replace_dates(daily_totals(merged).select(*[f.name for f in TOTALS_SCHEMA.fields]), self.totals_path)
+        _replace_dates(open_alerts(merged, self.threshold).select(*[f.name for f in ALERTS_SCHEMA.fields]),
+                       self.alerts_path)
 
 
 def start_tap_stream(spark: SparkSession, source_path: str, out_dir: str, checkpoint_dir: str,
