@@ -16,6 +16,14 @@ OFF_PEAK_HOURS = [23, 0, 1, 2, 3, 4, 5]
 _SLOT_PATTERN = r"^([0-9]{1,2})H-([0-9]{1,2})H$"
 
 
+# Band edges (low, high) used by the dashboards: profile share in percent, hourly taps, delay minutes.
+BAND_PRESETS = {
+    "share": (3.0, 7.0),
+    "count": (1000.0, 5000.0),
+    "delay": (1.0, 3.0),
+}
+
+
 def round_half_even(c, digits: int = 0) -> Column:
     """Round half to even (banker's rounding) to ``digits`` decimals."""
     return F.bround(col_of(c), digits)
@@ -34,6 +42,12 @@ def band(c, low: float, high: float, names=("low", "medium", "high")) -> Column:
     return F.when(x < low, names[0]).when(x > high, names[2]).when(x.isNotNull(), names[1])
 
 
+def preset_band(c, preset: str) -> Column:
+    """``band`` with the named preset edges."""
+    low, high = BAND_PRESETS[preset]
+    return band(c, low, high)
+
+
 def trend_class(change) -> Column:
     """'sharp drop' below -10, 'slight drop' below 0, 'stable' at 0, else 'rise'."""
     x = col_of(change)

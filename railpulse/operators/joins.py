@@ -32,6 +32,36 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
+def known_stations(fact: DataFrame, stations: DataFrame) -> DataFrame:
+    """Fact rows whose station is registered, with the registry's name (inner join on station_id)."""
+    return fact.drop("station_name").join(stations.select("station_id", "station_name"), "station_id", "inner")
+
+
+def with_punctuality(fact: DataFrame, punctuality: DataFrame, lines: DataFrame, grain: str = "day",
+                     date_col: str = "travel_date") -> DataFrame:
+    """Attach punctuality to fact rows by date (or month) and line letter; absent figures stay null.
+
+    ``lines`` maps each fact's ``line_code`` to the ``line_letter`` the
+    punctuality reports use.  ``grain='day'`` expects daily rows keyed by
+    ``service_date``; ``grain='month'`` expects monthly rows keyed by ``month``
+    and matches each fact on the first day of its month.  Both sides are
+    bounded by the calendar times the line count, and are broadcast after a
+    size check.
+    """
+    if grain == "day":
+        key = F.col(date_col)
+        p = punctuality.withColumnRenamed("service_date", "_period")
+    elif grain == "month":
+        key = F.trunc(F.col(date_col), "month")
+        p = punctuality.withColumnRenamed("month", "_period")
+    else:
+        raise ValueError("grain must be 'day' or 'month'")
+    crosswalk = lines.select("line_code", F.col("line_letter").alias("_letter"))
+    p = p.withColumnRenamed("line_letter", "_letter").drop("published_at")
+    keyed = fact.join(bounded_broadcast(crosswalk), "line_code", "left").withColumn("_period", key)
+    return keyed.join(bounded_broadcast(p), ["_period", "_letter"], "left").drop("_period", "_letter")
+
+
 def mapping_frame(spark, mapping: dict[str, str], key: str, value: str) -> DataFrame:
     """A two-column lookup DataFrame from a small fixed mapping."""
     return spark.createDataFrame(list(mapping.items()), f"{key} string, {value} string")

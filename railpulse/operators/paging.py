@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railpulse.operators.enrich import ENRICHED_SQL_CHAIN
+from railpulse.operators.filters import filter_by
 from railpulse.sqltext import with_ctes
 
 MAX_PAGE_SIZE = 10_000
@@ -48,10 +49,7 @@ def check_page_request(page, size) -> None:
 
 def filter_equal(df: DataFrame, **equals) -> DataFrame:
     """Optional equality filters given as column=value; a None value means no filter."""
-    for column, value in equals.items():
-        if value is not None:
-            df = df.where(F.col(column) == F.lit(value))
-    return df
+    return filter_by(df, **equals)
 
 
 def page(df: DataFrame, order: list, page_no: int = 1, size: int = 100) -> DataFrame:

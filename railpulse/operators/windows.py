@@ -52,6 +52,13 @@ def change_pct(n, prev):
     return F.when(prev.isNotNull() & (prev != 0), (n - prev) / prev * 100).otherwise(F.lit(0.0))
 
 
+def shift(df: DataFrame, partition: list[str], order: list[str], value: str, offset: int, name: str) -> DataFrame:
+    """``value`` ``offset`` rows later (positive) or earlier (negative) in the series; null past the ends."""
+    w = Window.partitionBy(*partition).orderBy(*order)
+    moved = F.lead(value, offset).over(w) if offset >= 0 else F.lag(value, -offset).over(w)
+    return df.withColumn(name, moved)
+
+
 def sequence(df: DataFrame, partition: list[str], order: list[str], name: str = "seq") -> DataFrame:
     w = Window.partitionBy(*partition).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w))

@@ -11,12 +11,20 @@ from railpulse.operators.enrich import ENRICHED_SQL_CHAIN
 from railpulse.sqltext import with_ctes
 
 
-def load_mart(enriched: DataFrame) -> DataFrame:
-    """Mean, max, min and count of hourly taps by line, station, hour and weekday."""
-    keys = ["line_code", "station_id", "station_name", "hour", "dow", "day_name"]
+LOAD_KEYS = ["line_code", "station_id", "station_name", "hour", "dow", "day_name"]
+
+
+def load_mart(enriched: DataFrame, keys: list[str] = LOAD_KEYS, measure: str = "n_taps",
+              prefix: str = "n") -> DataFrame:
+    """Mean, max, min and count of the measure by line, station, hour and weekday.
+
+    ``keys`` and ``measure`` make the same mart over other grains, e.g. the
+    profile share by line, station and slot (``measure='pct', prefix='pct'``).
+    """
+    m = F.col(measure)
     return enriched.groupBy(*keys).agg(
-        F.avg("n_taps").alias("n_avg"), F.max("n_taps").alias("n_max"),
-        F.min("n_taps").alias("n_min"), F.count(F.lit(1)).alias("n_obs"))
+        F.avg(m).alias(f"{prefix}_avg"), F.max(m).alias(f"{prefix}_max"),
+        F.min(m).alias(f"{prefix}_min"), F.count(F.lit(1)).alias(f"{prefix}_obs"))
 
 
 def punctuality_mart(enriched: DataFrame) -> DataFrame:

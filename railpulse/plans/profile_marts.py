@@ -22,22 +22,26 @@ def ranked_load_mart(profile: DataFrame) -> DataFrame:
     return agg.withColumn("row_in_line", F.row_number().over(w))
 
 
-def monthly_punctuality_mart(monthly: DataFrame) -> DataFrame:
+def monthly_punctuality_mart(monthly: DataFrame, keys: list[str] = ("month", "line_letter", "line_name"),
+                             ranked: bool = True) -> DataFrame:
     """Mean rate by month, line and line name, numbered from the worst over the whole table.
 
     The numbering is global, so it runs in one partition; it is applied to
     the month x line aggregate only, whose size is bounded by the calendar and
     the line count, never to raw rows.
     """
-    agg = monthly.groupBy("month", "line_letter", "line_name").agg(F.avg("on_time_pct").alias("on_time_avg"))
-    w = Window.orderBy(F.asc("on_time_avg"), F.asc("month"), F.asc("line_letter"), F.asc_nulls_last("line_name"))
+    agg = monthly.groupBy(*keys).agg(F.avg("on_time_pct").alias("on_time_avg"))
+    if not ranked:
+        return agg
+    w = Window.orderBy(F.asc("on_time_avg"), *[F.asc_nulls_last(k) for k in keys])
     return agg.withColumn("worst_order", F.row_number().over(w))
 
 
-def station_totals(profile: DataFrame) -> DataFrame:
-    """Total share, row count and day-type count per line and station."""
+def station_totals(profile: DataFrame, measure: str = "pct") -> DataFrame:
+    """Total of the measure (the share, or the pseudo-count ``n``), row count and day-type count
+    per line and station."""
     return profile.groupBy("line_code", "station_id").agg(
-        F.sum("pct").alias("pct_sum"), F.count(F.lit(1)).alias("n_rows"),
+        F.sum(measure).alias(f"{measure}_sum"), F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("day_type").alias("n_day_types"))
 
 
@@ -66,11 +70,17 @@ def top_load_mart(profile: DataFrame, limit: int = 10000) -> DataFrame:
     return agg.orderBy(F.desc("pct_avg"), *keys).limit(limit)
 
 
-def slot_feature_mart(profile: DataFrame, threshold: float = 7.0) -> DataFrame:
-    """Rows with a positive share, labelled saturated above ``threshold`` percent."""
-    return profile.where(F.col("pct") > 0).select(
+def slot_feature_mart(profile: DataFrame, threshold: float = 7.0, positive_only: bool = True,
+                      inclusive: bool = False) -> DataFrame:
+    """Rows labelled saturated above ``threshold`` percent (at it, when ``inclusive``).
+
+    By default only rows with a positive share are kept; ``positive_only=False``
+    labels every row.
+    """
+    rows = profile.where(F.col("pct") > 0) if positive_only else profile
+    return rows.select(
         "line_code", "station_id", "station_name", "day_type", "slot", "pct",
-        is_saturated("pct", threshold).alias("is_saturated"))
+        is_saturated("pct", threshold, inclusive).alias("is_saturated"))
 
 
 def slot_load_mart(conformed: DataFrame, scale: int = 100) -> DataFrame:

@@ -58,8 +58,19 @@ def saturated_stations(profile: DataFrame, threshold: float = 7.0) -> DataFrame:
                     F.col("_first.day_type").alias("first_day_type")))
 
 
-def hourly_profile(profile: DataFrame) -> DataFrame:
-    return profile.groupBy("slot").agg(F.avg("pct").alias("pct_avg"))
+def hourly_profile(profile: DataFrame, slot: str = "slot", measure: str = "pct") -> DataFrame:
+    """Mean of the measure per hour slot (or per hour, with ``slot='hour', measure='n_taps'``)."""
+    return profile.groupBy(slot).agg(F.avg(measure).alias(f"{measure}_avg" if measure != "pct" else "pct_avg"))
+
+
+def top_by_mean(df: DataFrame, key: str, measure: str, k: int = 10, labels: DataFrame | None = None,
+                label_col: str | None = None) -> DataFrame:
+    """The ``k`` keys with the highest mean measure, ties broken by key; optional labels joined after the cut."""
+    top = df.groupBy(key).agg(F.avg(measure).alias(f"{measure}_avg")).orderBy(F.desc(f"{measure}_avg"), key).limit(k)
+    if labels is None:
+        return top
+    named = top.join(bounded_broadcast(labels.select(key, label_col)), key, "left")
+    return named.withColumn(label_col, F.coalesce(F.col(label_col), F.col(key).cast("string")))
 
 
 def period_of_day_load(profile: DataFrame) -> DataFrame:

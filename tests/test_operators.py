@@ -214,3 +214,45 @@ def test_load_rank_survives_repartition(spark, small_dir):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert a == b
     assert inputs.enriched(spark, small_dir).count() == inputs.taps(spark, small_dir).count()
+
+
+def test_punctuality_join_by_day_or_month(spark):
+    from railpulse.operators.joins import with_punctuality
+
+    lines = spark.createDataFrame([("801", "A", "A", "rail"), ("802", "B", "B", "rail")],
+                                  "line_code string, line_letter string, line_name string, mode string")
+    fact = spark.createDataFrame([(dt.date(2024, 2, 29), "801", 1), (dt.date(2024, 2, 29), "802", 2),
+                                  (dt.date(2024, 3, 1), "801", 3), (dt.date(2024, 3, 1), "999", 4)],
+                                 "travel_date date, line_code string, k int")
+    daily = spark.createDataFrame([(dt.date(2024, 2, 29), "A", 91.0, 3, 1.0, ts(1))],
+                                  "service_date date, line_letter string, on_time_pct double, n_delays bigint, "
+                                  "delay_min double, published_at timestamp")
+    monthly = spark.createDataFrame([(dt.date(2024, 2, 1), "A", "A", 90.0, 2.0), (dt.date(2024, 3, 1), "A", "A", 80.0, 2.0)],
+                                    "month date, line_letter string, line_name string, on_time_pct double, "
+                                    "on_time_ratio double")
+    by_day = {r.k: r.on_time_pct for r in with_punctuality(fact, daily, lines).collect()}
+    assert by_day == {1: 91.0, 2: None, 3: None, 4: None}
+    by_month = {r.k: r.on_time_pct for r in with_punctuality(fact, monthly, lines, grain="month").collect()}
+    assert by_month == {1: 90.0, 2: None, 3: 80.0, 4: None}
+
+
+def test_shift_top_by_mean_and_filters(spark):
+    from railpulse.functions.labels import preset_band
+    from railpulse.operators.filters import keep_measured
+    from railpulse.operators.joins import known_stations
+    from railpulse.operators.windows import shift
+
+    df = spark.createDataFrame([("s", i, v) for i, v in enumerate([5, 0, None, 7])], "k string, i int, v bigint")
+    got = [(r.i, r.nxt, r.prev) for r in shift(shift(df, ["k"], ["i"], "v", 1, "nxt"), ["k"], ["i"], "v", -1, "prev")
+           .orderBy("i").collect()]
+    assert got == [(0, 0, None), (1, None, 5), (2, 7, 0), (3, None, None)]
+    assert keep_measured(df, "v").count() == 3 and keep_measured(df, "v", positive=True).count() == 2
+    top = reports.top_by_mean(spark.createDataFrame([("a", 1.0), ("b", 3.0), ("c", 3.0), ("a", 9.0)], "g string, x double"),
+                              "g", "x", 2)
+    assert [(r.g, r.x_avg) for r in top.collect()] == [("a", 5.0), ("b", 3.0)]
+    bands = [r[0] for r in spark.createDataFrame([(2.9,), (3.0,), (7.1,)], "s double")
+             .select(preset_band("s", "share")).collect()]
+    assert bands == ["low", "medium", "high"]
+    stations = spark.createDataFrame([(1, "Registered")], "station_id bigint, station_name string")
+    facts = spark.createDataFrame([(1, "alias"), (2, "orphan")], "station_id bigint, station_name string")
+    assert [tuple(r) for r in known_stations(facts, stations).collect()] == [(1, "Registered")]
