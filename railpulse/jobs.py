@@ -335,6 +335,16 @@ def gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     return hour_gaps(inputs.taps(spark, base_dir))
 
 
+def saturation_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    from railpulse.operators.windows import saturation_episodes as episodes
+    return episodes(inputs.taps(spark, base_dir))
+
+
+def load_punctuality_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    enriched = inputs.enriched(spark, base_dir)
+    return reports.load_punctuality_correlation(dated_marts.trend_mart(enriched), dated_marts.punctuality_mart(enriched))
+
+
 # ---- quality ---------------------------------------------------------------------------------
 
 def key_violations(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -115,6 +115,27 @@ def hour_gaps(taps: DataFrame) -> DataFrame:
                     (F.col("_idx") - F.col("_prev_idx") - 1).cast("long").alias("missing_hours")))
 
 
+def saturation_episodes(taps: DataFrame, threshold: int = SATURATION_TAPS) -> DataFrame:
+    """Runs of consecutive saturated hours of each station and line.
+
+    Saturated rows are numbered along their series; within a run the hour
+    index minus that number is constant, so each run becomes one group of a
+    plain aggregate (gaps and islands).  A missing hour ends a run.
+    """
+    idx = hour_index("travel_date", "hour")
+    hot = taps.where(F.col("n_taps") > threshold).withColumn("_idx", idx)
+    w = Window.partitionBy("station_id", "line_code").orderBy("_idx")
+    runs = hot.withColumn("_run", F.col("_idx") - F.row_number().over(w))
+    first = F.struct("_idx", "travel_date", "hour")
+    return (runs.groupBy("station_id", "line_code", "_run")
+            .agg(F.min(first).alias("_start"), F.max(first).alias("_end"),
+                 F.count(F.lit(1)).alias("n_hours"), F.max("n_taps").alias("n_peak"))
+            .select("station_id", "line_code",
+                    F.col("_start.travel_date").alias("start_date"), F.col("_start.hour").alias("start_hour"),
+                    F.col("_end.travel_date").alias("end_date"), F.col("_end.hour").alias("end_hour"),
+                    "n_hours", "n_peak"))
+
+
 def first_per_group(df: DataFrame, partition: list[str], order: list, k: int, name: str,
                     ties: bool = False) -> DataFrame:
     """Rows numbered 1..k within each group (``rank`` keeps ties when ``ties``).
@@ -182,3 +203,12 @@ FIRST_OBSERVATIONS_PER_STATION_SQL = with_ctes(_TAPS, """
 SELECT station_id, obs_no, travel_date, hour, line_code, n_taps FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY station_id ORDER BY travel_date, hour, line_code) AS INTEGER)
            AS obs_no FROM current_taps) WHERE obs_no <= 10""")
+
+SATURATION_EPISODES_SQL = with_ctes(_TAPS, f"""
+SELECT station_id, line_code,
+       arg_min(travel_date, hidx) AS start_date, arg_min(hour, hidx) AS start_hour,
+       arg_max(travel_date, hidx) AS end_date, arg_max(hour, hidx) AS end_hour,
+       count(*) AS n_hours, max(n_taps) AS n_peak
+FROM (SELECT *, hidx - row_number() OVER (PARTITION BY station_id, line_code ORDER BY hidx) AS run
+      FROM (SELECT *, {_HOUR_INDEX} AS hidx FROM current_taps WHERE n_taps > 5000))
+GROUP BY station_id, line_code, run""")

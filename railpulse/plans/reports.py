@@ -454,3 +454,28 @@ def approx_hourly_load_quantiles(taps: DataFrame, accuracy: int = 10000) -> Data
     return (taps.groupBy("line_code", "hour")
             .agg(F.count(F.lit(1)).alias("n_rows"), q.alias("_q"))
             .select("line_code", "hour", "n_rows", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95")))
+
+
+def load_punctuality_correlation(trend: DataFrame, punct: DataFrame) -> DataFrame:
+    """Per line, the Pearson correlation between a day's taps and its on-time rate.
+
+    Daily taps per line come from the trend mart (summed over stations), the
+    rate from the punctuality mart; both are (date, line) aggregates, so the
+    join is between two small tables.  Negative values mean busier days run
+    later.  Lines need at least two days with both figures.
+    """
+    daily = trend.groupBy("travel_date", "line_code").agg(F.sum("n_day").alias("n_taps_day"))
+    both = daily.join(punct.select("travel_date", "line_code", "on_time_pct"), ["travel_date", "line_code"], "inner")
+    return both.groupBy("line_code").agg(
+        F.count(F.lit(1)).alias("n_days"), F.avg("n_taps_day").alias("n_taps_avg"),
+        F.avg("on_time_pct").alias("on_time_avg"),
+        F.corr(F.col("n_taps_day").cast("double"), F.col("on_time_pct")).alias("correlation")) \
+        .where(F.col("n_days") >= 2)
+
+
+LOAD_PUNCTUALITY_CORRELATION_SQL = with_ctes(_TREND + [f"punct AS ({_PUNCTUALITY_MART_BODY})"], """
+SELECT t.line_code, count(*) AS n_days, avg(t.n) AS n_taps_avg, avg(p.on_time_pct) AS on_time_avg,
+       corr(CAST(t.n AS DOUBLE), p.on_time_pct) AS correlation
+FROM (SELECT travel_date, line_code, sum(n_day) AS n FROM trend GROUP BY ALL) t
+JOIN punct p ON p.travel_date = t.travel_date AND p.line_code = t.line_code
+GROUP BY t.line_code HAVING count(*) >= 2""")

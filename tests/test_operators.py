@@ -256,3 +256,14 @@ def test_shift_top_by_mean_and_filters(spark):
     stations = spark.createDataFrame([(1, "Registered")], "station_id bigint, station_name string")
     facts = spark.createDataFrame([(1, "alias"), (2, "orphan")], "station_id bigint, station_name string")
     assert [tuple(r) for r in known_stations(facts, stations).collect()] == [(1, "Registered")]
+
+
+def test_saturation_episodes_cross_midnight_and_break_on_gaps(spark):
+    from railpulse.operators.windows import saturation_episodes
+
+    rows = [(dt.date(2024, 1, 1), 22, "801", 1, 6000, ts(1)), (dt.date(2024, 1, 1), 23, "801", 1, 7000, ts(1)),
+            (dt.date(2024, 1, 2), 0, "801", 1, 5500, ts(1)), (dt.date(2024, 1, 2), 1, "801", 1, 5000, ts(1)),
+            (dt.date(2024, 1, 2), 3, "801", 1, 9000, ts(1)), (dt.date(2024, 1, 2), 3, "802", 1, 9000, ts(1))]
+    got = sorted((r.line_code, r.start_date.day, r.start_hour, r.end_date.day, r.end_hour, r.n_hours, r.n_peak)
+                 for r in saturation_episodes(taps_frame(spark, rows)).collect())
+    assert got == [("801", 1, 22, 2, 0, 3, 7000), ("801", 2, 3, 2, 3, 1, 9000), ("802", 2, 3, 2, 3, 1, 9000)]

@@ -86,6 +86,8 @@ CASES = {
     "stream_hourly_taps": (jobs.stream_hourly_taps, taps_stream.STREAM_CURRENT_TAPS_SQL),
     "stream_live_station_load": (jobs.stream_live_station_load, taps_stream.STREAM_DAILY_TOTALS_SQL),
     "stream_saturation_alerts": (jobs.stream_saturation_alerts, taps_stream.STREAM_ALERTS_SQL),
+    "saturation_episodes": (jobs.saturation_episodes, windows.SATURATION_EPISODES_SQL),
+    "load_punctuality_correlation": (jobs.load_punctuality_correlation, reports.LOAD_PUNCTUALITY_CORRELATION_SQL),
 }
 
 
