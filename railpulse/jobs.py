@@ -283,8 +283,7 @@ def lines_below_target(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def problem_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    enriched = inputs.enriched(spark, base_dir)
-    return reports.problem_lines(dated_marts.punctuality_mart(enriched), enriched)
+    return reports.problem_lines(inputs.enriched(spark, base_dir))
 
 
 def station_load_bands(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -341,8 +340,7 @@ def saturation_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_punctuality_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
-    enriched = inputs.enriched(spark, base_dir)
-    return reports.load_punctuality_correlation(dated_marts.trend_mart(enriched), dated_marts.punctuality_mart(enriched))
+    return reports.load_punctuality_correlation(inputs.enriched(spark, base_dir))
 
 
 # ---- quality ---------------------------------------------------------------------------------

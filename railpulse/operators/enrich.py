@@ -10,7 +10,7 @@ from railpulse.operators.joins import bounded_broadcast
 from railpulse.operators.punctuality import DAILY_PUNCTUALITY_SQL_CTE
 from railpulse.operators.stations import STATIONS_SQL_CTE
 from railpulse.operators.taps import CURRENT_TAPS_SQL_CTE
-from railpulse.operators.windows import change_pct, rank_by_value
+from railpulse.operators.windows import change_pct, value_ranks
 from railpulse.sqltext import with_ctes
 
 ENRICHED_COLUMNS = ["travel_date", "hour", "line_code", "station_id", "n_taps", "station_name", "town",
@@ -46,8 +46,10 @@ def enrich(taps: DataFrame, stations: DataFrame, lines: DataFrame, punctuality:
     wide rows never cross a shuffle.
     """
     narrow = taps.select("travel_date", "hour", "line_code", "station_id", "n_taps")
-    measured = add_series_measures(narrow)
-    ranked = rank_by_value(measured, ["line_code", "hour"], "n_taps", "load_rank")
+    # The rank table reads the same deduplicated rows as the series windows, so the
+    # deduplication's shuffle output serves both branches.
+    ranks = value_ranks(narrow, ["line_code", "hour"], "n_taps", "load_rank")
+    ranked = add_series_measures(narrow).join(ranks, ["line_code", "hour", "n_taps"], "left")
 
     st = stations.select("station_id", "station_name", "town", "fare_zone")
     ln = lines.select("line_code", "line_letter")

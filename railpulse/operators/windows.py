@@ -17,26 +17,33 @@ from railpulse.operators.taps import CURRENT_TAPS_SQL_CTE
 from railpulse.sqltext import with_ctes
 
 
-def rank_by_value(df: DataFrame, by: list[str], value: str, name: str, descending: bool = True,
-                  dense: bool = False) -> DataFrame:
-    """Add ``rank()`` (or ``dense_rank()``) of ``value`` within ``by`` without a row-level window.
-
-    The rows are first reduced to one row per distinct (``by``, ``value``) with
-    its multiplicity (a partial aggregate, so little crosses the shuffle), the
-    rank is a running sum of multiplicities over those distinct values, and
-    the result is joined back.  A row-level window over a coarse group such as
-    (line, hour) would send a whole group, possibly a large share of the
-    table, through a single task.  Rows with a null ``value`` get a null rank.
+def value_ranks(df: DataFrame, by: list[str], value: str, name: str, descending: bool = True,
+                dense: bool = False) -> DataFrame:
+    """One row per distinct (``by``, ``value``) with the value's ``rank()`` (or ``dense_rank()``).
+
+    The rows are reduced to distinct values with their multiplicity (a partial
+    aggregate, so little crosses the shuffle), and the rank is a running sum of
+    multiplicities over those distinct values.  A window over the rows of a
+    coarse group such as (line, hour) would send the whole group, possibly a
+    large share of the table, through a single task.
     """
-    counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_mult"))
-    order = F.desc(value) if descending else F.asc(value)
+    counts = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_mult"))
+    order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
     if dense:
         rank = F.row_number().over(Window.partitionBy(*by).orderBy(order))
     else:
         before = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
         rank = F.coalesce(F.sum("_mult").over(before), F.lit(0)) + 1
-    ranks = counts.select(*by, value, rank.cast("int").alias(name))
-    return df.join(ranks, [*by, value], "left")
+    return counts.select(*by, value, rank.cast("int").alias(name))
+
+
+def rank_by_value(df: DataFrame, by: list[str], value: str, name: str, descending: bool = True,
+                  dense: bool = False) -> DataFrame:
+    """Add the rank of ``value`` within ``by`` by joining back the distinct-value ranks.
+
+    Rows with a null ``value`` get a null rank (a null key never matches).
+    """
+    return df.join(value_ranks(df, by, value, name, descending, dense), [*by, value], "left")
 
 
 def lag_rows(df: DataFrame, partition: list[str], order: list[str], value: str, offset: int,

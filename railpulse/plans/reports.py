@@ -236,18 +236,22 @@ def station_load_bands(taps: DataFrame, low: float = 1000, high: float = 5000) -
     return agg.withColumn("band", band("n_avg", low, high))
 
 
-def problem_lines(punct: DataFrame, enriched: DataFrame, k: int = 3) -> DataFrame:
+def problem_lines(enriched: DataFrame, k: int = 3) -> DataFrame:
     """For each day's ``k`` least punctual lines, the distinct stations whose load rank is within ``k``.
 
-    Busy stations are reduced to distinct (date, line, station) before the
-    join, and the worst lines of a day are a small table.
+    Both figures are per (date, line), so one aggregate over the enriched rows
+    yields the day's rate of each line and its count of busy stations; the
+    daily ranking then runs on that (date, line) table, which is bounded by
+    the calendar times the line count.
     """
-    worst = punct.where(F.col("punct_rank") <= k).select("travel_date", "line_code", "punct_rank", "on_time_pct")
-    busy = (enriched.where(F.col("load_rank") <= k)
-            .groupBy("travel_date", "line_code").agg(F.count_distinct("station_id").alias("n_top_stations")))
-    joined = worst.join(busy, ["travel_date", "line_code"], "left")
-    return joined.select("travel_date", "line_code", "punct_rank", "on_time_pct",
-                         F.coalesce("n_top_stations", F.lit(0)).cast("long").alias("n_top_stations"))
+    busy_station = F.when(F.col("load_rank") <= k, F.col("station_id"))
+    per_line_day = (enriched.groupBy("travel_date", "line_code")
+                    .agg(F.max("on_time_pct").alias("on_time_pct"),
+                         F.count_distinct(busy_station).alias("n_top_stations"))
+                    .where(F.col("on_time_pct").isNotNull()))
+    w = Window.partitionBy("travel_date").orderBy(F.asc("on_time_pct"))
+    ranked = per_line_day.withColumn("punct_rank", F.rank().over(w)).where(F.col("punct_rank") <= k)
+    return ranked.select("travel_date", "line_code", "punct_rank", "on_time_pct", "n_top_stations")
 
 
 def busiest_stations(taps: DataFrame, stations: DataFrame, k: int = 3) -> DataFrame:
@@ -456,17 +460,18 @@ def approx_hourly_load_quantiles(taps: DataFrame, accuracy: int = 10000) -> Data
             .select("line_code", "hour", "n_rows", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95")))
 
 
-def load_punctuality_correlation(trend: DataFrame, punct: DataFrame) -> DataFrame:
+def load_punctuality_correlation(enriched: DataFrame) -> DataFrame:
     """Per line, the Pearson correlation between a day's taps and its on-time rate.
 
-    Daily taps per line come from the trend mart (summed over stations), the
-    rate from the punctuality mart; both are (date, line) aggregates, so the
-    join is between two small tables.  Negative values mean busier days run
-    later.  Lines need at least two days with both figures.
+    One aggregate over the enriched rows gives each line-day's total taps and
+    its rate (the same on every row of the line-day); the correlation is a
+    second aggregate over those line-days.  Negative values mean busier days
+    run later.  Lines need at least two days with a rate.
     """
-    daily = trend.groupBy("travel_date", "line_code").agg(F.sum("n_day").alias("n_taps_day"))
-    both = daily.join(punct.select("travel_date", "line_code", "on_time_pct"), ["travel_date", "line_code"], "inner")
-    return both.groupBy("line_code").agg(
+    daily = (enriched.groupBy("travel_date", "line_code")
+             .agg(F.sum("n_taps").alias("n_taps_day"), F.max("on_time_pct").alias("on_time_pct"))
+             .where(F.col("on_time_pct").isNotNull()))
+    return daily.groupBy("line_code").agg(
         F.count(F.lit(1)).alias("n_days"), F.avg("n_taps_day").alias("n_taps_avg"),
         F.avg("on_time_pct").alias("on_time_avg"),
         F.corr(F.col("n_taps_day").cast("double"), F.col("on_time_pct")).alias("correlation")) \
