@@ -29,9 +29,8 @@ def _norm(value):
     if isinstance(value, Decimal):
         return float(value)
     if isinstance(value, dt.datetime):
-        if value.tzinfo is not None:
-            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return value
+        # Spark hands back naive local times, DuckDB zone-aware ones: compare both in UTC.
+        return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(value, bool):
         return value
     if isinstance(value, int):
