@@ -38,6 +38,7 @@ def ingest_hourly_taps(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 
 def ingest_slot_profile(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean the slot-profile export (six kept columns, parsed shares) and write the raw profile table."""
     out_dir = out_dir or run_folder(spark, "ingest_slot_profile")
     quality.require_columns("slot_profile", read_source(spark, base_dir, "slot_profile"))
     files.write_parquet(inputs.profile(spark, base_dir), out_dir)
@@ -45,6 +46,7 @@ def ingest_slot_profile(spark: SparkSession, base_dir: str, out_dir: str | None
 
 
 def ingest_station_registry(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep every station version with trimmed attributes and write the raw station table."""
     out_dir = out_dir or run_folder(spark, "ingest_station_registry")
     raw = quality.require_columns("station_registry", read_source(spark, base_dir, "station_registry"))
     files.write_parquet(clean_registry(raw), out_dir)
@@ -52,6 +54,7 @@ def ingest_station_registry(spark: SparkSession, base_dir: str, out_dir: str | N
 
 
 def ingest_monthly_punctuality(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parse monthly punctuality strictly (month, line letter and rate required) and write it."""
     out_dir = out_dir or run_folder(spark, "ingest_monthly_punctuality")
     quality.require_columns("punctuality_monthly", read_source(spark, base_dir, "punctuality_monthly"))
     files.write_parquet(inputs.monthly_punctuality(spark, base_dir), out_dir)
@@ -59,6 +62,7 @@ def ingest_monthly_punctuality(spark: SparkSession, base_dir: str, out_dir: str
 
 
 def ingest_daily_punctuality(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep the latest publication per service date and line letter and write it."""
     out_dir = out_dir or run_folder(spark, "ingest_daily_punctuality")
     quality.require_columns("punctuality_daily", read_source(spark, base_dir, "punctuality_daily"))
     files.write_parquet(inputs.daily_punctuality(spark, base_dir), out_dir)
@@ -73,14 +77,17 @@ def station_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = Non
 
 
 def conform_slot_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every slot-profile row with defaults in place of missing or unreadable values."""
     return inputs.conformed_profile(spark, base_dir)
 
 
 def distinct_profile_stations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct (station id, trimmed name) pairs used by the slot profile."""
     return distinct_stations(read_source(spark, base_dir, "slot_profile"))
 
 
 def check_required_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which required columns each source has, read from the schemas only."""
     tables = read_sources(spark, base_dir, schemas.SOURCES, declared=False)
     return quality.check_required_columns(spark, tables)
 
@@ -96,126 +103,155 @@ def enrich_hourly_taps(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 
 def load_mart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Crowding mart: mean, max, min and count of hourly taps by line, station, hour and weekday."""
     return dated_marts.load_mart(inputs.enriched(spark, base_dir))
 
 
 def punctuality_mart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily punctuality per line that carried taps, ranked from the least punctual line of the day."""
     return dated_marts.punctuality_mart(inputs.enriched(spark, base_dir))
 
 
 def trend_mart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily taps and mean week-over-week change per station and line."""
     return dated_marts.trend_mart(inputs.enriched(spark, base_dir))
 
 
 def feature_mart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One saturation-feature row per enriched tap row, labelled saturated above 5,000 taps."""
     return dated_marts.feature_mart(inputs.enriched(spark, base_dir))
 
 
 # ---- profile marts ---------------------------------------------------------------------------
 
 def ranked_load_mart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean profile share by line, station, slot and day type, numbered within each line."""
     return profile_marts.ranked_load_mart(inputs.profile(spark, base_dir))
 
 
 def monthly_punctuality_mart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean monthly rate by month, line and line name, numbered from the worst overall."""
     return profile_marts.monthly_punctuality_mart(inputs.monthly_punctuality(spark, base_dir))
 
 
 def station_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total profile share, row count and day-type count per line and station."""
     return profile_marts.station_totals(inputs.profile(spark, base_dir))
 
 
 def profile_feature_mart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct profile rows with their line's mean monthly rate, saturated above 5%."""
     return profile_marts.profile_feature_mart(inputs.profile(spark, base_dir),
                                               inputs.monthly_punctuality(spark, base_dir),
                                               inputs.lines(spark, base_dir))
 
 
 def top_load_mart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 10,000 line, station and slot groups with the highest mean share."""
     return profile_marts.top_load_mart(inputs.profile(spark, base_dir))
 
 
 def slot_feature_mart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profile rows with a positive share, saturated above 7%."""
     return profile_marts.slot_feature_mart(inputs.profile(spark, base_dir))
 
 
 def slot_load_mart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Conformed profile rows with a pseudo-count and a dense rank of the share within the line."""
     return profile_marts.slot_load_mart(inputs.conformed_profile(spark, base_dir))
 
 
 def ranked_punctuality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly rows with a dense rank of the rate within the month, least punctual first."""
     return profile_marts.ranked_punctuality(inputs.monthly_punctuality(spark, base_dir))
 
 
 def day_type_mart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pseudo-count total, rows and distinct stations by day type and line."""
     return profile_marts.day_type_mart(slot_load_mart(spark, base_dir))
 
 
 # ---- profile reports -------------------------------------------------------------------------
 
 def line_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count, mean, max and min profile share per line."""
     return reports.line_stats(inputs.profile(spark, base_dir))
 
 
 def network_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct stations, lines and slots of the profile."""
     return reports.network_coverage(inputs.profile(spark, base_dir))
 
 
 def line_day_detail(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 30 line and day-type pairs with the highest mean share."""
     return reports.line_day_detail(inputs.profile(spark, base_dir))
 
 
 def saturated_stations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stations above 7% somewhere, with where the smallest (line, day type, slot) occurrence is."""
     return reports.saturated_stations(inputs.profile(spark, base_dir))
 
 
 def hourly_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean profile share per hour slot."""
     return reports.hourly_profile(inputs.profile(spark, base_dir))
 
 
 def period_of_day_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profile share by line, day type and period of day (peak, off-peak, normal)."""
     return reports.period_of_day_load(inputs.profile(spark, base_dir))
 
 
 def top_stations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 50 registered stations with the highest mean profile share."""
     return reports.top_stations(inputs.profile(spark, base_dir), inputs.stations(spark, base_dir))
 
 
 def saturation_peaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 100 saturated profile rows with the highest share."""
     return reports.saturation_peaks(slot_feature_mart(spark, base_dir))
 
 
 def day_type_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day type: pseudo-count total, mean rows per line and number of lines."""
     return reports.day_type_summary(day_type_mart(spark, base_dir))
 
 
 def decode_profile_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profile rows with readable line and day-type labels."""
     return decode_codes(read_source(spark, base_dir, "slot_profile"), inputs.lines(spark, base_dir))
 
 
 # ---- punctuality reports ---------------------------------------------------------------------
 
 def punctuality_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Network headline: mean monthly rate with its band, lines, months and rows."""
     return reports.punctuality_kpis(inputs.monthly_punctuality(spark, base_dir))
 
 
 def punctuality_by_line(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean monthly rate per line with its band."""
     return reports.punctuality_by_line(inputs.monthly_punctuality(spark, base_dir))
 
 
 def punctuality_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Network mean rate per month."""
     return reports.punctuality_trend(inputs.monthly_punctuality(spark, base_dir))
 
 
 def worst_month_per_line(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each line's least punctual month (rate rounded to one decimal, earliest on ties)."""
     return reports.worst_month_per_line(inputs.monthly_punctuality(spark, base_dir))
 
 
 def best_first_punctuality_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines ranked within each month from the most punctual; unrated lines unranked."""
     return reports.best_first_rank(inputs.monthly_punctuality(spark, base_dir, strict=False))
 
 
 def punctuality_with_fallback(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily punctuality, or the monthly figures when the daily table is empty or all zero."""
     daily = inputs.daily_punctuality(spark, base_dir).select(
         F.col("service_date").alias("period"), "line_letter", "on_time_pct", F.lit("daily").alias("source"))
     monthly = inputs.monthly_punctuality(spark, base_dir).select(
@@ -227,74 +263,92 @@ def punctuality_with_fallback(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- dated reports ---------------------------------------------------------------------------
 
 def trend_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trend headline: total taps, days, mean stations per day and mean change."""
     return reports.trend_kpis(trend_mart(spark, base_dir))
 
 
 def weekday_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean daily taps per station and line for each weekday, Monday first."""
     return reports.weekday_profile(trend_mart(spark, base_dir))
 
 
 def label_balance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Saturated and normal rows of the feature mart, their share and an imbalance warning."""
     return reports.label_balance(feature_mart(spark, base_dir))
 
 
 def saturations_by_line(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Saturated hourly rows per line."""
     return reports.saturations_by_line(feature_mart(spark, base_dir))
 
 
 def saturation_rate_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Percentage of saturated rows per hour of day."""
     return reports.saturation_rate_by_hour(feature_mart(spark, base_dir))
 
 
 def peak_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Highest hourly tap count by line, hour and weekday."""
     return reports.peak_load(load_mart(spark, base_dir))
 
 
 def vacation_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean daily taps per station and line by vacation flag and weekday."""
     return reports.vacation_impact(trend_mart(spark, base_dir))
 
 
 def load_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total, mean and peak hourly taps by hour, station and line."""
     return reports.load_totals(inputs.enriched(spark, base_dir))
 
 
 def line_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per line: mean punctuality of its tap rows and distinct stations ever saturated."""
     return reports.line_health(feature_mart(spark, base_dir))
 
 
 def top_lines_by_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten lines with the highest mean hourly taps, with names."""
     return reports.top_lines_by_load(inputs.enriched(spark, base_dir), inputs.lines(spark, base_dir))
 
 
 def chronic_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 15 lines with the highest share of saturated hourly rows."""
     return reports.chronic_lines(feature_mart(spark, base_dir))
 
 
 def recent_saturations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 10,000 most recent saturated hourly rows."""
     return reports.recent_saturations(feature_mart(spark, base_dir))
 
 
 def labelled_station_listing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readable load-mart listing, busiest first, capped at 50,000 rows."""
     return reports.labelled_station_listing(load_mart(spark, base_dir), inputs.lines(spark, base_dir))
 
 
 def lines_below_target(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Line-days under the 95% punctuality target."""
     return reports.lines_below_target(punctuality_mart(spark, base_dir))
 
 
 def problem_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each day's three least punctual lines, how many stations rank among the three busiest."""
     return reports.problem_lines(inputs.enriched(spark, base_dir))
 
 
 def station_load_bands(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean hourly taps per station and line, banded low / medium / high."""
     return reports.station_load_bands(inputs.taps(spark, base_dir))
 
 
 def busiest_stations_per_line_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top three stations by total taps on each line at each hour, ties kept, with names."""
     return reports.busiest_stations(inputs.taps(spark, base_dir), inputs.stations(spark, base_dir))
 
 
 def resolve_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A display name for every tapped station: profile alias, else registry name, else the id."""
     aliases = distinct_stations(read_source(spark, base_dir, "slot_profile"))
     return resolve_station_names(inputs.taps(spark, base_dir), aliases, inputs.stations(spark, base_dir))
 
@@ -302,16 +356,19 @@ def resolve_names(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- series windows --------------------------------------------------------------------------
 
 def first_observations_per_station(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The first ten hourly observations of each station, by date, hour and line."""
     ranked = first_per_group(inputs.taps(spark, base_dir), ["station_id"],
                              ["travel_date", "hour", "line_code"], k, "obs_no")
     return ranked.select("station_id", "obs_no", "travel_date", "hour", "line_code", "n_taps")
 
 
 def week_over_week_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each hourly count against the same hour seven days earlier, with a trend class."""
     return week_over_week(inputs.taps(spark, base_dir))
 
 
 def variation_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly counts more than 20% above (event) or below (disruption) the week before."""
     from railpulse.functions.labels import variation_alert
     wow = week_over_week(inputs.taps(spark, base_dir)).withColumn("alert", variation_alert("change_pct"))
     return wow.where(F.col("alert").isNotNull()).select(
@@ -319,51 +376,62 @@ def variation_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def moving_average_3h(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trailing three-hour mean of taps per station and line."""
     return moving_average(inputs.taps(spark, base_dir), 3)
 
 
 def next_hour_saturation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Saturation now and in the following hour per station and line."""
     return next_hour_label(inputs.taps(spark, base_dir))
 
 
 def neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Previous, next and thirtieth-next counts of each station and line series."""
     return neighbour_values(inputs.taps(spark, base_dir))
 
 
 def gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missing hours in each station and line series."""
     return hour_gaps(inputs.taps(spark, base_dir))
 
 
 def saturation_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of consecutive saturated hours per station and line."""
     from railpulse.operators.windows import saturation_episodes as episodes
     return episodes(inputs.taps(spark, base_dir))
 
 
 def load_punctuality_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per line, correlation between a day's taps and its on-time rate."""
     return reports.load_punctuality_correlation(inputs.enriched(spark, base_dir))
 
 
 # ---- quality ---------------------------------------------------------------------------------
 
 def key_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stations with several registry rows and tap stations missing from the registry."""
     return quality.key_violations(inputs.taps(spark, base_dir), read_source(spark, base_dir, "station_registry"))
 
 
 def table_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row count and column list of every source table."""
     return quality.table_summary(read_sources(spark, base_dir, schemas.SOURCES, declared=False))
 
 
 def validate_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows breaking each of six data-quality rules across the raw sources."""
     src = read_sources(spark, base_dir, ["hourly_taps", "slot_profile", "line_directory", "punctuality_daily"])
     return quality.validate_rules(src["hourly_taps"], src["slot_profile"], src["line_directory"],
                                   src["punctuality_daily"])
 
 
 def join_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well the enrichment joins matched."""
     return quality.join_coverage(inputs.enriched(spark, base_dir))
 
 
 def audit_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sanity figures of the enriched table."""
     return quality.audit_enrichment(inputs.enriched(spark, base_dir))
 
 
@@ -371,12 +439,14 @@ def audit_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def mart_page(spark: SparkSession, base_dir: str, line: str | None = None, page_no: int = 1,
               size: int = 100) -> DataFrame:
+    """One page of the load mart in its standard order, optionally for one line."""
     rows = paging.filter_equal(load_mart(spark, base_dir), line_code=line)
     return paging.page(rows, paging.STANDARD_ORDERS["load"], page_no, size)
 
 
 def mart_page_info(spark: SparkSession, base_dir: str, line: str | None = None, page_no: int = 1,
                    size: int = 100) -> DataFrame:
+    """Paging metadata (total, page, size, page count) for a load-mart page request."""
     rows = paging.filter_equal(load_mart(spark, base_dir), line_code=line)
     return paging.page_info(spark, rows, page_no, size)
 
@@ -405,16 +475,19 @@ def _stream_taps(spark: SparkSession, base_dir: str, name: str):
 
 
 def stream_hourly_taps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the tap table into the current-count table and return its final rows."""
     from railpulse.streaming import taps_stream
     return taps_stream.read_current_taps(spark, _stream_taps(spark, base_dir, "stream_hourly_taps"))
 
 
 def stream_live_station_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the tap table and return the live daily totals per station and line."""
     from railpulse.streaming import taps_stream
     return taps_stream.read_daily_totals(spark, _stream_taps(spark, base_dir, "stream_live_station_load"))
 
 
 def stream_saturation_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the tap table and return the open saturation alerts."""
     from railpulse.streaming import taps_stream
     return taps_stream.read_alerts(spark, _stream_taps(spark, base_dir, "stream_saturation_alerts"))
 
@@ -422,10 +495,12 @@ def stream_saturation_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- approximate figures, model and refresh entry points -------------------------------------
 
 def approx_network_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct stations and station-days per line."""
     return reports.approx_network_coverage(inputs.taps(spark, base_dir))
 
 
 def approx_hourly_load_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median and 95th percentile of hourly taps per line and hour."""
     return reports.approx_hourly_load_quantiles(inputs.taps(spark, base_dir))
 
 
@@ -449,10 +524,12 @@ def normalize_feed_headers(spark: SparkSession, csv_path: str, schema=schemas.SL
 
 
 def batch_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run ingestion, enrichment and the dated marts, then publish them; returns the publication summary."""
     from railpulse.plans import refresh
     return refresh.batch_refresh(spark, base_dir, run_folder(spark, "batch_refresh"))
 
 
 def profile_marts_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the profile-model sources, rebuild the profile marts and publish them atomically."""
     from railpulse.plans import refresh
     return refresh.profile_marts_refresh(spark, base_dir, run_folder(spark, "profile_marts_refresh"))

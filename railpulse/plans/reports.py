@@ -28,18 +28,21 @@ from railpulse.sqltext import with_ctes
 # ---- profile model ---------------------------------------------------------------------------
 
 def line_stats(profile: DataFrame) -> DataFrame:
+    """Count, mean, max and min share per line."""
     return profile.groupBy("line_code").agg(
         F.count(F.lit(1)).alias("n_rows"), F.avg("pct").alias("pct_avg"),
         F.max("pct").alias("pct_max"), F.min("pct").alias("pct_min"))
 
 
 def network_coverage(profile: DataFrame) -> DataFrame:
+    """Distinct stations, lines and slots (zeros for empty input)."""
     return profile.agg(F.count_distinct("station_id").alias("n_stations"),
                        F.count_distinct("line_code").alias("n_lines"),
                        F.count_distinct("slot").alias("n_slots"))
 
 
 def line_day_detail(profile: DataFrame, k: int = 30) -> DataFrame:
+    """The ``k`` line and day-type pairs with the highest mean share, with peak and station count."""
     agg = profile.groupBy("line_code", "day_type").agg(
         F.avg("pct").alias("pct_avg"), F.max("pct").alias("pct_max"),
         F.count_distinct("station_id").alias("n_stations"))
@@ -74,6 +77,7 @@ def top_by_mean(df: DataFrame, key: str, measure: str, k: int = 10, labels: Data
 
 
 def period_of_day_load(profile: DataFrame) -> DataFrame:
+    """Share total and row count by line, day type and period of day (null period for ND slots)."""
     period = period_of_day(slot_hour("slot"))
     return (profile.withColumn("period", period)
             .groupBy("line_code", "day_type", "period")
@@ -98,6 +102,7 @@ def saturation_peaks(slot_features: DataFrame, k: int = 100) -> DataFrame:
 
 
 def day_type_summary(day_types: DataFrame) -> DataFrame:
+    """Per day type: pseudo-count total over lines, mean rows per line and number of lines."""
     return day_types.groupBy("day_type").agg(
         F.sum("n_sum").alias("n_total"), F.avg("n_rows").alias("rows_avg"), F.count(F.lit(1)).alias("n_lines"))
 
@@ -105,6 +110,7 @@ def day_type_summary(day_types: DataFrame) -> DataFrame:
 # ---- monthly punctuality -----------------------------------------------------------------------
 
 def punctuality_kpis(monthly: DataFrame) -> DataFrame:
+    """Mean rate with its band, distinct lines and months, and row count (null mean when empty)."""
     agg = monthly.agg(F.avg("on_time_pct").alias("on_time_avg"),
                       F.count_distinct("line_letter").alias("n_lines"),
                       F.count_distinct("month").alias("n_months"), F.count(F.lit(1)).alias("n_rows"))
@@ -112,12 +118,14 @@ def punctuality_kpis(monthly: DataFrame) -> DataFrame:
 
 
 def punctuality_by_line(monthly: DataFrame) -> DataFrame:
+    """Mean rate, month count and band per line letter."""
     agg = monthly.groupBy("line_letter").agg(F.avg("on_time_pct").alias("on_time_avg"),
                                              F.count(F.lit(1)).alias("n_months"))
     return agg.withColumn("band", punctuality_band("on_time_avg"))
 
 
 def punctuality_trend(monthly: DataFrame) -> DataFrame:
+    """Mean rate and reporting lines per month."""
     return monthly.groupBy("month").agg(F.avg("on_time_pct").alias("on_time_avg"),
                                         F.count(F.lit(1)).alias("n_lines"))
 
@@ -154,11 +162,13 @@ def trend_kpis(trend: DataFrame) -> DataFrame:
 
 
 def weekday_profile(trend: DataFrame) -> DataFrame:
+    """Mean daily taps per weekday with its Monday-first display order."""
     agg = trend.groupBy("dow", "day_name").agg(F.avg("n_day").alias("n_avg"))
     return agg.withColumn("weekday_order", weekday_order("day_name"))
 
 
 def label_balance(features: DataFrame, warn_share: float = 20.0) -> DataFrame:
+    """Saturated and normal counts, saturated share (0 when empty) and a warning above ``warn_share``."""
     agg = features.agg(F.count_if(F.col("is_saturated") == 1).alias("n_saturated"),
                        F.count_if(F.col("is_saturated") == 0).alias("n_normal"),
                        F.count(F.lit(1)).alias("n_total"))
@@ -168,34 +178,41 @@ def label_balance(features: DataFrame, warn_share: float = 20.0) -> DataFrame:
 
 
 def saturations_by_line(features: DataFrame) -> DataFrame:
+    """Saturated rows per line; lines without any are absent."""
     return features.where(F.col("is_saturated") == 1).groupBy("line_code").agg(F.count(F.lit(1)).alias("n_saturated"))
 
 
 def saturation_rate_by_hour(features: DataFrame) -> DataFrame:
+    """100 x mean saturation label, and row count, per hour."""
     return features.groupBy("hour").agg((F.avg("is_saturated") * 100).alias("saturated_pct"),
                                          F.count(F.lit(1)).alias("n_rows"))
 
 
 def peak_load(load: DataFrame) -> DataFrame:
+    """Largest hourly maximum over stations by line, hour and weekday."""
     return load.groupBy("line_code", "hour", "dow").agg(F.max("n_max").alias("n_peak"))
 
 
 def vacation_impact(trend: DataFrame) -> DataFrame:
+    """Mean daily taps and row count by vacation flag and weekday."""
     return trend.groupBy("is_vacation", "dow").agg(F.avg("n_day").alias("n_avg"), F.count(F.lit(1)).alias("n_rows"))
 
 
 def load_totals(enriched: DataFrame) -> DataFrame:
+    """Sum, mean and max of hourly taps by hour, station and line."""
     return enriched.groupBy("hour", "station_id", "line_code").agg(
         F.sum("n_taps").alias("n_sum"), F.avg("n_taps").alias("n_avg"), F.max("n_taps").alias("n_max"))
 
 
 def line_health(features: DataFrame) -> DataFrame:
+    """Per line: mean rate of its rows and distinct stations with a saturated row."""
     saturated_station = F.when(F.col("is_saturated") == 1, F.col("station_id"))
     return features.groupBy("line_code").agg(F.avg("on_time_pct").alias("on_time_avg"),
                                              F.count_distinct(saturated_station).alias("n_saturated_stations"))
 
 
 def top_lines_by_load(enriched: DataFrame, lines: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` lines with the highest mean hourly taps, named from the directory (code when unlisted)."""
     per_line = enriched.groupBy("line_code").agg(F.avg("n_taps").alias("n_avg"))
     top = per_line.orderBy(F.desc("n_avg"), "line_code").limit(k)
     named = top.join(bounded_broadcast(lines.select("line_code", "line_name")), "line_code", "left")
@@ -203,6 +220,7 @@ def top_lines_by_load(enriched: DataFrame, lines: DataFrame, k: int = 10) -> Dat
 
 
 def chronic_lines(features: DataFrame, k: int = 15) -> DataFrame:
+    """The ``k`` lines with the highest share of saturated rows (share rounded half to even)."""
     agg = features.groupBy("line_code").agg(F.sum("is_saturated").cast("long").alias("n_saturated"),
                                             F.count(F.lit(1)).alias("n_rows"))
     share = round_half_even(F.col("n_saturated") / F.col("n_rows") * 100, 1)
@@ -210,6 +228,7 @@ def chronic_lines(features: DataFrame, k: int = 15) -> DataFrame:
 
 
 def recent_saturations(features: DataFrame, k: int = 10000) -> DataFrame:
+    """The ``k`` most recent saturated rows (date and hour descending, then line and station)."""
     return (features.where(F.col("is_saturated") == 1)
             .orderBy(F.desc("travel_date"), F.desc("hour"), "line_code", "station_id").limit(k)
             .select("travel_date", "hour", "line_code", "station_id", "station_name", "n_taps"))
@@ -227,11 +246,13 @@ def labelled_station_listing(load: DataFrame, lines: DataFrame, k: int = 50000)
 
 
 def lines_below_target(punct: DataFrame, target: float = PUNCTUALITY_TARGET) -> DataFrame:
+    """Line-days with a rate under ``target`` (exactly the target is on target)."""
     return (punct.where(F.col("on_time_pct") < target)
             .select("travel_date", "line_code", "line_letter", "on_time_pct", "n_delays"))
 
 
 def station_load_bands(taps: DataFrame, low: float = 1000, high: float = 5000) -> DataFrame:
+    """Mean hourly taps per station and line, banded below ``low`` / above ``high``."""
     agg = taps.groupBy("station_id", "line_code").agg(F.avg("n_taps").alias("n_avg"))
     return agg.withColumn("band", band("n_avg", low, high))
 
