@@ -98,7 +98,9 @@ def enrich_hourly_taps(spark: SparkSession, base_dir: str, out_dir: str | None =
                        database: str = "railpulse") -> DataFrame:
     """Build the enriched table and save it as an external catalog table."""
     out_dir = out_dir or run_folder(spark, "enrich_hourly_taps")
-    name = files.save_table(inputs.enriched(spark, base_dir), database, "enriched_taps", out_dir)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = files.save_table(inputs.enriched(spark, base_dir), database, "enriched_taps", out_dir,
+                            bucket_by=("station_id", n))
     return spark.table(name)
 
 

@@ -29,6 +29,10 @@ from railpulse.sources.tables import read_source
 COMMIT_MARKER = "_committed"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def new_version() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
 
@@ -95,10 +99,12 @@ def batch_refresh(spark: SparkSession, base_dir: str, work_dir: str, jdbc_url: s
     files.write_parquet(current_stations(raw["station_registry"]), f"{work}/dim/stations")
 
     taps = spark.read.schema(CURRENT_TAPS).parquet(f"{work}/raw/taps").select(*CURRENT_TAPS.fieldNames())
+    # Bucketed on the station: the load and trend marts group by keys that include it
+    # and read the table without a shuffle.
     enriched_name = files.save_table(
         enrich(taps, spark.read.parquet(f"{work}/dim/stations"), raw["line_directory"],
                spark.read.parquet(f"{work}/raw/punctuality_daily")),
-        "railpulse", "enriched_taps", f"{work}/enriched")
+        "railpulse", "enriched_taps", f"{work}/enriched", bucket_by=("station_id", shuffle_partitions(spark)))
     enriched = spark.table(enriched_name)
 
     loaded_at = dt.datetime.now(dt.timezone.utc)

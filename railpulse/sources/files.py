@@ -61,12 +61,23 @@ def write_by_day(df: DataFrame, path: str, date_col: str = "travel_date",
      .partitionBy("year", "month", "day").parquet(path))
 
 
-def save_table(df: DataFrame, database: str, table: str, path: str) -> str:
-    """Create the database if absent and replace an external catalog table stored at ``path``."""
+def save_table(df: DataFrame, database: str, table: str, path: str,
+               bucket_by: tuple[str, int] | None = None) -> str:
+    """Create the database if absent and replace an external catalog table stored at ``path``.
+
+    With ``bucket_by=(column, n)`` the table is bucketed on the column, so later
+    aggregates and joins keyed by it read co-located rows without a shuffle.
+    When ``df`` is already hash-partitioned on that column into ``n``
+    partitions, each task writes exactly one bucket.
+    """
     spark = df.sparkSession
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     name = f"`{database}`.`{table}`"
-    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
+    writer = df.write.mode("overwrite").format("parquet").option("path", path)
+    if bucket_by is not None:
+        column, n = bucket_by
+        writer = writer.bucketBy(n, column)
+    writer.saveAsTable(name)
     return name
 
 

@@ -46,3 +46,14 @@ def test_save_table_replaces_external_table(spark, scratch):
     name = files.save_table(df, "railpulse_test", "t", os.path.join(scratch, "t"))
     files.save_table(df, "railpulse_test", "t", os.path.join(scratch, "t"))
     assert spark.table(name).count() == 3
+
+
+def test_bucketed_table_aggregates_without_shuffle(spark, scratch):
+    df = spark.range(1000).select((F.col("id") % 37).alias("station_id"), (F.col("id") % 5).alias("hour"),
+                                  F.col("id").alias("n"))
+    name = files.save_table(df.repartition(4, "station_id"), "railpulse_test", "bucketed",
+                            os.path.join(scratch, "bucketed"), bucket_by=("station_id", 4))
+    agg = spark.table(name).groupBy("station_id", "hour").agg(F.sum("n").alias("s"))
+    plan = agg._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan
+    assert agg.count() == df.select("station_id", "hour").distinct().count()
