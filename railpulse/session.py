@@ -20,6 +20,31 @@ DEFAULT_CONF = {
 }
 
 
+def sizing_conf(input_bytes: int, partition_bytes: int = 256 * 1024 ** 2, expansion: float = 3.0,
+                broadcast_bytes: int = 64 * 1024 ** 2, max_partitions: int = 100_000) -> dict[str, str]:
+    """Shuffle and scan settings sized for ``input_bytes`` of compressed Parquet input.
+
+    The first shuffle of the tap table (the deduplication) moves roughly the
+    decompressed input, ``expansion`` times the compressed size.  Starting
+    with enough partitions for ``partition_bytes`` each keeps tasks in memory;
+    AQE then coalesces small partitions and splits skewed ones at runtime.
+    Scans split files into half-size chunks so map tasks stay short.  The
+    partition count is capped at ``max_partitions`` (map-output metadata grows
+    with it); past the cap partitions grow instead, and the sort-based
+    operators spill.
+    """
+    partitions = min(max_partitions, max(200, -(-int(input_bytes * expansion) // partition_bytes)))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(broadcast_bytes),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(broadcast_bytes),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "railpulse",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the package defaults applied."""

@@ -79,3 +79,13 @@ def test_slot_hour_and_period(spark):
     assert got == [7, 23, 0, None, None, None]
     periods = one_column(spark, [7, 9, 17, 19, 23, 0, 5, 6, None], "int", labels.period_of_day)
     assert periods == ["peak", "normal", "peak", "normal", "off_peak", "off_peak", "off_peak", "normal", None]
+
+
+def test_sizing_for_large_and_small_inputs():
+    from railpulse.session import sizing_conf
+
+    big = sizing_conf(100 * 1024 ** 4)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100_000
+    assert sizing_conf(1024 ** 4)["spark.sql.shuffle.partitions"] == "12288"
+    assert big["spark.sql.files.maxPartitionBytes"] == str(128 * 1024 ** 2)
+    assert sizing_conf(10 * 1024 ** 2)["spark.sql.shuffle.partitions"] == "200"
