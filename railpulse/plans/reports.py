@@ -97,7 +97,7 @@ def top_stations(profile: DataFrame, stations: DataFrame, k: int = 50) -> DataFr
 def saturation_peaks(slot_features: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` saturated rows with the highest share, sorted before the cut."""
     return (slot_features.where(F.col("is_saturated") == 1)
-            .orderBy(F.desc("pct"), "line_code", "station_id", "day_type", "slot").limit(k)
+            .orderBy(F.desc("pct"), "line_code", "station_id", "day_type", "slot", "station_name").limit(k)
             .select("line_code", "station_id", "station_name", "day_type", "slot", "pct"))
 
 
@@ -133,7 +133,9 @@ def punctuality_trend(monthly: DataFrame) -> DataFrame:
 def worst_month_per_line(monthly: DataFrame) -> DataFrame:
     """Each line's least punctual month by the rate rounded to 1 decimal, the earliest month on ties."""
     rounded = monthly.withColumn("on_time_pct", round_half_even("on_time_pct", 1))
-    order = F.struct("on_time_pct", "month")
+    # Rows of one month that differ only in line name are ordered by name, nulls last.
+    named_last = F.struct(F.col("line_name").isNull().alias("_no_name"), F.col("line_name").alias("_name"))
+    order = F.struct("on_time_pct", "month", named_last)
     worst = rounded.groupBy("line_letter").agg(F.min_by(F.struct("month", "line_name", "on_time_pct"), order).alias("w"))
     return worst.select("line_letter", "w.month", "w.line_name", "w.on_time_pct")
 
@@ -336,7 +338,7 @@ ORDER BY p.pct_avg DESC, p.station_id LIMIT 50""")
 
 SATURATION_PEAKS_SQL = with_ctes(_PROFILE, f"""
 SELECT line_code, station_id, station_name, day_type, slot, pct FROM ({_SLOT_FEATURE_MART_BODY})
-WHERE is_saturated = 1 ORDER BY pct DESC, line_code, station_id, day_type, slot LIMIT 100""")
+WHERE is_saturated = 1 ORDER BY pct DESC, line_code, station_id, day_type, slot, station_name LIMIT 100""")
 
 DAY_TYPE_SUMMARY_SQL = with_ctes(SLOT_LOAD_SQL_CHAIN, f"""
 SELECT day_type, CAST(sum(n_sum) AS BIGINT) AS n_total, avg(n_rows) AS rows_avg, count(*) AS n_lines
@@ -358,7 +360,8 @@ SELECT month, avg(on_time_pct) AS on_time_avg, count(*) AS n_lines FROM monthly_
 WORST_MONTH_PER_LINE_SQL = with_ctes(_MONTHLY, """
 SELECT line_letter, month, line_name, on_time_pct FROM (
   SELECT line_letter, month, line_name, round_even(on_time_pct, 1) AS on_time_pct,
-         row_number() OVER (PARTITION BY line_letter ORDER BY round_even(on_time_pct, 1), month) AS rn
+         row_number() OVER (PARTITION BY line_letter
+                            ORDER BY round_even(on_time_pct, 1), month, line_name ASC NULLS LAST) AS rn
   FROM monthly_punct) WHERE rn = 1""")
 
 BEST_FIRST_PUNCTUALITY_RANK_SQL = with_ctes([f"monthly_parsed AS ({MONTHLY_PARSED_SQL})"], """
