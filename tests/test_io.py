@@ -57,3 +57,11 @@ def test_bucketed_table_aggregates_without_shuffle(spark, scratch):
     plan = agg._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning" not in plan
     assert agg.count() == df.select("station_id", "hour").distinct().count()
+
+
+def test_header_only_file_reads_empty(spark, scratch):
+    path = os.path.join(scratch, "empty.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("ArRId;ArRName;ArRTown\n")
+    df = files.read_delimited_lenient(spark, path, ["ArRId", "ArRName", "ArRTown"])
+    assert df.count() == 0 and df.columns == ["ArRId", "ArRName", "ArRTown"]

@@ -267,3 +267,18 @@ def test_saturation_episodes_cross_midnight_and_break_on_gaps(spark):
     got = sorted((r.line_code, r.start_date.day, r.start_hour, r.end_date.day, r.end_hour, r.n_hours, r.n_peak)
                  for r in saturation_episodes(taps_frame(spark, rows)).collect())
     assert got == [("801", 1, 22, 2, 0, 3, 7000), ("801", 2, 3, 2, 3, 1, 9000), ("802", 2, 3, 2, 3, 1, 9000)]
+
+
+def test_series_measures_station_on_two_lines(spark):
+    from railpulse.operators.enrich import add_series_measures
+
+    # One station served by two lines at hour 8 over five days: ten rows in (date, line) order.
+    rows = [(dt.date(2024, 1, d), 8, line, 1, 100 * d + (1 if line == "802" else 0), ts(1))
+            for d in range(1, 6) for line in ("801", "802")]
+    out = {(r.travel_date.day, r.line_code): r for r in add_series_measures(taps_frame(spark, rows)).collect()}
+    # The seventh earlier row of (station, hour) by date then line: day 4 / 802 is row 8, so row 1.
+    assert out[(4, "802")].n_prev == 100 and out[(4, "801")].n_prev is None
+    assert out[(5, "801")].n_prev == 101 and out[(5, "802")].n_prev == 200
+    assert out[(5, "802")].change_pct == pytest.approx((501 - 200) / 200 * 100)
+    assert out[(1, "801")].change_pct == 0.0
+    assert [out[(d, "802")].seq for d in range(1, 6)] == [1, 2, 3, 4, 5]
