@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from railpulse.functions.labels import is_hour_slot
 from railpulse.functions.parse import trimmed
 from railpulse.operators.enrich import ENRICHED_SQL_CHAIN
+from railpulse.operators.joins import bounded_broadcast
 from railpulse.operators.taps import CURRENT_TAPS_SQL_CTE
 from railpulse.schemas import REQUIRED_COLUMNS, SOURCES
 from railpulse.sqltext import with_ctes
@@ -85,7 +86,7 @@ def _rule_counts(df: DataFrame, table_name: str, checks: list[tuple[str, str, ob
 def validate_rules(taps: DataFrame, profile: DataFrame, lines: DataFrame, punct_daily: DataFrame) -> DataFrame:
     """Rows breaking each of six rules, counted over all raw rows including repeats."""
     known = lines.select(F.col("line_code").alias("_known_line")).distinct()
-    tagged = taps.join(F.broadcast(known), trimmed("line_code") == F.col("_known_line"), "left")
+    tagged = taps.join(bounded_broadcast(known), trimmed("line_code") == F.col("_known_line"), "left")
     tap_checks = [
         ("id_not_null", "station_id", F.col("station_id").isNotNull()),
         ("load_not_negative", "n_taps", F.col("n_taps") >= 0),
