@@ -415,6 +415,11 @@ def key_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.key_violations(inputs.taps(spark, base_dir), read_source(spark, base_dir, "station_registry"))
 
 
+def feed_latency_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Late arrivals, restatements and copies of the tap feed per service day and line."""
+    return quality.feed_latency_report(good_taps(read_source(spark, base_dir, "hourly_taps")))
+
+
 def table_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row count and column list of every source table."""
     return quality.table_summary(read_sources(spark, base_dir, schemas.SOURCES, declared=False))

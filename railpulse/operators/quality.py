@@ -102,6 +102,32 @@ def validate_rules(taps: DataFrame, profile: DataFrame, lines: DataFrame, punct_
             .unionByName(_rule_counts(punct_daily, "punctuality_daily", punct_checks)))
 
 
+def feed_latency_report(good_rows: DataFrame, late_after_hours: int = 24) -> DataFrame:
+    """Delivery quality of the tap feed per service day and line.
+
+    For the valid tap rows: rows received, rows that arrived more than
+    ``late_after_hours`` after the end of their service day, keys restated
+    with more than one count, rows that are exact copies of another row, and
+    the longest delay in hours.  Rows are first reduced per key (map-side
+    partial aggregates), so even a heavily copied key costs one row in the
+    shuffle to the per-day figures.
+    """
+    day_end = F.to_timestamp(F.date_add("travel_date", 1))
+    delay_h = (F.unix_micros("received_at") - F.unix_micros(day_end)) / 3.6e9
+    per_key = good_rows.groupBy("travel_date", "hour", "line_code", "station_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_distinct("n_taps", "received_at").alias("_distinct_rows"),
+        F.count_distinct("n_taps").alias("_counts"),
+        F.count_if(delay_h > late_after_hours).alias("_late"),
+        F.max(delay_h).alias("_max_delay"))
+    return per_key.groupBy("travel_date", "line_code").agg(
+        F.sum("_rows").alias("n_rows"),
+        F.sum("_late").alias("n_late"),
+        F.count_if(F.col("_counts") > 1).alias("n_restated_keys"),
+        (F.sum("_rows") - F.sum("_distinct_rows")).alias("n_copies"),
+        F.max("_max_delay").alias("max_delay_hours"))
+
+
 def join_coverage(enriched: DataFrame) -> DataFrame:
     return enriched.agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("station_id").alias("n_stations"),
                         F.count("station_name").alias("n_named"), F.count("on_time_pct").alias("n_with_punctuality"))
@@ -190,3 +216,15 @@ SELECT count(DISTINCT dow) AS n_dow_values, count(DISTINCT is_vacation) AS n_vac
        CAST(max(load_rank) AS INTEGER) AS max_load_rank,
        (SELECT max(n) FROM (SELECT count(*) AS n FROM enriched GROUP BY line_code, hour)) AS max_rank_group_size,
        count(n_prev) AS n_with_prev FROM enriched""")
+
+FEED_LATENCY_REPORT_SQL = with_ctes([CURRENT_TAPS_SQL_CTE], """
+SELECT travel_date, line_code, sum(r) AS n_rows, sum(late) AS n_late,
+       count(*) FILTER (WHERE counts > 1) AS n_restated_keys, sum(r) - sum(d) AS n_copies,
+       max(max_delay) AS max_delay_hours
+FROM (SELECT travel_date, line_code, count(*) AS r,
+             count(DISTINCT (n_taps, received_at)) AS d, count(DISTINCT n_taps) AS counts,
+             count(*) FILTER (WHERE (epoch_us(received_at) - epoch_us(CAST(travel_date + 1 AS TIMESTAMPTZ))) / 3.6e9 > 24)
+               AS late,
+             max((epoch_us(received_at) - epoch_us(CAST(travel_date + 1 AS TIMESTAMPTZ))) / 3.6e9) AS max_delay
+      FROM good_taps GROUP BY travel_date, hour, line_code, station_id)
+GROUP BY travel_date, line_code""")

@@ -88,6 +88,7 @@ CASES = {
     "stream_saturation_alerts": (jobs.stream_saturation_alerts, taps_stream.STREAM_ALERTS_SQL),
     "saturation_episodes": (jobs.saturation_episodes, windows.SATURATION_EPISODES_SQL),
     "load_punctuality_correlation": (jobs.load_punctuality_correlation, reports.LOAD_PUNCTUALITY_CORRELATION_SQL),
+    "feed_latency_report": (jobs.feed_latency_report, quality.FEED_LATENCY_REPORT_SQL),
 }
 
 
