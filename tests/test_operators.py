@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from railpulse.operators import paging, quality
 from railpulse.operators.joins import bounded_broadcast, decode_codes
