@@ -20,6 +20,9 @@ STANDARD_ORDERS = {
     "punctuality": ["travel_date desc", "punct_rank", "line_code"],
     "trend": ["travel_date desc", "line_code", "station_id"],
     "features": ["travel_date desc", "hour desc", "is_saturated desc", "line_code", "station_id"],
+    "stations": ["station_id", "updated_at"],
+    "profile": ["station_id", "slot", "line_code", "day_type", "station_name", "pct"],
+    "monthly_punctuality": ["month desc", "line_letter", "line_name"],
 }
 
 
@@ -62,6 +65,11 @@ def page(df: DataFrame, order: list, page_no: int = 1, size: int = 100) -> DataF
     return df.orderBy(*sort_columns(order)).offset((page_no - 1) * size).limit(size)
 
 
+def browse(df: DataFrame, table: str, page_no: int = 1, size: int = 100, **equals) -> DataFrame:
+    """A page of a served table in its standard order, after optional equality filters."""
+    return page(filter_by(df, **equals), STANDARD_ORDERS[table], page_no, size)
+
+
 def page_info(spark: SparkSession, df: DataFrame, page_no: int = 1, size: int = 100) -> DataFrame:
     """One row: total rows, page, size and page count (0 pages when empty)."""
     check_page_request(page_no, size)

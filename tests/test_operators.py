@@ -281,3 +281,12 @@ def test_series_measures_station_on_two_lines(spark):
     assert out[(5, "802")].change_pct == pytest.approx((501 - 200) / 200 * 100)
     assert out[(1, "801")].change_pct == 0.0
     assert [out[(d, "802")].seq for d in range(1, 6)] == [1, 2, 3, 4, 5]
+
+
+def test_browse_uses_standard_order_and_filters(spark):
+    df = spark.createDataFrame([(dt.date(2024, 1, d), line, 1, 95.0 - d, 1) for d in (1, 2, 3) for line in ("801", "802")],
+                               "travel_date date, line_code string, punct_rank int, on_time_pct double, n_delays bigint")
+    got = [(r.travel_date.day, r.line_code) for r in paging.browse(df, "punctuality", 1, 3).collect()]
+    assert got == [(3, "801"), (3, "802"), (2, "801")]
+    only = paging.browse(df, "punctuality", 2, 2, line_code="802").collect()
+    assert [(r.travel_date.day, r.line_code) for r in only] == [(1, "802")]
