@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railpulse.functions.calendar import day_name, day_of_week, is_vacation
-from railpulse.operators.joins import bounded_broadcast
+from railpulse.operators.joins import bounded_broadcasts
 from railpulse.operators.punctuality import DAILY_PUNCTUALITY_SQL_CTE
 from railpulse.operators.stations import STATIONS_SQL_CTE
 from railpulse.operators.taps import CURRENT_TAPS_SQL_CTE
@@ -55,9 +55,10 @@ def enrich(taps: DataFrame, stations: DataFrame, lines: DataFrame, punctuality:
     ln = lines.select("line_code", "line_letter")
     pu = punctuality.select(F.col("service_date").alias("travel_date"), "line_letter", "on_time_pct",
                             "n_delays", "delay_min")
-    joined = (ranked.join(bounded_broadcast(st), "station_id", "left")
-              .join(bounded_broadcast(ln), "line_code", "left")
-              .join(bounded_broadcast(pu), ["travel_date", "line_letter"], "left"))
+    st, ln, pu = bounded_broadcasts([st, ln, pu])
+    joined = (ranked.join(st, "station_id", "left")
+              .join(ln, "line_code", "left")
+              .join(pu, ["travel_date", "line_letter"], "left"))
     dow = day_of_week("travel_date")
     return joined.select(
         "travel_date", "hour", "line_code", "station_id", "n_taps", "station_name", "town", "fare_zone",
