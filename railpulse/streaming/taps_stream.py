@@ -88,10 +88,13 @@ def open_alerts(state: DataFrame, threshold: int = SATURATION_TAPS) -> DataFrame
 
 
 def _read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The table at ``path``, or None before its first write; any other failure is raised."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def _replace_dates(df: DataFrame, path: str) -> None:
