@@ -112,8 +112,9 @@ def feed_latency_report(good_rows: DataFrame, late_after_hours: int = 24) -> Dat
     partial aggregates), so even a heavily copied key costs one row in the
     shuffle to the per-day figures.
     """
-    day_end = F.to_timestamp(F.date_add("travel_date", 1))
-    delay_h = (F.unix_micros("received_at") - F.unix_micros(day_end)) / 3.6e9
+    # End of the service day as UTC epoch microseconds, independent of the session time zone.
+    day_end_us = (F.unix_date("travel_date").cast("long") + 1) * 86_400_000_000
+    delay_h = (F.unix_micros("received_at") - day_end_us) / 3.6e9
     per_key = good_rows.groupBy("travel_date", "hour", "line_code", "station_id").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.count_distinct("n_taps", "received_at").alias("_distinct_rows"),
@@ -223,8 +224,10 @@ SELECT travel_date, line_code, sum(r) AS n_rows, sum(late) AS n_late,
        max(max_delay) AS max_delay_hours
 FROM (SELECT travel_date, line_code, count(*) AS r,
              count(DISTINCT (n_taps, received_at)) AS d, count(DISTINCT n_taps) AS counts,
-             count(*) FILTER (WHERE (epoch_us(received_at) - epoch_us(CAST(travel_date + 1 AS TIMESTAMPTZ))) / 3.6e9 > 24)
+             count(*) FILTER (WHERE (epoch_us(received_at)
+                                     - (datediff('day', DATE '1970-01-01', travel_date) + 1) * 86400000000) / 3.6e9 > 24)
                AS late,
-             max((epoch_us(received_at) - epoch_us(CAST(travel_date + 1 AS TIMESTAMPTZ))) / 3.6e9) AS max_delay
+             max((epoch_us(received_at) - (datediff('day', DATE '1970-01-01', travel_date) + 1) * 86400000000) / 3.6e9)
+               AS max_delay
       FROM good_taps GROUP BY travel_date, hour, line_code, station_id)
 GROUP BY travel_date, line_code""")

@@ -105,3 +105,13 @@ def test_matches_reference_sql(spark, duck, small_dir, odd_dir, name, which):
     got = spark_rows(job(spark, base))
     want = duck[which].execute(sql).fetchall()
     assert mismatch(got, want) is None, mismatch(got, want)
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, duck, odd_dir):
+    job, sql = CASES["feed_latency_report"]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = spark_rows(job(spark, odd_dir))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert mismatch(got, duck["odd"].execute(sql).fetchall()) is None
