@@ -54,3 +54,20 @@ def hour_index(d, hour) -> Column:
 def weekday_order(name, order: list[str] = WEEKDAY_ORDER) -> Column:
     """1-based position of a weekday name in ``order`` (0 when absent)."""
     return F.array_position(F.array(*[F.lit(n) for n in order]), col_of(name)).cast("int")
+
+
+def day_type(d) -> Column:
+    """Profile day type of a date: DIJFP on Sundays and holidays, SAVS / SAHV on Saturdays in or
+    out of vacations, JOVS / JOHV on other days in or out of vacations; null stays null."""
+    d = col_of(d)
+    vacation = is_vacation(d) == 1
+    return (F.when(d.isNull(), None)
+            .when((F.dayofweek(d) == 1) | (is_holiday(d) == 1), "DIJFP")
+            .when(F.dayofweek(d) == 7, F.when(vacation, "SAVS").otherwise("SAHV"))
+            .otherwise(F.when(vacation, "JOVS").otherwise("JOHV")))
+
+
+def hour_slot(hour) -> Column:
+    """The profile's slot label of an hour: ``7H-8H``, ``23H-0H``."""
+    h = col_of(hour)
+    return F.concat(h.cast("string"), F.lit("H-"), ((h + 1) % 24).cast("string"), F.lit("H"))

@@ -403,6 +403,11 @@ def saturation_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
     return episodes(inputs.taps(spark, base_dir))
 
 
+def profile_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Published slot shares against the shares observed in the current taps."""
+    return reports.profile_drift(inputs.taps(spark, base_dir), inputs.profile(spark, base_dir))
+
+
 def load_punctuality_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per line, correlation between a day's taps and its on-time rate."""
     return reports.load_punctuality_correlation(inputs.enriched(spark, base_dir))

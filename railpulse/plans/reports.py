@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from railpulse.functions.calendar import weekday_order
+from railpulse.functions.calendar import day_type, hour_slot, weekday_order
 from railpulse.functions.labels import (PUNCTUALITY_TARGET, band, period_of_day, punctuality_band,
                                         round_half_even, slot_hour)
 from railpulse.operators.enrich import ENRICHED_SQL_CHAIN
@@ -508,3 +508,58 @@ SELECT t.line_code, count(*) AS n_days, avg(t.n) AS n_taps_avg, avg(p.on_time_pc
 FROM (SELECT travel_date, line_code, sum(n_day) AS n FROM trend GROUP BY ALL) t
 JOIN punct p ON p.travel_date = t.travel_date AND p.line_code = t.line_code
 GROUP BY t.line_code HAVING count(*) >= 2""")
+
+
+def profile_drift(taps: DataFrame, profile: DataFrame) -> DataFrame:
+    """Published slot shares against the shares observed in the taps.
+
+    Taps are reduced to totals per (line, station, day type, slot), the day
+    type following the calendar (Sundays and holidays, Saturdays and other
+    days, in or out of vacations); the observed share is a slot's part of its
+    (line, station, day type) total.  The published share is the mean profile
+    share of the same key.  Both sides are aggregates, joined with a full
+    outer join so slots present on one side only are kept (their other share
+    is null).  ``drift`` is observed minus published, in percentage points.
+    """
+    keys = ["line_code", "station_id", "day_type", "slot"]
+    observed = (taps.select("line_code", "station_id", day_type("travel_date").alias("day_type"),
+                            hour_slot("hour").alias("slot"), "n_taps")
+                .groupBy(*keys).agg(F.sum("n_taps").alias("n_taps")))
+    w = Window.partitionBy("line_code", "station_id", "day_type")
+    observed = observed.withColumn(
+        "observed_pct", F.try_divide(F.col("n_taps") * 100.0, F.sum("n_taps").over(w)))
+    published = profile.groupBy(*keys).agg(F.avg("pct").alias("profile_pct"))
+    joined = observed.join(published, keys, "full_outer")
+    return joined.select(*keys, "n_taps", "profile_pct", "observed_pct",
+                         (F.col("observed_pct") - F.col("profile_pct")).alias("drift"))
+
+
+_DRIFT_CTES = """
+observed AS (
+  SELECT line_code, station_id, day_type, slot, CAST(sum(n_taps) AS BIGINT) AS n_taps FROM (
+    SELECT line_code, station_id, n_taps,
+           CAST(hour AS VARCHAR) || 'H-' || CAST((hour + 1) % 24 AS VARCHAR) || 'H' AS slot,
+           CASE WHEN dayofweek(travel_date) = 0 OR dayofyear(travel_date) IN (1, 365) THEN 'DIJFP'
+                WHEN dayofweek(travel_date) = 6 THEN
+                     CASE WHEN month(travel_date) IN (2, 4, 7, 8)
+                            OR (month(travel_date) = 12 AND day(travel_date) >= 20) THEN 'SAVS' ELSE 'SAHV' END
+                ELSE CASE WHEN month(travel_date) IN (2, 4, 7, 8)
+                            OR (month(travel_date) = 12 AND day(travel_date) >= 20) THEN 'JOVS' ELSE 'JOHV' END
+           END AS day_type
+    FROM current_taps)
+  GROUP BY ALL
+), observed_share AS (
+  SELECT *, CASE WHEN sum(n_taps) OVER (PARTITION BY line_code, station_id, day_type) = 0 THEN NULL
+                 ELSE n_taps * 100.0 / sum(n_taps) OVER (PARTITION BY line_code, station_id, day_type) END
+              AS observed_pct
+  FROM observed
+), published AS (
+  SELECT line_code, station_id, day_type, slot, avg(pct) AS profile_pct FROM clean_profile GROUP BY ALL
+)"""
+
+PROFILE_DRIFT_SQL = with_ctes(_PROFILE + [CURRENT_TAPS_SQL_CTE, _DRIFT_CTES], """
+SELECT coalesce(o.line_code, p.line_code) AS line_code, coalesce(o.station_id, p.station_id) AS station_id,
+       coalesce(o.day_type, p.day_type) AS day_type, coalesce(o.slot, p.slot) AS slot,
+       o.n_taps, p.profile_pct, o.observed_pct, o.observed_pct - p.profile_pct AS drift
+FROM observed_share o FULL OUTER JOIN published p
+  ON o.line_code = p.line_code AND o.station_id = p.station_id AND o.day_type = p.day_type AND o.slot = p.slot""")

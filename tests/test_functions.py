@@ -89,3 +89,20 @@ def test_sizing_for_large_and_small_inputs():
     assert sizing_conf(1024 ** 4)["spark.sql.shuffle.partitions"] == "12288"
     assert big["spark.sql.files.maxPartitionBytes"] == str(128 * 1024 ** 2)
     assert sizing_conf(10 * 1024 ** 2)["spark.sql.shuffle.partitions"] == "200"
+
+
+@pytest.mark.parametrize("day,expected", [
+    (dt.date(2024, 3, 10), "DIJFP"),   # Sunday
+    (dt.date(2024, 1, 1), "DIJFP"),    # Monday, day 1 of the year
+    (dt.date(2024, 3, 9), "SAHV"),     # Saturday out of vacation
+    (dt.date(2024, 2, 10), "SAVS"),    # Saturday in February
+    (dt.date(2024, 3, 11), "JOHV"),    # Monday out of vacation
+    (dt.date(2023, 12, 20), "JOVS"),   # Wednesday in the Christmas break
+    (dt.date(2023, 12, 31), "DIJFP"),  # Sunday and day 365
+    (None, None)])
+def test_profile_day_type_of_a_date(spark, day, expected):
+    assert one_column(spark, [day], "date", calendar.day_type) == [expected]
+
+
+def test_hour_slot_labels(spark):
+    assert one_column(spark, [0, 7, 23], "int", calendar.hour_slot) == ["0H-1H", "7H-8H", "23H-0H"]

@@ -89,6 +89,7 @@ CASES = {
     "saturation_episodes": (jobs.saturation_episodes, windows.SATURATION_EPISODES_SQL),
     "load_punctuality_correlation": (jobs.load_punctuality_correlation, reports.LOAD_PUNCTUALITY_CORRELATION_SQL),
     "feed_latency_report": (jobs.feed_latency_report, quality.FEED_LATENCY_REPORT_SQL),
+    "profile_drift": (jobs.profile_drift, reports.PROFILE_DRIFT_SQL),
 }
 
 
