@@ -100,7 +100,7 @@ def enrich_hourly_taps(spark: SparkSession, base_dir: str, out_dir: str | None =
     out_dir = out_dir or run_folder(spark, "enrich_hourly_taps")
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     name = files.save_table(inputs.enriched(spark, base_dir), database, "enriched_taps", out_dir,
-                            bucket_by=("station_id", n))
+                            bucket_by=("station_id", n), database_location=f"{out_dir}_catalog")
     return spark.table(name)
 
 

@@ -62,16 +62,20 @@ def write_by_day(df: DataFrame, path: str, date_col: str = "travel_date",
 
 
 def save_table(df: DataFrame, database: str, table: str, path: str,
-               bucket_by: tuple[str, int] | None = None) -> str:
+               bucket_by: tuple[str, int] | None = None, database_location: str | None = None) -> str:
     """Create the database if absent and replace an external catalog table stored at ``path``.
 
+    ``database_location`` places a newly created database's folder (otherwise
+    the session's warehouse folder is used).
+
     With ``bucket_by=(column, n)`` the table is bucketed on the column, so later
     aggregates and joins keyed by it read co-located rows without a shuffle.
     When ``df`` is already hash-partitioned on that column into ``n``
     partitions, each task writes exactly one bucket.
     """
     spark = df.sparkSession
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    location = f" LOCATION '{database_location}'" if database_location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{location}")
     name = f"`{database}`.`{table}`"
     writer = df.write.mode("overwrite").format("parquet").option("path", path)
     if bucket_by is not None:

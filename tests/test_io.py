@@ -43,7 +43,8 @@ def test_export_keeps_nulls_and_nan(spark, scratch):
 
 def test_save_table_replaces_external_table(spark, scratch):
     df = spark.range(3)
-    name = files.save_table(df, "railpulse_test", "t", os.path.join(scratch, "t"))
+    name = files.save_table(df, "railpulse_test", "t", os.path.join(scratch, "t"),
+                            database_location=os.path.join(scratch, "catalog"))
     files.save_table(df, "railpulse_test", "t", os.path.join(scratch, "t"))
     assert spark.table(name).count() == 3
 
@@ -51,8 +52,9 @@ def test_save_table_replaces_external_table(spark, scratch):
 def test_bucketed_table_aggregates_without_shuffle(spark, scratch):
     df = spark.range(1000).select((F.col("id") % 37).alias("station_id"), (F.col("id") % 5).alias("hour"),
                                   F.col("id").alias("n"))
-    name = files.save_table(df.repartition(4, "station_id"), "railpulse_test", "bucketed",
-                            os.path.join(scratch, "bucketed"), bucket_by=("station_id", 4))
+    name = files.save_table(df.repartition(4, "station_id"), "railpulse_test_b", "bucketed",
+                            os.path.join(scratch, "bucketed"), bucket_by=("station_id", 4),
+                            database_location=os.path.join(scratch, "catalog"))
     agg = spark.table(name).groupBy("station_id", "hour").agg(F.sum("n").alias("s"))
     plan = agg._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning" not in plan
