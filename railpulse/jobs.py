@@ -11,17 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railpulse import schemas
-from railpulse.operators import paging, quality
+from railpulse.functions.labels import variation_alert
+from railpulse.operators import paging, quality, windows
 from railpulse.operators.joins import decode_codes
-from railpulse.operators.profile import distinct_stations
+from railpulse.operators.profile import FEED_HEADER_RULES, distinct_stations, normalize_headers
 from railpulse.operators.stations import clean_registry, resolve_station_names
 from railpulse.operators.taps import current_taps, good_taps, quarantined_taps
 from railpulse.operators.windows import (first_per_group, hour_gaps, moving_average, neighbour_values,
                                          next_hour_label, week_over_week)
-from railpulse.plans import dated_marts, inputs, profile_marts, reports
+from railpulse.plans import dated_marts, forecast, inputs, profile_marts, refresh, reports
 from railpulse.session import run_folder
 from railpulse.sources import files
 from railpulse.sources.tables import read_source, read_sources
+from railpulse.streaming import taps_stream
 
 TAP_COLUMNS = ["travel_date", "hour", "line_code", "station_id", "n_taps", "received_at"]
 
@@ -371,7 +373,6 @@ def week_over_week_change(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def variation_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly counts more than 20% above (event) or below (disruption) the week before."""
-    from railpulse.functions.labels import variation_alert
     wow = week_over_week(inputs.taps(spark, base_dir)).withColumn("alert", variation_alert("change_pct"))
     return wow.where(F.col("alert").isNotNull()).select(
         "travel_date", "hour", "line_code", "station_id", "n_taps", "n_prev_week", "change_pct", "alert")
@@ -399,8 +400,7 @@ def gaps(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def saturation_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Runs of consecutive saturated hours per station and line."""
-    from railpulse.operators.windows import saturation_episodes as episodes
-    return episodes(inputs.taps(spark, base_dir))
+    return windows.saturation_episodes(inputs.taps(spark, base_dir))
 
 
 def profile_drift(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -478,7 +478,6 @@ def export_mart(spark: SparkSession, base_dir: str, out_dir: str | None = None,
 # ---- streaming -------------------------------------------------------------------------------
 
 def _stream_taps(spark: SparkSession, base_dir: str, name: str):
-    from railpulse.streaming import taps_stream
 
     root = run_folder(spark, name)
     # A glob matches the table whether it is stored as one file or as a folder of part files.
@@ -488,19 +487,16 @@ def _stream_taps(spark: SparkSession, base_dir: str, name: str):
 
 def stream_hourly_taps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the tap table into the current-count table and return its final rows."""
-    from railpulse.streaming import taps_stream
     return taps_stream.read_current_taps(spark, _stream_taps(spark, base_dir, "stream_hourly_taps"))
 
 
 def stream_live_station_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the tap table and return the live daily totals per station and line."""
-    from railpulse.streaming import taps_stream
     return taps_stream.read_daily_totals(spark, _stream_taps(spark, base_dir, "stream_live_station_load"))
 
 
 def stream_saturation_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the tap table and return the open saturation alerts."""
-    from railpulse.streaming import taps_stream
     return taps_stream.read_alerts(spark, _stream_taps(spark, base_dir, "stream_saturation_alerts"))
 
 
@@ -518,7 +514,6 @@ def approx_hourly_load_quantiles(spark: SparkSession, base_dir: str) -> DataFram
 
 def saturation_forecast_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train on the earlier dates of the feature mart, return scores for the later dates."""
-    from railpulse.plans import forecast
 
     rows = forecast.training_rows(feature_mart(spark, base_dir), inputs.taps(spark, base_dir))
     train_rows, new_rows = forecast.split_by_time(rows)
@@ -528,7 +523,6 @@ def saturation_forecast_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def normalize_feed_headers(spark: SparkSession, csv_path: str, schema=schemas.SLOT_PROFILE) -> DataFrame:
     """Read a ';' file as exported by the feed, rename its headers to ours and type it to ``schema``."""
-    from railpulse.operators.profile import FEED_HEADER_RULES, normalize_headers
 
     raw = normalize_headers(files.read_delimited(spark, csv_path), FEED_HEADER_RULES)
     return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) if f.name in raw.columns
@@ -537,11 +531,9 @@ def normalize_feed_headers(spark: SparkSession, csv_path: str, schema=schemas.SL
 
 def batch_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run ingestion, enrichment and the dated marts, then publish them; returns the publication summary."""
-    from railpulse.plans import refresh
     return refresh.batch_refresh(spark, base_dir, run_folder(spark, "batch_refresh"))
 
 
 def profile_marts_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the profile-model sources, rebuild the profile marts and publish them atomically."""
-    from railpulse.plans import refresh
     return refresh.profile_marts_refresh(spark, base_dir, run_folder(spark, "profile_marts_refresh"))
