@@ -33,24 +33,32 @@ def test_plan_has_no_python_or_cartesian(spark, small_dir, name):
         assert node not in plan, f"{name} plans {node}"
 
 
-def top_level_groups(text: str) -> int:
-    depth, groups = 0, 0
-    for ch in text:
+def top_level_groups(text: str) -> list[str]:
+    groups, depth, start = [], 0, 0
+    for i, ch in enumerate(text):
         if ch == "[":
-            groups += depth == 0
+            if depth == 0:
+                start = i
             depth += 1
         elif ch == "]":
             depth -= 1
+            if depth == 0:
+                groups.append(text[start:i + 1])
     return groups
 
 
 def unpartitioned_windows(plan: str) -> int:
-    """Window nodes printed without a partition list (expressions and order only)."""
+    """Window nodes whose argument lists are the expressions and an order spec only.
+
+    Empty lists are not printed, so a window with a partition list but no
+    order also shows two lists; its second list holds no sort direction.
+    """
     count = 0
     for section in plan.split("\n("):
         if section.split("\n", 1)[0].endswith(" Window"):
             args = [line for line in section.split("\n") if line.startswith("Arguments: ")]
-            count += bool(args) and top_level_groups(args[0]) == 2
+            groups = top_level_groups(args[0]) if args else []
+            count += len(groups) == 2 and (" ASC" in groups[1] or " DESC" in groups[1])
     return count
 
 
