@@ -64,3 +64,22 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     sink(batch, 0)
     assert sorted(tuple(r) for r in taps_stream.read_current_taps(spark, sink).collect()) == once
     assert taps_stream.read_quarantine(spark, sink).count() == 1
+
+
+def test_batch_rewrites_only_the_dates_it_touches(spark, scratch):
+    sink = taps_stream.TapStreamSink(os.path.join(scratch, "out"))
+    sink(spark.createDataFrame(ARRIVALS[0] + ARRIVALS[1], TAPS_DDL), 0)
+
+    def files_of(day):
+        folder = os.path.join(sink.state_path, f"travel_date=2024-01-0{day}")
+        return sorted(f for f in os.listdir(folder) if f.endswith(".parquet"))
+
+    before_day2 = files_of(2)
+    before_day1 = files_of(1)
+    # A correction for 1 January only.
+    sink(spark.createDataFrame([(dt.date(2024, 1, 1), 9, "801", 1, 150, at(5, 1))], TAPS_DDL), 1)
+    assert files_of(2) == before_day2
+    assert files_of(1) != before_day1
+    current = {(r.travel_date.day, r.hour): r.n_taps for r in taps_stream.read_current_taps(spark, sink).collect()
+               if r.station_id == 1}
+    assert current[(1, 9)] == 150 and current[(2, 8)] == 7000
