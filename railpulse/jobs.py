@@ -515,7 +515,10 @@ def approx_hourly_load_quantiles(spark: SparkSession, base_dir: str) -> DataFram
 def saturation_forecast_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train on the earlier dates of the feature mart, return scores for the later dates."""
 
-    rows = forecast.training_rows(feature_mart(spark, base_dir), inputs.taps(spark, base_dir))
+    # The labelled rows feed the date cut, the training passes and the scoring: write them once.
+    path = f"{run_folder(spark, 'saturation_forecast_model')}/rows"
+    forecast.training_rows(feature_mart(spark, base_dir), inputs.taps(spark, base_dir)).write.parquet(path)
+    rows = spark.read.parquet(path)
     train_rows, new_rows = forecast.split_by_time(rows)
     model = forecast.train(train_rows)
     return forecast.score(model, new_rows)
