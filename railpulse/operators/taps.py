@@ -16,6 +16,8 @@ TAP_RULES = {
 }
 
 _SHIFT = "CAST(10000000000000000000 AS DECIMAL(38,0))"
+# Added to epoch microseconds so every timestamp (years 1 to 9999) packs to a non-negative value.
+_MICROS_OFFSET = 300_000_000_000_000_000
 
 
 def broken_rules(rules=TAP_RULES) -> Column:
@@ -43,15 +45,16 @@ def quarantined_taps(raw: DataFrame) -> DataFrame:
 
 
 def packed_arrival() -> Column:
-    """(received_at, n_taps) as one DECIMAL(38,0) ordered like the pair."""
-    return (F.unix_micros("received_at").cast("decimal(38,0)") * F.expr(_SHIFT)
-            + F.col("n_taps").cast("decimal(38,0)"))
+    """(received_at, n_taps) as one non-negative DECIMAL(38,0) ordered like the pair."""
+    micros = F.unix_micros("received_at") + F.lit(_MICROS_OFFSET)
+    return micros.cast("decimal(38,0)") * F.expr(_SHIFT) + F.col("n_taps").cast("decimal(38,0)")
 
 
 def unpack_arrival(packed: str = "_best") -> list[Column]:
     """The ``n_taps`` and ``received_at`` columns back from a packed value."""
+    micros = F.expr(f"CAST({packed} DIV {_SHIFT} AS BIGINT)") - F.lit(_MICROS_OFFSET)
     return [F.expr(f"CAST({packed} % {_SHIFT} AS BIGINT)").alias("n_taps"),
-            F.timestamp_micros(F.expr(f"CAST({packed} DIV {_SHIFT} AS BIGINT)")).alias("received_at")]
+            F.timestamp_micros(micros).alias("received_at")]
 
 
 def current_taps(good: DataFrame) -> DataFrame:

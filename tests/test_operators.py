@@ -290,3 +290,11 @@ def test_browse_uses_standard_order_and_filters(spark):
     assert got == [(3, "801"), (3, "802"), (2, "801")]
     only = paging.browse(df, "punctuality", 2, 2, line_code="802").collect()
     assert [(r.travel_date.day, r.line_code) for r in only] == [(1, "802")]
+
+
+def test_current_count_handles_any_arrival_time(spark):
+    early, late = dt.datetime(1969, 12, 31, 23, 0), dt.datetime(9999, 12, 31, 23, 0)
+    rows = [(D, 8, "801", 1, 5, early), (D, 8, "801", 1, 3, dt.datetime(1900, 1, 1)),
+            (D, 9, "801", 1, 7, early), (D, 9, "801", 1, 2, late), (D, 10, "801", 1, 2 ** 62, early)]
+    cur = {r.hour: (r.n_taps, r.received_at) for r in current_taps(good_taps(taps_frame(spark, rows))).collect()}
+    assert cur == {8: (5, early), 9: (2, late), 10: (2 ** 62, early)}
