@@ -55,3 +55,27 @@ def test_value_ranks_match_brute_force(spark, values, dense):
         group = [x for gg, x in values if gg == g]
         want[(g, v)] = (len({x for x in group if x > v}) if dense else sum(x > v for x in group)) + 1
     assert got == want
+
+
+REGISTRY_DDL = ("station_id bigint, station_name string, town string, fare_zone string, accessibility string, "
+                "geopoint string, updated_at timestamp")
+
+version_rows = st.lists(st.tuples(
+    st.sampled_from([1, 2, 3]),
+    st.integers(min_value=0, max_value=5),
+), min_size=1, max_size=15, unique=True).map(lambda keys: [
+    (sid, f"name{sid}-{m}" if m % 3 else None, f"town{m}", str(m % 5 + 1), "yes" if m % 2 else None,
+     f"45.{m}, 4.{m}", BASE + dt.timedelta(days=m)) for sid, m in keys])
+
+
+@SETTINGS
+@given(rows=version_rows, cut=st.integers(min_value=0, max_value=15))
+def test_upsert_split_over_runs_equals_one_run(spark, rows, cut):
+    from railpulse.operators.stations import merge_versions, station_upsert
+
+    whole = sorted(tuple(r) for r in station_upsert(spark.createDataFrame(rows, REGISTRY_DDL)).collect())
+    first = merge_versions(None, spark.createDataFrame(rows[:cut], REGISTRY_DDL))
+    # The second run receives the rest, in reverse order, plus a version it already had.
+    again = rows[cut:][::-1] + rows[:1]
+    merged = merge_versions(first, spark.createDataFrame(again, REGISTRY_DDL))
+    assert sorted(tuple(r) for r in station_upsert(merged).collect()) == whole
