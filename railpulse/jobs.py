@@ -408,6 +408,12 @@ def profile_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.profile_drift(inputs.taps(spark, base_dir), inputs.profile(spark, base_dir))
 
 
+def line_day_punctuality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per line and service day: total taps with the day's and the month's punctuality."""
+    return reports.line_day_punctuality(inputs.taps(spark, base_dir), inputs.daily_punctuality(spark, base_dir),
+                                        inputs.monthly_punctuality(spark, base_dir), inputs.lines(spark, base_dir))
+
+
 def load_punctuality_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per line, correlation between a day's taps and its on-time rate."""
     return reports.load_punctuality_correlation(inputs.enriched(spark, base_dir))

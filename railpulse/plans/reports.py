@@ -14,9 +14,10 @@ from railpulse.functions.calendar import day_type, hour_slot, weekday_order
 from railpulse.functions.labels import (PUNCTUALITY_TARGET, band, period_of_day, punctuality_band,
                                         round_half_even, slot_hour)
 from railpulse.operators.enrich import ENRICHED_SQL_CHAIN
-from railpulse.operators.joins import bounded_broadcast
+from railpulse.operators.joins import bounded_broadcast, with_punctuality
 from railpulse.operators.profile import CLEAN_PROFILE_SQL_CTE
-from railpulse.operators.punctuality import MONTHLY_PARSED_SQL, MONTHLY_PUNCTUALITY_SQL_CTE
+from railpulse.operators.punctuality import (DAILY_PUNCTUALITY_SQL_CTE, MONTHLY_PARSED_SQL,
+                                             MONTHLY_PUNCTUALITY_SQL_CTE)
 from railpulse.operators.stations import STATIONS_SQL_CTE
 from railpulse.operators.taps import CURRENT_TAPS_SQL_CTE
 from railpulse.plans.dated_marts import (_FEATURE_MART_BODY, _LOAD_MART_BODY, _PUNCTUALITY_MART_BODY,
@@ -563,3 +564,30 @@ SELECT coalesce(o.line_code, p.line_code) AS line_code, coalesce(o.station_id, p
        o.n_taps, p.profile_pct, o.observed_pct, o.observed_pct - p.profile_pct AS drift
 FROM observed_share o FULL OUTER JOIN published p
   ON o.line_code = p.line_code AND o.station_id = p.station_id AND o.day_type = p.day_type AND o.slot = p.slot""")
+
+
+def line_day_punctuality(taps: DataFrame, daily: DataFrame, monthly: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per line and service day: total taps, the day's published rate and its month's rate.
+
+    Taps are reduced to one row per (date, line) first; the daily figures join
+    on (date, line letter) and the monthly ones on (first day of the month,
+    line letter), so a day without a daily report still carries a rate.
+    ``on_time_pct`` is the daily rate when present, else the monthly one.
+    """
+    per_day = taps.groupBy("travel_date", "line_code").agg(F.sum("n_taps").alias("n_taps"))
+    with_daily = with_punctuality(per_day, daily.select("service_date", "line_letter",
+                                                        F.col("on_time_pct").alias("daily_pct")), lines)
+    monthly_rate = monthly.groupBy("month", "line_letter").agg(F.avg("on_time_pct").alias("monthly_pct"))
+    both = with_punctuality(with_daily, monthly_rate, lines, grain="month")
+    return both.select("travel_date", "line_code", "n_taps", "daily_pct", "monthly_pct",
+                       F.coalesce("daily_pct", "monthly_pct").alias("on_time_pct"))
+
+
+LINE_DAY_PUNCTUALITY_SQL = with_ctes([CURRENT_TAPS_SQL_CTE, DAILY_PUNCTUALITY_SQL_CTE, MONTHLY_PUNCTUALITY_SQL_CTE], """
+SELECT t.travel_date, t.line_code, t.n_taps, d.on_time_pct AS daily_pct, m.monthly_pct,
+       coalesce(d.on_time_pct, m.monthly_pct) AS on_time_pct
+FROM (SELECT travel_date, line_code, CAST(sum(n_taps) AS BIGINT) AS n_taps FROM current_taps GROUP BY ALL) t
+LEFT JOIN line_directory l ON l.line_code = t.line_code
+LEFT JOIN daily_punctuality d ON d.service_date = t.travel_date AND d.line_letter = l.line_letter
+LEFT JOIN (SELECT month, line_letter, avg(on_time_pct) AS monthly_pct FROM monthly_punct GROUP BY ALL) m
+  ON m.month = date_trunc('month', t.travel_date) AND m.line_letter = l.line_letter""")

@@ -90,6 +90,7 @@ CASES = {
     "load_punctuality_correlation": (jobs.load_punctuality_correlation, reports.LOAD_PUNCTUALITY_CORRELATION_SQL),
     "feed_latency_report": (jobs.feed_latency_report, quality.FEED_LATENCY_REPORT_SQL),
     "profile_drift": (jobs.profile_drift, reports.PROFILE_DRIFT_SQL),
+    "line_day_punctuality": (jobs.line_day_punctuality, reports.LINE_DAY_PUNCTUALITY_SQL),
 }
 
 
