@@ -469,6 +469,24 @@ def mart_page_info(spark: SparkSession, base_dir: str, line: str | None = None,
     return paging.page_info(spark, rows, page_no, size)
 
 
+def punctuality_mart_page(spark: SparkSession, base_dir: str, line: str | None = None, page_no: int = 1,
+                          size: int = 100) -> DataFrame:
+    """A page of the punctuality mart, newest day first, least punctual line first within the day."""
+    return paging.browse(punctuality_mart(spark, base_dir), "punctuality", page_no, size, line_code=line)
+
+
+def trend_mart_page(spark: SparkSession, base_dir: str, line: str | None = None, page_no: int = 1,
+                    size: int = 100) -> DataFrame:
+    """A page of the trend mart, newest day first, then by line and station."""
+    return paging.browse(trend_mart(spark, base_dir), "trend", page_no, size, line_code=line)
+
+
+def feature_mart_page(spark: SparkSession, base_dir: str, line: str | None = None, page_no: int = 1,
+                      size: int = 100) -> DataFrame:
+    """A page of the feature mart, newest hour first and saturated rows first within it."""
+    return paging.browse(feature_mart(spark, base_dir), "features", page_no, size, line_code=line)
+
+
 PUNCTUALITY_MART_SCHEMA = "travel_date date, line_code string, line_letter string, on_time_pct double, " \
                           "n_delays bigint, delay_min double, punct_rank int"
 

@@ -83,3 +83,12 @@ LOAD_MART_SQL = with_ctes(ENRICHED_SQL_CHAIN, _LOAD_MART_BODY)
 PUNCTUALITY_MART_SQL = with_ctes(ENRICHED_SQL_CHAIN, _PUNCTUALITY_MART_BODY)
 TREND_MART_SQL = with_ctes(ENRICHED_SQL_CHAIN, _TREND_MART_BODY)
 FEATURE_MART_SQL = with_ctes(ENRICHED_SQL_CHAIN, _FEATURE_MART_BODY)
+
+# DuckDB reference SQL of the first 100-row page of each mart in its standard order.
+PUNCTUALITY_MART_PAGE_SQL = with_ctes(ENRICHED_SQL_CHAIN, f"""
+SELECT * FROM ({_PUNCTUALITY_MART_BODY}) ORDER BY travel_date DESC, punct_rank, line_code LIMIT 100""")
+TREND_MART_PAGE_SQL = with_ctes(ENRICHED_SQL_CHAIN, f"""
+SELECT * FROM ({_TREND_MART_BODY}) ORDER BY travel_date DESC, line_code, station_id LIMIT 100""")
+FEATURE_MART_PAGE_SQL = with_ctes(ENRICHED_SQL_CHAIN, f"""
+SELECT * FROM ({_FEATURE_MART_BODY})
+ORDER BY travel_date DESC, hour DESC, is_saturated DESC, line_code, station_id LIMIT 100""")

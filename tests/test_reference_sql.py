@@ -91,6 +91,9 @@ CASES = {
     "feed_latency_report": (jobs.feed_latency_report, quality.FEED_LATENCY_REPORT_SQL),
     "profile_drift": (jobs.profile_drift, reports.PROFILE_DRIFT_SQL),
     "line_day_punctuality": (jobs.line_day_punctuality, reports.LINE_DAY_PUNCTUALITY_SQL),
+    "punctuality_mart_page": (jobs.punctuality_mart_page, dated_marts.PUNCTUALITY_MART_PAGE_SQL),
+    "trend_mart_page": (jobs.trend_mart_page, dated_marts.TREND_MART_PAGE_SQL),
+    "feature_mart_page": (jobs.feature_mart_page, dated_marts.FEATURE_MART_PAGE_SQL),
 }
 
 
