@@ -67,3 +67,22 @@ def test_header_only_file_reads_empty(spark, scratch):
         fh.write("ArRId;ArRName;ArRTown\n")
     df = files.read_delimited_lenient(spark, path, ["ArRId", "ArRName", "ArRTown"])
     assert df.count() == 0 and df.columns == ["ArRId", "ArRName", "ArRTown"]
+
+
+def test_padded_accented_headers_and_typed_read(spark, scratch):
+    from pyspark.sql import types as T
+
+    from railpulse.operators.profile import FEED_HEADER_RULES, normalize_headers
+
+    path = os.path.join(scratch, "monthly.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("﻿ Date ;Ligne;Nom de la ligne;Taux de ponctualité ;"
+                 "Nombre de voyageurs à l'heure pour un voyageur en retard\n"
+                 "2024-01;A;Ligne A;93,4;4.5\n2024-02;B;Ligne B;ND;abc\n")
+    raw = normalize_headers(files.read_delimited(spark, path), FEED_HEADER_RULES)
+    assert raw.columns == ["month_text", "line_letter", "line_name", "on_time_pct_text", "on_time_ratio"]
+    typed = files.read_delimited(spark, path, T.StructType([
+        T.StructField("month", T.StringType()), T.StructField("line", T.StringType()),
+        T.StructField("name", T.StringType()), T.StructField("rate", T.StringType()),
+        T.StructField("ratio", T.DoubleType())]))
+    assert [r.ratio for r in typed.orderBy("line").collect()] == [4.5, None]
