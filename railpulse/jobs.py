@@ -33,7 +33,7 @@ TAP_COLUMNS = ["travel_date", "hour", "line_code", "station_id", "n_taps", "rece
 def ingest_hourly_taps(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate taps, quarantine bad rows, keep the current count per key, write by day."""
     out_dir = out_dir or run_folder(spark, "ingest_hourly_taps")
-    raw = quality.require_columns("hourly_taps", read_source(spark, base_dir, "hourly_taps"))
+    raw = quality.read_checked(spark, base_dir, "hourly_taps")
     files.write_parquet(quarantined_taps(raw), f"{out_dir}/quarantine")
     files.write_by_day(current_taps(good_taps(raw)), f"{out_dir}/taps", cluster_cols=("line_code", "station_id"))
     return spark.read.schema(schemas.CURRENT_TAPS).parquet(f"{out_dir}/taps").select(*TAP_COLUMNS)
@@ -42,7 +42,7 @@ def ingest_hourly_taps(spark: SparkSession, base_dir: str, out_dir: str | None =
 def ingest_slot_profile(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the slot-profile export (six kept columns, parsed shares) and write the raw profile table."""
     out_dir = out_dir or run_folder(spark, "ingest_slot_profile")
-    quality.require_columns("slot_profile", read_source(spark, base_dir, "slot_profile"))
+    quality.read_checked(spark, base_dir, "slot_profile")
     files.write_parquet(inputs.profile(spark, base_dir), out_dir)
     return spark.read.parquet(out_dir)
 
@@ -50,7 +50,7 @@ def ingest_slot_profile(spark: SparkSession, base_dir: str, out_dir: str | None
 def ingest_station_registry(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep every station version with trimmed attributes and write the raw station table."""
     out_dir = out_dir or run_folder(spark, "ingest_station_registry")
-    raw = quality.require_columns("station_registry", read_source(spark, base_dir, "station_registry"))
+    raw = quality.read_checked(spark, base_dir, "station_registry")
     files.write_parquet(clean_registry(raw), out_dir)
     return spark.read.parquet(out_dir)
 
@@ -58,7 +58,7 @@ def ingest_station_registry(spark: SparkSession, base_dir: str, out_dir: str | N
 def ingest_monthly_punctuality(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse monthly punctuality strictly (month, line letter and rate required) and write it."""
     out_dir = out_dir or run_folder(spark, "ingest_monthly_punctuality")
-    quality.require_columns("punctuality_monthly", read_source(spark, base_dir, "punctuality_monthly"))
+    quality.read_checked(spark, base_dir, "punctuality_monthly")
     files.write_parquet(inputs.monthly_punctuality(spark, base_dir), out_dir)
     return spark.read.parquet(out_dir)
 
@@ -66,7 +66,7 @@ def ingest_monthly_punctuality(spark: SparkSession, base_dir: str, out_dir: str
 def ingest_daily_punctuality(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the latest publication per service date and line letter and write it."""
     out_dir = out_dir or run_folder(spark, "ingest_daily_punctuality")
-    quality.require_columns("punctuality_daily", read_source(spark, base_dir, "punctuality_daily"))
+    quality.read_checked(spark, base_dir, "punctuality_daily")
     files.write_parquet(inputs.daily_punctuality(spark, base_dir), out_dir)
     return spark.read.parquet(out_dir)
 

@@ -11,6 +11,7 @@ from railpulse.operators.enrich import ENRICHED_SQL_CHAIN
 from railpulse.operators.joins import bounded_broadcast
 from railpulse.operators.taps import CURRENT_TAPS_SQL_CTE
 from railpulse.schemas import REQUIRED_COLUMNS, SOURCES
+from railpulse.sources.tables import read_source
 from railpulse.sqltext import with_ctes
 
 DAY_TYPES = ["DIJFP", "JOHV", "JOVS", "SAHV", "SAVS"]
@@ -35,13 +36,23 @@ def check_required_columns(spark: SparkSession, tables: dict[str, DataFrame],
 
 
 def require_columns(table_name: str, df: DataFrame, required: dict[str, list[str]] = REQUIRED_COLUMNS) -> DataFrame:
-    """Gate ingestion: return ``df`` unchanged, or raise when a required column is missing."""
+    """Gate ingestion: return ``df`` unchanged, or raise when a required column is missing.
+
+    ``df`` must carry the file's own schema: a read with a declared schema
+    shows every declared column, present in the file or not.
+    """
     missing = [c for c in required.get(table_name, []) if c not in df.columns]
     if missing:
         raise MissingColumnsError(f"{table_name} lacks required columns: {', '.join(missing)}")
     return df
 
 
+def read_checked(spark: SparkSession, base_dir: str, table_name: str) -> DataFrame:
+    """Check the file's own columns, then scan it with the declared schema."""
+    require_columns(table_name, read_source(spark, base_dir, table_name, declared=False))
+    return read_source(spark, base_dir, table_name)
+
+
 def key_violations(current_taps: DataFrame, registry: DataFrame) -> DataFrame:
     """Stations with several distinct registry rows, and tap stations absent from the registry."""
     reg = registry.where(F.col("station_id").isNotNull())

@@ -24,7 +24,6 @@ from railpulse.operators.taps import current_taps, good_taps, quarantined_taps
 from railpulse.plans import dated_marts, profile_marts
 from railpulse.schemas import CURRENT_TAPS, SOURCES
 from railpulse.sources import files
-from railpulse.sources.tables import read_source
 
 COMMIT_MARKER = "_committed"
 
@@ -87,7 +86,7 @@ def batch_refresh(spark: SparkSession, base_dir: str, work_dir: str, jdbc_url: s
     saturated share).
     """
     work = work_dir.rstrip("/")
-    raw = {name: quality.require_columns(name, read_source(spark, base_dir, name)) for name in SOURCES}
+    raw = {name: quality.read_checked(spark, base_dir, name) for name in SOURCES}
 
     files.write_parquet(quarantined_taps(raw["hourly_taps"]), f"{work}/raw/taps_quarantine")
     files.write_by_day(current_taps(good_taps(raw["hourly_taps"])), f"{work}/raw/taps",
@@ -130,7 +129,7 @@ def profile_marts_refresh(spark: SparkSession, base_dir: str, work_dir: str, jdb
                           jdbc_properties: dict[str, str] | None = None) -> DataFrame:
     """Load the profile, station and monthly sources, rebuild the four profile marts, publish atomically."""
     work = work_dir.rstrip("/")
-    raw = {name: quality.require_columns(name, read_source(spark, base_dir, name))
+    raw = {name: quality.read_checked(spark, base_dir, name)
            for name in ["slot_profile", "station_registry", "punctuality_monthly", "line_directory"]}
     files.write_parquet(clean_profile(raw["slot_profile"]), f"{work}/raw/profile")
     files.write_parquet(station_upsert(raw["station_registry"].where(F.col("station_id").isNotNull())),

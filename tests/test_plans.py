@@ -65,3 +65,15 @@ def test_profile_refresh_versions_are_all_or_nothing(spark, small_dir, scratch):
     assert refresh.latest_version(spark, f"{scratch}/reporting") == second != first
     assert refresh.read_published(spark, f"{scratch}/reporting", "dm_station_totals").count() == \
         jobs.station_totals(spark, small_dir).count()
+
+
+def test_wrong_file_stops_ingestion(spark, scratch):
+    import pytest
+
+    from railpulse.operators.quality import MissingColumnsError
+
+    # A folder whose monthly punctuality file is really the yearly link index.
+    spark.createDataFrame([(2015, "x"), (2016, None)], "year int, link string") \
+        .write.parquet(f"{scratch}/punctuality_monthly.parquet")
+    with pytest.raises(MissingColumnsError):
+        jobs.ingest_monthly_punctuality(spark, scratch, out_dir=f"{scratch}/out")
