@@ -14,6 +14,8 @@ from railpulse.schemas import REQUIRED_COLUMNS, SOURCES
 from railpulse.sources.tables import read_source
 from railpulse.sqltext import with_ctes
 
+# The profile's day-type codes: Sundays and holidays, weekdays, weekdays in vacations,
+# Saturdays, Saturdays in vacations.
 DAY_TYPES = ["DIJFP", "JOHV", "JOVS", "SAHV", "SAVS"]
 
 
