@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railpulse.llm.text import characters, mixed
+from railpulse.llm.text import characters, prepare
 
 Q = 8
 EDIT_SHARE = 0.1
@@ -136,6 +136,7 @@ def blocks(benchmark: DataFrame) -> list:
     Items are dealt to blocks by id, so that what a task holds stays bounded
     however large the benchmark is.
     """
+    prepare(benchmark.sparkSession)
     benchmark = benchmark.select(F.col("item_id").cast("bigint"), "text").where("item_id is not null and text is not null")
     size = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
     n = -(-size // BLOCK_CHARACTERS)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
-from railpulse.llm.text import SLICE_BYTES, mixed, slices, span_hashes
+from railpulse.llm.text import mixed, prepare, slices, span_hashes
 
 # Documents of each language that the probabilities are learnt from at most, taken in the order of a hash of their ids.
 DOCUMENTS_PER_LANGUAGE = 1000
@@ -24,6 +24,7 @@ LONGEST_PIECE = 10  # bytes
 LONGEST_RUN = 48  # bytes of a word; longer ones are scored in parts, which keeps products within a double
 SMOOTHING = 0.5
 BLOCK_WORDS = 16384
+SLICE = 1 << 22
 
 _LETTER = np.zeros(256, np.uint8)  # A-Z as a-z, all bytes of other scripts' characters, and 0 for the rest
 _LETTER[97:123] = _LETTER[65:91] = np.arange(97, 123)
@@ -137,6 +138,7 @@ def language_model(docs: DataFrame, model_file: str):
     occurrences of pieces there.  The score is the language's probability among
     the learnt ones.
     """
+    prepare(docs.sparkSession)
     with open(model_file, "rb") as file:
         model = file.read()
     vocabulary = Vocabulary(model)
@@ -170,7 +172,7 @@ def language_model(docs: DataFrame, model_file: str):
 
     def identify(texts: pa.Array) -> pa.Array:
         best, score = [np.zeros(0, np.int64)], [np.zeros(0)]
-        for data, bounds in slices(texts, 4 * SLICE_BYTES):
+        for data, bounds in slices(texts, SLICE):
             flat, starts, ends, which, rows = words(data, bounds)
             each = log_probabilities(vocabulary, table, flat, starts, ends)[which] if len(starts) else np.zeros((0, len(langs)))
             total = np.concatenate([np.zeros((1, len(langs))), np.cumsum(each, axis=0)])

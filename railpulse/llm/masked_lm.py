@@ -18,8 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railpulse.llm.text import characters
-from railpulse.session import checkpoint_root
+from railpulse.llm.text import characters, prepare
 
 SYMBOLS = 64  # the edge of a text, all rare characters, and the 62 most frequent ones
 EDGE, RARE = 0, 1
@@ -190,7 +189,7 @@ def pseudo_likelihood(docs: DataFrame) -> DataFrame:
     empty text has the sum 0 and no mean.  All rare characters share one symbol.
     Every row gets its score, also where ids repeat or are null.
     """
-    checkpoint_root(docs.sparkSession)
+    prepare(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     table = symbol_table(alphabet_of(docs))
     weights = fitted(window_counts(docs, table))

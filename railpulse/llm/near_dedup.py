@@ -19,9 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railpulse.llm.components import components
-from railpulse.llm.text import mixed, slices, word_hashes
+from railpulse.llm.text import mixed, prepare, slices, word_hashes
 from railpulse.operators.joins import bounded_broadcast
-from railpulse.session import checkpoint_root
 
 SHINGLE_WORDS = 5
 REGISTERS = 128
@@ -30,6 +29,8 @@ BANDS, BAND_ROWS = 56, 6
 # Log-likelihood by which a pair must be less likely at the threshold than at its best fit to be ruled out.
 MARGIN = 9.0
 BROADCAST_IDS = 2_000_000
+# Members up to which a bucket's groups are compared directly; documents up to which a shingle counts as rare.
+FEW, RARE = 32, 64
 
 _random = np.random.default_rng(1573)
 _FACTORS = _random.integers(0, 2**31, REGISTERS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -87,7 +88,9 @@ def sketch(texts: pa.Array) -> pa.Array:
 
 
 def shingles_of(texts: pa.Array) -> pa.Array:
-    return pa.array([s.view(np.int64) for s in shingle_sets(texts)], pa.list_(pa.int64()))
+    sets = [np.zeros(0, np.uint64), *shingle_sets(texts)]
+    ends = np.cumsum([len(s) for s in sets])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(sets).view(np.int64)))
 
 
 def _collision(x: np.ndarray) -> np.ndarray:
@@ -136,9 +139,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     Documents with equal sets count once from the start.  In each band bucket
     every member is compared with three of them, which joins groups of any size
     at a cost in proportion to it.  Only members that this leaves in different
-    groups are then compared with each other.
+    groups are then compared with each other, as far as their shingles allow a link.
     """
-    checkpoint_root(docs.sparkSession)
+    prepare(docs.sparkSession)
     docs = docs.select("doc_id", "text").where("doc_id is not null")
     sketches = docs.select("doc_id", F.arrow_udf(sketch, SKETCH)("text").alias("s")).select("doc_id", "s.*").checkpoint()
     filled = sketches.where("n_shingles > 0")
@@ -158,10 +161,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     groups = components(links)
     placed = (members.select("band", "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
               .select("band", "doc_id", F.coalesce("component", "doc_id").alias("group")))
-    split = placed.groupBy("band").agg(F.min("group").alias("g1"), F.max("group").alias("g2")).where("g1 < g2")
-    rest = placed.join(split.select("band"), "band").checkpoint()
-    across = (rest.alias("x").join(rest.alias("y"), "band").where("x.group < y.group")
-              .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct())
+    rest = _mixed(placed).checkpoint()
+    small = rest.where(F.col("n") <= FEW)
+    across = _pairs(small, small).union(_crowded(rest.where(F.col("n") > FEW).drop("n"), docs, percent)).distinct()
     more = _confirmed(across.join(stars, ["a", "b"], "left_anti"), sketches, docs, percent)
     if not more.isEmpty():
         groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
@@ -170,6 +172,48 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
 
 
+def _mixed(rows: DataFrame) -> DataFrame:
+    """The rows of bands that hold members of several groups, with ``n``, the number of members."""
+    bands = rows.groupBy("band").agg(F.min("group").alias("g1"), F.max("group").alias("g2"), F.count("*").alias("n"))
+    return rows.join(bands.where("g1 < g2").select("band", "n"), "band")
+
+
+def _pairs(left: DataFrame, right: DataFrame, key: str = "band", also=None) -> DataFrame:
+    """Pairs ``a``, ``b`` of documents from different groups with the same key."""
+    pairs = left.alias("x").join(right.alias("y"), key).where("x.group <> y.group")
+    return (pairs if also is None else pairs.where(also)).select(
+        F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
+
+
+def _crowded(rows: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Pairs from different groups of large buckets that can still be similar enough.
+
+    Two such documents may share a shingle that few others have; these pairs are
+    listed.  All other pairs share only common shingles, so a document with too
+    few of them for any partner in its bucket drops out.  Variants of one text,
+    each with changes of its own, therefore don't meet in all pairs.
+    """
+    crowd = rows.select("doc_id", "group").distinct().checkpoint()
+    sets = (docs.join(bounded_broadcast(crowd.select("doc_id"), BROADCAST_IDS), "doc_id", "left_semi")
+            .select("doc_id", F.arrow_udf(shingles_of, "array<bigint>")("text").alias("s")))
+    words = sets.select("doc_id", F.explode("s").alias("w"), F.size("s").alias("size")).distinct().checkpoint()
+    counts = words.groupBy("w").agg(F.count("*").alias("n"), F.min("doc_id").alias("only")).where(F.col("n") <= RARE).checkpoint()
+    shared = words.join(counts.where("n > 1").select("w"), "w").join(crowd, "doc_id").checkpoint()
+    alone = counts.where("n = 1").select(F.col("only").alias("doc_id"))
+    sizes = (words.groupBy("doc_id").agg(F.max("size").alias("size"))
+             .join(alone.union(shared.select("doc_id")).groupBy("doc_id").agg(F.count("*").alias("rare")), "doc_id", "left")
+             .select("doc_id", "size", (F.col("size") - F.coalesce("rare", F.lit(0))).alias("common")))
+    enough = lambda common, one, other: common * (100 + percent) >= (one + other) * percent
+    rows = rows.join(sizes, "doc_id").where(F.col("common") * 100 >= F.col("size") * percent)
+    least = rows.groupBy("band").agg(F.min("size").alias("least"))
+    rows = _mixed(rows.join(least, "band").where(enough(F.col("common"), F.col("size"), F.col("least")))).checkpoint()
+    main = (rows.groupBy("band", "group").agg(F.count("*").alias("n")).groupBy("band")
+            .agg(F.max_by("group", F.struct("n", "group")).alias("main")))
+    minor = rows.join(main, "band").where("group <> main")
+    both = enough(F.least("x.common", "y.common"), F.col("x.size"), F.col("y.size"))
+    return _pairs(minor, rows, also=both).union(_pairs(shared, shared, "w"))
+
+
 def _confirmed(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` that are similar enough on their full shingle sets."""
     short = sketches.where("n_shingles > 0").select("doc_id", "n_shingles", "registers")

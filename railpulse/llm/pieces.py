@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
-from railpulse.llm.text import mixed, slices, span_hashes
+from railpulse.llm.text import mixed, prepare, slices, span_hashes
 
 SPACE = 0x2581  # the character that stands for a space in pieces
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 NONE = np.iinfo(np.int32).max  # the rank of a pair that doesn't merge
-SLICE = 1 << 22
+SLICE = 1 << 21
 
 
 def _slot(key: np.ndarray) -> np.ndarray:
@@ -218,11 +218,13 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
 
     A column ``ids`` of the input is replaced; the others stay.
     """
+    prepare(docs.sparkSession)
     model = _model(model_file)
     return docs.withColumn("ids", F.arrow_udf(lambda texts: _pieces(model).encoded(texts), "array<int>")("text"))
 
 
 def decode(docs: DataFrame, model_file: str) -> DataFrame:
     """The documents with ``decoded``, the text that ``ids`` spell; bytes that aren't UTF-8 become U+FFFD."""
+    prepare(docs.sparkSession)
     model = _model(model_file)
     return docs.withColumn("decoded", F.arrow_udf(lambda ids: _pieces(model).decoded(ids), "string")("ids"))

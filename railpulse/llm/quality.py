@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railpulse.llm.text import slices, word_hashes
+from railpulse.llm.text import prepare, slices, word_hashes
 
 # Labelled documents that the model is fitted on at most, taken in the order of a hash of their ids.
 TRAINING_DOCUMENTS = 20_000
@@ -81,6 +81,7 @@ def quality_model(docs: DataFrame, labels: DataFrame):
     disagree about a document, are not.  With labels of one kind only, every
     text scores 0.3.
     """
+    prepare(docs.sparkSession)
     known = (labels.where("doc_id is not null and quality is not null").groupBy("doc_id")
              .agg(F.min("quality").alias("quality"), F.max("quality").alias("other")).where("quality = other")
              .select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS))

@@ -7,8 +7,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
-SLICE_BYTES = 1 << 20
+from railpulse.session import checkpoint_root
+
+# Rows that a Python worker gets at a time; texts are long, and Spark's default of 10,000 would fill its memory.
+BATCH_ROWS = 2000
+SLICE_BYTES = 1 << 18
 WHITE_SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 
 _random = np.random.default_rng(20240229)
@@ -19,6 +24,14 @@ _BYTE_VALUES[65:91] = _BYTE_VALUES[97:123]
 _BYTE_VALUES[WHITE_SPACE] = 0
 
 
+def prepare(spark: SparkSession) -> None:
+    """Set the session up for operators on texts: a checkpoint folder, and smaller Arrow batches where they are larger."""
+    checkpoint_root(spark)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, BATCH_ROWS)
+
+
 def _powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
     out[0] = 1

@@ -17,6 +17,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railpulse.llm.text import prepare
 from railpulse.session import run_folder
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -38,6 +39,7 @@ def counted(docs: DataFrame, ranks_file: str) -> DataFrame:
     each line.  The tokenizer's version is the start of the file's SHA-256.  A
     null text counts as an empty one.
     """
+    prepare(docs.sparkSession)
     with open(ranks_file, "rb") as file:
         ranks = file.read()
 
