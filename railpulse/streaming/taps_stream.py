@@ -44,16 +44,6 @@ TOTALS_SCHEMA = T.StructType([
     T.StructField("travel_date", T.DateType()),
 ])
 
-ALERTS_SCHEMA = T.StructType([
-    T.StructField("hour", T.IntegerType()),
-    T.StructField("line_code", T.StringType()),
-    T.StructField("station_id", T.LongType()),
-    T.StructField("n_taps", T.LongType()),
-    T.StructField("alerted_at", T.TimestampType()),
-    T.StructField("travel_date", T.DateType()),
-])
-
-
 def _reduce_state(rows: DataFrame) -> DataFrame:
     """One hash aggregate per key: the packed current count (max) and the first-over time (min)."""
     agg = rows.groupBy(*TAP_KEY).agg(F.max(packed_arrival()).alias("_best"),
@@ -118,10 +108,6 @@ class TapStreamSink:
     def totals_path(self) -> str:
         return f"{self.out_dir}/daily_totals"
 
-    @property
-    def alerts_path(self) -> str:
-        return f"{self.out_dir}/alerts"
-
     @property
     def staging_path(self) -> str:
         return f"{self.out_dir}/_merge_staging"
@@ -154,8 +140,6 @@ class TapStreamSink:
         merged = spark.read.schema(STATE_SCHEMA).parquet(self.staging_path)
         _replace_dates(merged, self.state_path)
         _replace_dates(daily_totals(merged).select(*[f.name for f in TOTALS_SCHEMA.fields]), self.totals_path)
-        _replace_dates(open_alerts(merged, self.threshold).select(*[f.name for f in ALERTS_SCHEMA.fields]),
-                       self.alerts_path)
 
 
 def start_tap_stream(spark: SparkSession, source_path: str, out_dir: str, checkpoint_dir: str,
@@ -195,8 +179,8 @@ def read_daily_totals(spark: SparkSession, sink: TapStreamSink) -> DataFrame:
 
 
 def read_alerts(spark: SparkSession, sink: TapStreamSink) -> DataFrame:
-    return spark.read.schema(ALERTS_SCHEMA).parquet(sink.alerts_path) \
-        .select(*TAP_KEY, "n_taps", "alerted_at")
+    """Open alerts, taken from the current counts, so that a withdrawn one can't stay behind."""
+    return open_alerts(spark.read.schema(STATE_SCHEMA).parquet(sink.state_path), sink.threshold)
 
 
 def read_quarantine(spark: SparkSession, sink: TapStreamSink) -> DataFrame:

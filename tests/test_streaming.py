@@ -83,3 +83,11 @@ def test_batch_rewrites_only_the_dates_it_touches(spark, scratch):
     current = {(r.travel_date.day, r.hour): r.n_taps for r in taps_stream.read_current_taps(spark, sink).collect()
                if r.station_id == 1}
     assert current[(1, 9)] == 150 and current[(2, 8)] == 7000
+
+
+def test_only_alert_of_a_date_is_withdrawn(spark, scratch):
+    sink = taps_stream.TapStreamSink(os.path.join(scratch, "out"))
+    sink(spark.createDataFrame([(dt.date(2024, 1, 1), 8, "801", 1, 6000, at(1, 9))], TAPS_DDL), 0)
+    assert taps_stream.read_alerts(spark, sink).count() == 1
+    sink(spark.createDataFrame([(dt.date(2024, 1, 1), 8, "801", 1, 4000, at(2, 9))], TAPS_DDL), 1)
+    assert taps_stream.read_alerts(spark, sink).count() == 0
