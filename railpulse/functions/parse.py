@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WHITE_SPACE = " \t\n\r\f\v"
+_NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _MONTH_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
 
 
@@ -13,8 +15,8 @@ def col_of(c) -> Column:
 
 
 def trimmed(c) -> Column:
-    """Text with surrounding spaces removed."""
-    return F.trim(col_of(c))
+    """Text with surrounding white space removed."""
+    return F.btrim(col_of(c), F.lit(WHITE_SPACE))
 
 
 def blank_to_null(c) -> Column:
@@ -30,8 +32,9 @@ def finite_or_null(c) -> Column:
 
 
 def to_number(c) -> Column:
-    """Text to a finite double; anything else (ND, empty, NaN, words) gives null."""
-    return finite_or_null(trimmed(c).try_cast("double"))
+    """Text to a finite double; anything else (ND, empty, NaN, words, ``5d``) gives null."""
+    text = trimmed(c)
+    return finite_or_null(F.when(text.rlike(_NUMBER_PATTERN), text).try_cast("double"))
 
 
 def parse_decimal_comma(c) -> Column:
@@ -45,10 +48,5 @@ def parse_month(c) -> Column:
     return F.when(t.rlike(_MONTH_PATTERN), F.try_to_date(F.concat(t, F.lit("-01")), "yyyy-MM-dd"))
 
 
-def parse_date(c, fmt: str = "yyyy-MM-dd") -> Column:
-    """Text to a date, null when it does not parse."""
-    return F.try_to_date(trimmed(c), fmt)
-
-
 def upper_trimmed(c) -> Column:
     return F.upper(trimmed(c))

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railpulse.functions.parse import trimmed
 from railpulse.schemas import TAP_KEY
 
 # Rule names written next to quarantined rows, with the condition that breaks each rule.
 TAP_RULES = {
     "hour_out_of_range": lambda: F.col("hour").isNull() | ~F.col("hour").between(0, 23),
-    "line_code_missing": lambda: F.col("line_code").isNull() | (F.trim("line_code") == ""),
+    "line_code_missing": lambda: F.col("line_code").isNull() | (trimmed("line_code") == ""),
     "station_id_missing": lambda: F.col("station_id").isNull(),
     "n_taps_invalid": lambda: F.col("n_taps").isNull() | (F.col("n_taps") < 0),
 }
@@ -35,7 +36,7 @@ def good_row(rules=TAP_RULES) -> Column:
 def good_taps(raw: DataFrame) -> DataFrame:
     """Rows that break no rule, with the line code trimmed (case kept)."""
     return (raw.where(good_row())
-            .select("travel_date", "hour", F.trim("line_code").alias("line_code"),
+            .select("travel_date", "hour", trimmed("line_code").alias("line_code"),
                     "station_id", "n_taps", "received_at"))
 
 

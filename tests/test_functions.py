@@ -106,3 +106,12 @@ def test_profile_day_type_of_a_date(spark, day, expected):
 
 def test_hour_slot_labels(spark):
     assert one_column(spark, [0, 7, 23], "int", calendar.hour_slot) == ["0H-1H", "7H-8H", "23H-0H"]
+
+
+def test_only_plain_numbers_are_read(spark):
+    from railpulse.functions.parse import parse_decimal_comma, to_number
+
+    texts = ["5", " 5.5\t", "\n-1e3", ".5", "5.", "5d", "5f", "0x1p3", "NaN", "Infinity", "ND", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(to_number("t"), parse_decimal_comma("t")).collect()
+    assert [r[0] for r in rows] == [5.0, 5.5, -1000.0, 0.5, 5.0] + [None] * 8
+    assert [r[1] for r in rows] == [r[0] for r in rows]
