@@ -101,19 +101,19 @@ def enrich_hourly_taps(spark: SparkSession, base_dir: str, out_dir: str | None =
     """Build the enriched table and save it as an external catalog table."""
     out_dir = out_dir or run_folder(spark, "enrich_hourly_taps")
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    name = files.save_table(inputs.enriched(spark, base_dir), database, "enriched_taps", out_dir,
+    name = files.save_table(inputs.enriched(spark, base_dir, partitions=n), database, "enriched_taps", out_dir,
                             bucket_by=("station_id", n), database_location=f"{out_dir}_catalog")
     return spark.table(name)
 
 
 def load_mart(spark: SparkSession, base_dir: str) -> DataFrame:
     """Crowding mart: mean, max, min and count of hourly taps by line, station, hour and weekday."""
-    return dated_marts.load_mart(inputs.enriched(spark, base_dir))
+    return dated_marts.load_mart(inputs.enriched(spark, base_dir, series=False))
 
 
 def punctuality_mart(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily punctuality per line that carried taps, ranked from the least punctual line of the day."""
-    return dated_marts.punctuality_mart(inputs.enriched(spark, base_dir))
+    return dated_marts.punctuality_mart(inputs.enriched(spark, base_dir, series=False))
 
 
 def trend_mart(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -123,7 +123,7 @@ def trend_mart(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feature_mart(spark: SparkSession, base_dir: str) -> DataFrame:
     """One saturation-feature row per enriched tap row, labelled saturated above 5,000 taps."""
-    return dated_marts.feature_mart(inputs.enriched(spark, base_dir))
+    return dated_marts.feature_mart(inputs.enriched(spark, base_dir, series=False))
 
 
 # ---- profile marts ---------------------------------------------------------------------------
@@ -303,7 +303,7 @@ def vacation_impact(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def load_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Total, mean and peak hourly taps by hour, station and line."""
-    return reports.load_totals(inputs.enriched(spark, base_dir))
+    return reports.load_totals(inputs.enriched(spark, base_dir, series=False))
 
 
 def line_health(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -313,7 +313,7 @@ def line_health(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_lines_by_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten lines with the highest mean hourly taps, with names."""
-    return reports.top_lines_by_load(inputs.enriched(spark, base_dir), inputs.lines(spark, base_dir))
+    return reports.top_lines_by_load(inputs.enriched(spark, base_dir, series=False), inputs.lines(spark, base_dir))
 
 
 def chronic_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -338,7 +338,7 @@ def lines_below_target(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def problem_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each day's three least punctual lines, how many stations rank among the three busiest."""
-    return reports.problem_lines(inputs.enriched(spark, base_dir))
+    return reports.problem_lines(inputs.enriched(spark, base_dir, series=False))
 
 
 def station_load_bands(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -416,7 +416,7 @@ def line_day_punctuality(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def load_punctuality_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per line, correlation between a day's taps and its on-time rate."""
-    return reports.load_punctuality_correlation(inputs.enriched(spark, base_dir))
+    return reports.load_punctuality_correlation(inputs.enriched(spark, base_dir, series=False))
 
 
 # ---- quality ---------------------------------------------------------------------------------
@@ -445,7 +445,7 @@ def validate_rules(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def join_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """How well the enrichment joins matched."""
-    return quality.join_coverage(inputs.enriched(spark, base_dir))
+    return quality.join_coverage(inputs.enriched(spark, base_dir, series=False))
 
 
 def audit_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -539,12 +539,12 @@ def approx_hourly_load_quantiles(spark: SparkSession, base_dir: str) -> DataFram
 def saturation_forecast_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train on the earlier dates of the feature mart, return scores for the later dates."""
 
-    # The labelled rows feed the date cut, the training passes and the scoring: write them once.
+    # These rows feed the date cut, the training passes and the scoring: write them once.
     path = f"{run_folder(spark, 'saturation_forecast_model')}/rows"
-    forecast.training_rows(feature_mart(spark, base_dir), inputs.taps(spark, base_dir)).write.parquet(path)
+    forecast.feature_rows(feature_mart(spark, base_dir), inputs.taps(spark, base_dir)).write.parquet(path)
     rows = spark.read.parquet(path)
     train_rows, new_rows = forecast.split_by_time(rows)
-    model = forecast.train(train_rows)
+    model = forecast.train(train_rows.where("label is not null"))
     return forecast.score(model, new_rows)
 
 

@@ -18,15 +18,17 @@ ENRICHED_COLUMNS = ["travel_date", "hour", "line_code", "station_id", "n_taps",
                     "is_vacation", "load_rank", "n_prev", "change_pct", "seq"]
 
 
-def add_series_measures(taps: DataFrame, prev_rows: int = 7) -> DataFrame:
+def add_series_measures(taps: DataFrame, prev_rows: int = 7, partitions: int | None = None) -> DataFrame:
     """``n_prev`` (the count ``prev_rows`` rows earlier per station and hour, by date then line),
     ``change_pct`` and ``seq`` (row number per line and station by date and hour).
 
     Both windows are partitioned by keys that include ``station_id``, so one
     hash shuffle on the station serves both; each series is bounded by the
     covered span (dates x lines x hours), never by the network's size.
+    ``partitions`` fixes their number, so that a table bucketed on the station
+    into as many buckets gets one file for each.
     """
-    by_station = taps.repartition("station_id")
+    by_station = taps.repartition(partitions, "station_id") if partitions else taps.repartition("station_id")
     w_prev = Window.partitionBy("station_id", "hour").orderBy("travel_date", "line_code")
     w_seq = Window.partitionBy("line_code", "station_id").orderBy("travel_date", "hour")
     out = (by_station.withColumn("n_prev", F.lag("n_taps", prev_rows).over(w_prev))
@@ -34,35 +36,39 @@ def add_series_measures(taps: DataFrame, prev_rows: int = 7) -> DataFrame:
     return out.withColumn("change_pct", change_pct("n_taps", "n_prev"))
 
 
-def enrich(taps: DataFrame, stations: DataFrame, lines: DataFrame, punctuality: DataFrame) -> DataFrame:
+def enrich(taps: DataFrame, stations: DataFrame, lines: DataFrame, punctuality: DataFrame,
+           series: bool = True, partitions: int | None = None) -> DataFrame:
     """Build the enriched table from current taps and the three dimensions.
 
     ``stations`` is the current-station dimension, ``lines`` the line
     directory and ``punctuality`` the latest daily publication per date and
-    line letter.  Windows run on the narrow tap rows first; the dimension
-    columns are attached last through size-checked broadcast joins, so the
-    wide rows never cross a shuffle.
+    line letter.  Ranks, lines and punctuality are attached first; the shuffle
+    by station comes after them and also serves the station join, so that it
+    stays the last one even where a dimension is too large to broadcast.
+    Without ``series`` the columns ``n_prev``, ``change_pct`` and ``seq`` are left
+    out, and with them that shuffle.
     """
     narrow = taps.select("travel_date", "hour", "line_code", "station_id", "n_taps")
     # The rank table reads the same deduplicated rows as the series windows, so the
     # deduplication's shuffle output serves both branches.
     ranks = value_ranks(narrow, ["line_code", "hour"], "n_taps", "load_rank")
-    ranked = add_series_measures(narrow).join(ranks, ["line_code", "hour", "n_taps"], "left")
+    ranked = narrow.join(ranks, ["line_code", "hour", "n_taps"], "left")
 
     st = stations.select("station_id", "station_name", "town", "fare_zone")
     ln = lines.select("line_code", "line_letter")
     pu = punctuality.select(F.col("service_date").alias("travel_date"), "line_letter", "on_time_pct",
                             "n_delays", "delay_min")
     st, ln, pu = bounded_broadcasts([st, ln, pu])
-    joined = (ranked.join(st, "station_id", "left")
-              .join(ln, "line_code", "left")
-              .join(pu, ["travel_date", "line_letter"], "left"))
+    joined = ranked.join(ln, "line_code", "left").join(pu, ["travel_date", "line_letter"], "left")
+    if series:
+        joined = add_series_measures(joined, partitions=partitions)
+    joined = joined.join(st, "station_id", "left")
     dow = day_of_week("travel_date")
     return joined.select(
         "travel_date", "hour", "line_code", "station_id", "n_taps", "station_name", "town", "fare_zone",
         "line_letter", "on_time_pct", "n_delays", "delay_min",
         dow.alias("dow"), day_name(dow).alias("day_name"), is_vacation("travel_date").alias("is_vacation"),
-        "load_rank", "n_prev", "change_pct", "seq",
+        "load_rank", *(["n_prev", "change_pct", "seq"] if series else []),
     )
 
 

@@ -1,7 +1,8 @@
 """Next-hour saturation model trained on the feature mart.
 
 The label is whether the same station and line is saturated in the following
-hour (null when that hour is absent, and then the row is not used).  Training
+hour.  It is null when that hour is absent or still to come; such a row is
+scored but not learnt from.  Training
 uses the earlier part of the calendar and scoring the later part, so the score
 is always for hours the model has not seen.  Training is Spark ML: the
 optimiser aggregates gradients over the partitions; only the coefficients
@@ -20,15 +21,15 @@ from pyspark.sql import functions as F
 
 from railpulse.operators.windows import next_hour_label
 
-NUMERIC_FEATURES = ["n_taps", "load_rank", "on_time_pct_filled", "is_vacation", "is_holiday", "is_saturated"]
+NUMERIC_FEATURES = ["n_taps", "on_time_pct_filled", "is_vacation", "is_holiday", "is_saturated"]
 CATEGORICAL_FEATURES = ["hour", "dow"]
 KEY = ["travel_date", "hour", "line_code", "station_id"]
 
 
-def training_rows(features: DataFrame, taps: DataFrame) -> DataFrame:
-    """Feature rows with the next-hour label attached (rows without a following hour dropped)."""
+def feature_rows(features: DataFrame, taps: DataFrame) -> DataFrame:
+    """Feature rows with the next-hour label attached (null where no following hour is known)."""
     label = next_hour_label(taps).select(*KEY, F.col("next_saturated").cast("double").alias("label"))
-    rows = features.join(label, KEY, "inner").where(F.col("label").isNotNull())
+    rows = features.join(label, KEY, "left")
     return rows.withColumn("on_time_pct_filled", F.coalesce("on_time_pct", F.lit(100.0)))
 
 

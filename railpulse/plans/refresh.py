@@ -102,7 +102,7 @@ def batch_refresh(spark: SparkSession, base_dir: str, work_dir: str, jdbc_url: s
     # and read the table without a shuffle.
     enriched_name = files.save_table(
         enrich(taps, spark.read.parquet(f"{work}/dim/stations"), raw["line_directory"],
-               spark.read.parquet(f"{work}/raw/punctuality_daily")),
+               spark.read.parquet(f"{work}/raw/punctuality_daily"), partitions=shuffle_partitions(spark)),
         "railpulse_refresh", "enriched_taps", f"{work}/enriched",
         bucket_by=("station_id", shuffle_partitions(spark)),
         database_location=f"{work}/catalog")

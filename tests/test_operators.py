@@ -298,3 +298,15 @@ def test_current_count_handles_any_arrival_time(spark):
             (D, 9, "801", 1, 7, early), (D, 9, "801", 1, 2, late), (D, 10, "801", 1, 2 ** 62, early)]
     cur = {r.hour: (r.n_taps, r.received_at) for r in current_taps(good_taps(taps_frame(spark, rows))).collect()}
     assert cur == {8: (5, early), 9: (2, late), 10: (2 ** 62, early)}
+
+
+def test_wrong_source_file_stops_the_profile_jobs(spark, small_dir, scratch):
+    import pytest
+    from railpulse import jobs
+    from railpulse.operators.quality import MissingColumnsError
+
+    # The link index in the place of the slot profile.
+    spark.read.parquet(f"{small_dir}/archive_links.parquet").write.parquet(f"{scratch}/slot_profile.parquet")
+    for job in (jobs.conform_slot_profile, jobs.slot_load_mart, jobs.day_type_mart):
+        with pytest.raises(MissingColumnsError):
+            job(spark, scratch)

@@ -80,3 +80,22 @@ def test_enrichment_windows_share_one_station_shuffle(spark, small_dir):
     assert not [line for line in exchanges
                 if re.search(r"hashpartitioning\(station_id#\d+L, hour#", line)
                 or re.search(r"hashpartitioning\(line_code#\d+, station_id#", line)]
+
+
+def test_marts_without_series_columns_skip_the_station_shuffle(spark, small_dir):
+    for job, times in ((jobs.feature_mart, 0), (jobs.label_balance, 0), (jobs.trend_mart, 1)):
+        plan = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("RepartitionByExpression [station_id") == times
+
+
+def test_enriched_table_has_one_file_per_bucket(spark, small_dir, scratch):
+    import os
+    import re
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        jobs.enrich_hourly_taps(spark, small_dir, f"{scratch}/enriched", "one_file_per_bucket").count()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    buckets = [re.search(r"_(\d{5})\.", f)[1] for f in os.listdir(f"{scratch}/enriched") if f.endswith(".parquet")]
+    assert len(buckets) == len(set(buckets))

@@ -37,13 +37,14 @@ def test_approx_quantiles_rank_within_one_percent(spark, odd_dir):
 
 def test_forecast_beats_majority_on_later_dates(spark, small_dir):
     scored = jobs.saturation_forecast_model(spark, small_dir)
-    rows = scored.select("next_saturated", "prediction").collect()
-    assert rows
+    everything = scored.select("next_saturated", "prediction").collect()
+    rows = [r for r in everything if r.next_saturated is not None]
+    assert rows and len(rows) < len(everything), "hours without a known next hour are scored too"
     accuracy = sum(r.next_saturated == r.prediction for r in rows) / len(rows)
     positives = sum(r.next_saturated for r in rows) / len(rows)
     assert accuracy >= max(positives, 1 - positives)
     train_rows, new_rows = forecast.split_by_time(
-        forecast.training_rows(jobs.feature_mart(spark, small_dir), inputs.taps(spark, small_dir)))
+        forecast.feature_rows(jobs.feature_mart(spark, small_dir), inputs.taps(spark, small_dir)))
     assert train_rows.agg(F.max("travel_date")).first()[0] < new_rows.agg(F.min("travel_date")).first()[0]
 
 
