@@ -21,7 +21,7 @@ from railpulse.llm.text import mixed, prepare, slices, span_hashes
 SPACE = 0x2581  # the character that stands for a space in pieces
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 NONE = np.iinfo(np.int32).max  # the rank of a pair that doesn't merge
-SLICE = 1 << 21
+SLICE = 1 << 23
 
 
 def _slot(key: np.ndarray) -> np.ndarray:
