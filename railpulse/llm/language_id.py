@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
-from railpulse.llm.text import mixed, prepare, slices, span_hashes
+from railpulse.llm.text import hashed_in_blocks, mixed, prepare, slices
 
 # Documents of each language that the probabilities are learnt from at most, taken in the order of a hash of their ids.
 DOCUMENTS_PER_LANGUAGE = 1000
@@ -25,6 +25,7 @@ LONGEST_RUN = 48  # bytes of a word; longer ones are scored in parts, which keep
 SMOOTHING = 0.5
 BLOCK_WORDS = 16384
 SLICE = 1 << 22
+BATCH_ROWS = 2000  # the more words at a time, the fewer are scored again
 
 _LETTER = np.zeros(256, np.uint8)  # A-Z as a-z, all bytes of other scripts' characters, and 0 for the rest
 _LETTER[97:123] = _LETTER[65:91] = np.arange(97, 123)
@@ -96,10 +97,8 @@ def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray,
         extra = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
         size = np.minimum(np.repeat(size, parts) - extra * LONGEST_RUN, LONGEST_RUN)
         starts = np.repeat(starts, parts) + extra * LONGEST_RUN
-    head = starts[0]
-    values = mixed(letters[head:].astype(np.uint64) + np.uint64(1))
-    values[~opens[head:]] = 0
-    _, some, which = np.unique(span_hashes(values, starts - head), return_index=True, return_inverse=True)
+    values = lambda x: mixed(x.astype(np.uint64) + np.uint64(1)) * (x > 0)
+    _, some, which = np.unique(hashed_in_blocks(letters, starts, values), return_index=True, return_inverse=True)
     size, begin = size[some] + 1, starts[some]
     ends = np.cumsum(size)
     flat = letters[np.repeat(begin - 1 - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)]
@@ -138,7 +137,7 @@ def language_model(docs: DataFrame, model_file: str):
     occurrences of pieces there.  The score is the language's probability among
     the learnt ones.
     """
-    prepare(docs.sparkSession)
+    prepare(docs.sparkSession, BATCH_ROWS)
     with open(model_file, "rb") as file:
         model = file.read()
     vocabulary = Vocabulary(model)

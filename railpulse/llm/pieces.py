@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
-from railpulse.llm.text import mixed, prepare, slices, span_hashes
+from railpulse.llm.text import hashed_in_blocks, mixed, prepare, slices
 
 SPACE = 0x2581  # the character that stands for a space in pieces
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 NONE = np.iinfo(np.int32).max  # the rank of a pair that doesn't merge
-SLICE = 1 << 23
+SLICE = 1 << 21
+BATCH_ROWS = 1000  # the more words at a time, the fewer are merged again
 
 
 def _slot(key: np.ndarray) -> np.ndarray:
@@ -169,7 +170,7 @@ class Pieces:
             flat, counts, n = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
             if len(starts):
                 # Equal words are merged once; 64-bit hashes tell words apart.
-                hashes = span_hashes(mixed(points.astype(np.uint64) + np.uint64(1)), starts)
+                hashes = hashed_in_blocks(points, starts, lambda p: mixed(p.astype(np.uint64) + np.uint64(1)))
                 _, some, which = np.unique(hashes, return_index=True, return_inverse=True)
                 size = np.diff(starts, append=len(points))
                 place = _runs(starts[some], size[some])
@@ -218,13 +219,13 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
 
     A column ``ids`` of the input is replaced; the others stay.
     """
-    prepare(docs.sparkSession)
+    prepare(docs.sparkSession, BATCH_ROWS)
     model = _model(model_file)
     return docs.withColumn("ids", F.arrow_udf(lambda texts: _pieces(model).encoded(texts), "array<int>")("text"))
 
 
 def decode(docs: DataFrame, model_file: str) -> DataFrame:
     """The documents with ``decoded``, the text that ``ids`` spell; bytes that aren't UTF-8 become U+FFFD."""
-    prepare(docs.sparkSession)
+    prepare(docs.sparkSession, BATCH_ROWS)
     model = _model(model_file)
     return docs.withColumn("decoded", F.arrow_udf(lambda ids: _pieces(model).decoded(ids), "string")("ids"))

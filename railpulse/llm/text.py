@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from railpulse.session import checkpoint_root
 
 # Rows that a Python worker gets at a time; texts are long, and Spark's default of 10,000 would fill its memory.
-BATCH_ROWS = 2000
+BATCH_ROWS = 500
 SLICE_BYTES = 1 << 18
 WHITE_SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 
@@ -24,12 +24,12 @@ _BYTE_VALUES[65:91] = _BYTE_VALUES[97:123]
 _BYTE_VALUES[WHITE_SPACE] = 0
 
 
-def prepare(spark: SparkSession) -> None:
-    """Set the session up for operators on texts: a checkpoint folder, and smaller Arrow batches where they are larger."""
+def prepare(spark: SparkSession, rows: int = BATCH_ROWS) -> None:
+    """Set the session up for an operator on texts: a checkpoint folder, and Arrow batches of ``rows`` unless they are smaller still."""
     checkpoint_root(spark)
     setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
-        spark.conf.set(setting, BATCH_ROWS)
+    if not 0 < int(spark.conf.get(setting)) < BATCH_ROWS:
+        spark.conf.set(setting, rows)
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -75,6 +75,19 @@ def span_hashes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return mixed(np.add.reduceat(values * powers[at], starts))
 
 
+def hashed_in_blocks(elements: np.ndarray, starts: np.ndarray, values) -> np.ndarray:
+    """:func:`span_hashes` of ``values(elements)``, in blocks of whole runs so that the wide values stay small."""
+    out, first = [np.zeros(0, np.uint64)], 0
+    while first < len(starts):
+        last = max(first + 1, int(np.searchsorted(starts, starts[first] + SLICE_BYTES, "right")) - 1)
+        end = starts[last] if last < len(starts) else len(elements)
+        if last == len(starts) - 1 and len(elements) - starts[first] <= SLICE_BYTES:
+            last, end = len(starts), len(elements)
+        out.append(span_hashes(values(elements[starts[first] : end]), starts[first:last] - starts[first]))
+        first = last
+    return np.concatenate(out)
+
+
 def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of each word (A-Z lower-cased, split at white space) and each row's bounds in them."""
     first = ~WHITE_SPACE[data]
