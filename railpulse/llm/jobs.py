@@ -59,7 +59,8 @@ def piece_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which pages the site rules allow and block."""
-    rules = spark.createDataFrame(SITE_RULES, "host string, path string, verdict string")
+    rows = [F.struct(*(F.lit(v).alias(c) for v, c in zip(rule, ("host", "path", "verdict")))) for rule in SITE_RULES]
+    rules = spark.range(1).select(F.inline(F.array(*rows)))
     return url_filter.judged(read(spark, base_dir, "pages"), rules)
 
 
