@@ -1,12 +1,16 @@
 """Runnable jobs: each takes a session and the folder holding the source tables.
 
-Jobs that publish something (ingestion, the enriched table, exports) write
-under a fresh folder of the session's checkpoint root and return the rows read
-back from what they wrote; the others return their result DataFrame lazily.
+Jobs that keep a table (ingestion, the station dimension, the marts, the tap
+stream) write it to a lasting place that later sessions find and return the rows
+read back; a new run replaces the table's current version.  The tap files by
+day, the enriched table and exports go to a fresh folder unless one is given.
+All other jobs return their result DataFrame lazily.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,14 +23,24 @@ from railpulse.operators.stations import clean_registry, resolve_station_names
 from railpulse.operators.taps import current_taps, good_taps, quarantined_taps
 from railpulse.operators.windows import (first_per_group, hour_gaps, moving_average, neighbour_values,
                                          next_hour_label, week_over_week)
-from railpulse.plans import dated_marts, forecast, inputs, profile_marts, refresh, reports
-from railpulse.session import run_folder
+from railpulse.plans import forecast, inputs, profile_marts, refresh, reports
+from railpulse.session import run_folder, table_folder
 from railpulse.sources import files
 from railpulse.sources.tables import read_source, read_sources
 from railpulse.streaming import taps_stream
 
 TAP_COLUMNS = ["travel_date", "hour", "line_code", "station_id", "n_taps", "received_at"]
 
+log = logging.getLogger(__name__)
+
+
+def _replaced(spark: SparkSession, base_dir: str, name: str, rows: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Replace the stored table ``name`` (or the contents of ``out_dir``) and return the rows written."""
+    if out_dir is None:
+        return refresh.replace_table(spark, table_folder(spark, base_dir, name), name, rows)
+    files.write_parquet(rows, out_dir)
+    return spark.read.parquet(out_dir)
+
 
 # ---- ingestion -------------------------------------------------------------------------------
 
@@ -41,41 +55,29 @@ def ingest_hourly_taps(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 def ingest_slot_profile(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the slot-profile export (six kept columns, parsed shares) and write the raw profile table."""
-    out_dir = out_dir or run_folder(spark, "ingest_slot_profile")
-    quality.read_checked(spark, base_dir, "slot_profile")
-    files.write_parquet(inputs.profile(spark, base_dir), out_dir)
-    return spark.read.parquet(out_dir)
+    return _replaced(spark, base_dir, "slot_profile", inputs.profile(spark, base_dir), out_dir)
 
 
 def ingest_station_registry(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep every station version with trimmed attributes and write the raw station table."""
-    out_dir = out_dir or run_folder(spark, "ingest_station_registry")
-    raw = quality.read_checked(spark, base_dir, "station_registry")
-    files.write_parquet(clean_registry(raw), out_dir)
-    return spark.read.parquet(out_dir)
+    rows = clean_registry(quality.read_checked(spark, base_dir, "station_registry"))
+    return _replaced(spark, base_dir, "station_registry", rows, out_dir)
 
 
 def ingest_monthly_punctuality(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse monthly punctuality strictly (month, line letter and rate required) and write it."""
-    out_dir = out_dir or run_folder(spark, "ingest_monthly_punctuality")
-    quality.read_checked(spark, base_dir, "punctuality_monthly")
-    files.write_parquet(inputs.monthly_punctuality(spark, base_dir), out_dir)
-    return spark.read.parquet(out_dir)
+    return _replaced(spark, base_dir, "punctuality_monthly", inputs.monthly_punctuality(spark, base_dir), out_dir)
 
 
 def ingest_daily_punctuality(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the latest publication per service date and line letter and write it."""
-    out_dir = out_dir or run_folder(spark, "ingest_daily_punctuality")
-    quality.read_checked(spark, base_dir, "punctuality_daily")
-    files.write_parquet(inputs.daily_punctuality(spark, base_dir), out_dir)
-    return spark.read.parquet(out_dir)
+    return _replaced(spark, base_dir, "punctuality_daily", inputs.daily_punctuality(spark, base_dir), out_dir)
 
 
 def station_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge registry versions into the station dimension and publish it."""
-    out_dir = out_dir or run_folder(spark, "station_upsert")
-    files.write_parquet(inputs.stations(spark, base_dir), out_dir)
-    return spark.read.parquet(out_dir)
+    """Merge registry versions into the stored station dimension (under ``out_dir``, if given) and return it."""
+    return refresh.merge_stations(spark, out_dir or table_folder(spark, base_dir, "stations"),
+                                  quality.read_checked(spark, base_dir, "station_registry"))
 
 
 def conform_slot_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -108,56 +110,59 @@ def enrich_hourly_taps(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 def load_mart(spark: SparkSession, base_dir: str) -> DataFrame:
     """Crowding mart: mean, max, min and count of hourly taps by line, station, hour and weekday."""
-    return dated_marts.load_mart(inputs.enriched(spark, base_dir, series=False))
+    return _replaced(spark, base_dir, "load_mart", inputs.load_mart(spark, base_dir))
 
 
 def punctuality_mart(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily punctuality per line that carried taps, ranked from the least punctual line of the day."""
-    return dated_marts.punctuality_mart(inputs.enriched(spark, base_dir, series=False))
+    return _replaced(spark, base_dir, "punctuality_mart", inputs.punctuality_mart(spark, base_dir))
 
 
 def trend_mart(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily taps and mean week-over-week change per station and line."""
-    return dated_marts.trend_mart(inputs.enriched(spark, base_dir))
+    return _replaced(spark, base_dir, "trend_mart", inputs.trend_mart(spark, base_dir))
 
 
 def feature_mart(spark: SparkSession, base_dir: str) -> DataFrame:
     """One saturation-feature row per enriched tap row, labelled saturated above 5,000 taps."""
-    return dated_marts.feature_mart(inputs.enriched(spark, base_dir, series=False))
+    mart = _replaced(spark, base_dir, "feature_mart", inputs.feature_mart(spark, base_dir))
+    log.info("feature mart written, %.2f %% of its rows saturated", refresh.saturated_share(mart))
+    return mart
 
 
 # ---- profile marts ---------------------------------------------------------------------------
 
 def ranked_load_mart(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean profile share by line, station, slot and day type, numbered within each line."""
-    return profile_marts.ranked_load_mart(inputs.profile(spark, base_dir))
+    return _replaced(spark, base_dir, "ranked_load_mart", profile_marts.ranked_load_mart(inputs.profile(spark, base_dir)))
 
 
 def monthly_punctuality_mart(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean monthly rate by month, line and line name, numbered from the worst overall."""
-    return profile_marts.monthly_punctuality_mart(inputs.monthly_punctuality(spark, base_dir))
+    mart = profile_marts.monthly_punctuality_mart(inputs.monthly_punctuality(spark, base_dir))
+    return _replaced(spark, base_dir, "monthly_punctuality_mart", mart)
 
 
 def station_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Total profile share, row count and day-type count per line and station."""
-    return profile_marts.station_totals(inputs.profile(spark, base_dir))
+    return _replaced(spark, base_dir, "station_totals", profile_marts.station_totals(inputs.profile(spark, base_dir)))
 
 
 def profile_feature_mart(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct profile rows with their line's mean monthly rate, saturated above 5%."""
-    return profile_marts.profile_feature_mart(inputs.profile(spark, base_dir),
-                                              inputs.monthly_punctuality(spark, base_dir),
+    mart = profile_marts.profile_feature_mart(inputs.profile(spark, base_dir), inputs.monthly_punctuality(spark, base_dir),
                                               inputs.lines(spark, base_dir))
+    return _replaced(spark, base_dir, "profile_feature_mart", mart)
 
 
 def top_load_mart(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 10,000 line, station and slot groups with the highest mean share."""
-    return profile_marts.top_load_mart(inputs.profile(spark, base_dir))
+    return _replaced(spark, base_dir, "top_load_mart", profile_marts.top_load_mart(inputs.profile(spark, base_dir)))
 
 
 def slot_feature_mart(spark: SparkSession, base_dir: str) -> DataFrame:
     """Profile rows with a positive share, saturated above 7%."""
-    return profile_marts.slot_feature_mart(inputs.profile(spark, base_dir))
+    return _replaced(spark, base_dir, "slot_feature_mart", inputs.slot_feature_mart(spark, base_dir))
 
 
 def slot_load_mart(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -214,7 +219,7 @@ def top_stations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def saturation_peaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 100 saturated profile rows with the highest share."""
-    return reports.saturation_peaks(slot_feature_mart(spark, base_dir))
+    return reports.saturation_peaks(inputs.slot_feature_mart(spark, base_dir))
 
 
 def day_type_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -268,37 +273,37 @@ def punctuality_with_fallback(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def trend_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trend headline: total taps, days, mean stations per day and mean change."""
-    return reports.trend_kpis(trend_mart(spark, base_dir))
+    return reports.trend_kpis(inputs.trend_mart(spark, base_dir))
 
 
 def weekday_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean daily taps per station and line for each weekday, Monday first."""
-    return reports.weekday_profile(trend_mart(spark, base_dir))
+    return reports.weekday_profile(inputs.trend_mart(spark, base_dir))
 
 
 def label_balance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Saturated and normal rows of the feature mart, their share and an imbalance warning."""
-    return reports.label_balance(feature_mart(spark, base_dir))
+    return reports.label_balance(inputs.feature_mart(spark, base_dir))
 
 
 def saturations_by_line(spark: SparkSession, base_dir: str) -> DataFrame:
     """Saturated hourly rows per line."""
-    return reports.saturations_by_line(feature_mart(spark, base_dir))
+    return reports.saturations_by_line(inputs.feature_mart(spark, base_dir))
 
 
 def saturation_rate_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     """Percentage of saturated rows per hour of day."""
-    return reports.saturation_rate_by_hour(feature_mart(spark, base_dir))
+    return reports.saturation_rate_by_hour(inputs.feature_mart(spark, base_dir))
 
 
 def peak_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Highest hourly tap count by line, hour and weekday."""
-    return reports.peak_load(load_mart(spark, base_dir))
+    return reports.peak_load(inputs.load_mart(spark, base_dir))
 
 
 def vacation_impact(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean daily taps per station and line by vacation flag and weekday."""
-    return reports.vacation_impact(trend_mart(spark, base_dir))
+    return reports.vacation_impact(inputs.trend_mart(spark, base_dir))
 
 
 def load_totals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -308,7 +313,7 @@ def load_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def line_health(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per line: mean punctuality of its tap rows and distinct stations ever saturated."""
-    return reports.line_health(feature_mart(spark, base_dir))
+    return reports.line_health(inputs.feature_mart(spark, base_dir))
 
 
 def top_lines_by_load(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -318,22 +323,22 @@ def top_lines_by_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def chronic_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 15 lines with the highest share of saturated hourly rows."""
-    return reports.chronic_lines(feature_mart(spark, base_dir))
+    return reports.chronic_lines(inputs.feature_mart(spark, base_dir))
 
 
 def recent_saturations(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 10,000 most recent saturated hourly rows."""
-    return reports.recent_saturations(feature_mart(spark, base_dir))
+    return reports.recent_saturations(inputs.feature_mart(spark, base_dir))
 
 
 def labelled_station_listing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Readable load-mart listing, busiest first, capped at 50,000 rows."""
-    return reports.labelled_station_listing(load_mart(spark, base_dir), inputs.lines(spark, base_dir))
+    return reports.labelled_station_listing(inputs.load_mart(spark, base_dir), inputs.lines(spark, base_dir))
 
 
 def lines_below_target(spark: SparkSession, base_dir: str) -> DataFrame:
     """Line-days under the 95% punctuality target."""
-    return reports.lines_below_target(punctuality_mart(spark, base_dir))
+    return reports.lines_below_target(inputs.punctuality_mart(spark, base_dir))
 
 
 def problem_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -458,33 +463,33 @@ def audit_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
 def mart_page(spark: SparkSession, base_dir: str, line: str | None = None, page_no: int = 1,
               size: int = 100) -> DataFrame:
     """One page of the load mart in its standard order, optionally for one line."""
-    rows = paging.filter_equal(load_mart(spark, base_dir), line_code=line)
+    rows = paging.filter_equal(inputs.load_mart(spark, base_dir), line_code=line)
     return paging.page(rows, paging.STANDARD_ORDERS["load"], page_no, size)
 
 
 def mart_page_info(spark: SparkSession, base_dir: str, line: str | None = None, page_no: int = 1,
                    size: int = 100) -> DataFrame:
     """Paging metadata (total, page, size, page count) for a load-mart page request."""
-    rows = paging.filter_equal(load_mart(spark, base_dir), line_code=line)
+    rows = paging.filter_equal(inputs.load_mart(spark, base_dir), line_code=line)
     return paging.page_info(spark, rows, page_no, size)
 
 
 def punctuality_mart_page(spark: SparkSession, base_dir: str, line: str | None = None, page_no: int = 1,
                           size: int = 100) -> DataFrame:
     """A page of the punctuality mart, newest day first, least punctual line first within the day."""
-    return paging.browse(punctuality_mart(spark, base_dir), "punctuality", page_no, size, line_code=line)
+    return paging.browse(inputs.punctuality_mart(spark, base_dir), "punctuality", page_no, size, line_code=line)
 
 
 def trend_mart_page(spark: SparkSession, base_dir: str, line: str | None = None, page_no: int = 1,
                     size: int = 100) -> DataFrame:
     """A page of the trend mart, newest day first, then by line and station."""
-    return paging.browse(trend_mart(spark, base_dir), "trend", page_no, size, line_code=line)
+    return paging.browse(inputs.trend_mart(spark, base_dir), "trend", page_no, size, line_code=line)
 
 
 def feature_mart_page(spark: SparkSession, base_dir: str, line: str | None = None, page_no: int = 1,
                       size: int = 100) -> DataFrame:
     """A page of the feature mart, newest hour first and saturated rows first within it."""
-    return paging.browse(feature_mart(spark, base_dir), "features", page_no, size, line_code=line)
+    return paging.browse(inputs.feature_mart(spark, base_dir), "features", page_no, size, line_code=line)
 
 
 PUNCTUALITY_MART_SCHEMA = "travel_date date, line_code string, line_letter string, on_time_pct double, " \
@@ -494,41 +499,41 @@ PUNCTUALITY_MART_SCHEMA = "travel_date date, line_code string, line_letter strin
 def export_mart(spark: SparkSession, base_dir: str, out_dir: str | None = None, with_csv: bool = True) -> DataFrame:
     """Export the punctuality mart as JSON records (and CSV), returning the records read back."""
     out_dir = out_dir or run_folder(spark, "export_mart")
-    files.export_records(punctuality_mart(spark, base_dir), f"{out_dir}/json",
+    files.export_records(inputs.punctuality_mart(spark, base_dir), f"{out_dir}/json",
                          f"{out_dir}/csv" if with_csv else None)
     return spark.read.schema(PUNCTUALITY_MART_SCHEMA).json(f"{out_dir}/json")
 
 
 # ---- streaming -------------------------------------------------------------------------------
 
-def _stream_taps(spark: SparkSession, base_dir: str, name: str):
-
-    root = run_folder(spark, name)
+def _stream_taps(spark: SparkSession, base_dir: str) -> taps_stream.TapStreamSink:
+    """Bring the stored stream tables up to date: only files that arrived since the last call are read."""
+    root = table_folder(spark, base_dir, "tap_stream")
     # A glob matches the table whether it is stored as one file or as a folder of part files.
     source = f"{base_dir.rstrip('/')}/hourly_taps.parquet*"
     return taps_stream.run_tap_stream(spark, source, f"{root}/out", f"{root}/checkpoint")
 
 
 def stream_hourly_taps(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream the tap table into the current-count table and return its final rows."""
-    return taps_stream.read_current_taps(spark, _stream_taps(spark, base_dir, "stream_hourly_taps"))
+    """Stream newly arrived tap files into the current-count table and return its rows."""
+    return taps_stream.read_current_taps(spark, _stream_taps(spark, base_dir))
 
 
 def stream_live_station_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream the tap table and return the live daily totals per station and line."""
-    return taps_stream.read_daily_totals(spark, _stream_taps(spark, base_dir, "stream_live_station_load"))
+    """Stream newly arrived tap files and return the live daily totals per station and line."""
+    return taps_stream.read_daily_totals(spark, _stream_taps(spark, base_dir))
 
 
 def stream_saturation_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream the tap table and return the open saturation alerts."""
-    return taps_stream.read_alerts(spark, _stream_taps(spark, base_dir, "stream_saturation_alerts"))
+    """Stream newly arrived tap files and return the open saturation alerts."""
+    return taps_stream.read_alerts(spark, _stream_taps(spark, base_dir))
 
 
 # ---- approximate figures, model and refresh entry points -------------------------------------
 
 def approx_network_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate distinct stations and station-days per line."""
-    return reports.approx_network_coverage(inputs.taps(spark, base_dir))
+    return reports.approx_network_coverage(good_taps(quality.read_checked(spark, base_dir, "hourly_taps")))
 
 
 def approx_hourly_load_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -541,7 +546,7 @@ def saturation_forecast_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
     # These rows feed the date cut, the training passes and the scoring: write them once.
     path = f"{run_folder(spark, 'saturation_forecast_model')}/rows"
-    forecast.feature_rows(feature_mart(spark, base_dir), inputs.taps(spark, base_dir)).write.parquet(path)
+    forecast.feature_rows(inputs.feature_mart(spark, base_dir), inputs.taps(spark, base_dir)).write.parquet(path)
     rows = spark.read.parquet(path)
     train_rows, new_rows = forecast.split_by_time(rows)
     model = forecast.train(train_rows.where("label is not null"))
@@ -558,9 +563,11 @@ def normalize_feed_headers(spark: SparkSession, csv_path: str, schema=schemas.SL
 
 def batch_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run ingestion, enrichment and the dated marts, then publish them; returns the publication summary."""
-    return refresh.batch_refresh(spark, base_dir, run_folder(spark, "batch_refresh"))
+    return refresh.batch_refresh(spark, base_dir, run_folder(spark, "batch_refresh"),
+                                 reporting_root=table_folder(spark, base_dir, "dated_marts"))
 
 
 def profile_marts_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the profile-model sources, rebuild the profile marts and publish them atomically."""
-    return refresh.profile_marts_refresh(spark, base_dir, run_folder(spark, "profile_marts_refresh"))
+    return refresh.profile_marts_refresh(spark, base_dir, run_folder(spark, "profile_marts_refresh"),
+                                         reporting_root=table_folder(spark, base_dir, "profile_marts"))

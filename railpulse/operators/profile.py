@@ -26,6 +26,7 @@ FEED_HEADER_RULES = [
     ("exact", "Nom de la ligne", "line_name"),
     ("contains", "ponctualit", "on_time_pct_text"),
     ("contains", "voyageurs", "on_time_ratio"),
+    ("contains", "retard", "on_time_ratio"),
 ]
 
 
@@ -74,7 +75,8 @@ def normalize_headers(df: DataFrame, rules: list[tuple[str, str, str]]) -> DataF
     """Trim column names, then rename each by the first matching rule.
 
     A rule is ``(kind, pattern, new_name)`` with kind ``'exact'`` (the trimmed
-    name equals the pattern) or ``'contains'`` (the pattern is a substring).
+    name equals the pattern) or ``'contains'`` (the pattern is a substring, in
+    any letter case).
     Columns no rule matches keep their trimmed name.  Only the schema changes:
     this is a projection, not a pass over the data.
     """
@@ -82,7 +84,7 @@ def normalize_headers(df: DataFrame, rules: list[tuple[str, str, str]]) -> DataF
     for original in df.columns:
         name = original.strip()
         for kind, pattern, new_name in rules:
-            if (kind == "exact" and name == pattern) or (kind == "contains" and pattern in name):
+            if (kind == "exact" and name == pattern) or (kind == "contains" and pattern.lower() in name.lower()):
                 name = new_name
                 break
         names.append(name)

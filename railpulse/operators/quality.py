@@ -131,13 +131,13 @@ def feed_latency_report(good_rows: DataFrame, late_after_hours: int = 24) -> Dat
     per_key = good_rows.groupBy("travel_date", "hour", "line_code", "station_id").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.count_distinct("n_taps", "received_at").alias("_distinct_rows"),
-        F.count_distinct("n_taps").alias("_counts"),
+        (F.min("n_taps") < F.max("n_taps")).alias("_restated"),
         F.count_if(delay_h > late_after_hours).alias("_late"),
         F.max(delay_h).alias("_max_delay"))
     return per_key.groupBy("travel_date", "line_code").agg(
         F.sum("_rows").alias("n_rows"),
         F.sum("_late").alias("n_late"),
-        F.count_if(F.col("_counts") > 1).alias("n_restated_keys"),
+        F.count_if("_restated").alias("n_restated_keys"),
         (F.sum("_rows") - F.sum("_distinct_rows")).alias("n_copies"),
         F.max("_max_delay").alias("max_delay_hours"))
 

@@ -1,4 +1,4 @@
-"""Cleaned inputs derived from the source tables, shared by the marts and reports."""
+"""Cleaned inputs and mart rows derived from the source tables, shared by the jobs."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from railpulse.operators.punctuality import latest_daily_punctuality, parse_mont
 from railpulse.operators.quality import read_checked
 from railpulse.operators.stations import current_stations
 from railpulse.operators.taps import current_taps_from_raw
+from railpulse.plans import dated_marts, profile_marts
 
 
 def taps(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -47,3 +48,23 @@ def enriched(spark: SparkSession, base_dir: str, series: bool = True, partitions
     """The enriched tap table computed from the sources; without ``series``, its series columns are left out."""
     return enrich(taps(spark, base_dir), stations(spark, base_dir), lines(spark, base_dir),
                   daily_punctuality(spark, base_dir), series, partitions)
+
+
+def load_mart(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dated_marts.load_mart(enriched(spark, base_dir, series=False))
+
+
+def punctuality_mart(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dated_marts.punctuality_mart(enriched(spark, base_dir, series=False))
+
+
+def trend_mart(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dated_marts.trend_mart(enriched(spark, base_dir))
+
+
+def feature_mart(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dated_marts.feature_mart(enriched(spark, base_dir, series=False))
+
+
+def slot_feature_mart(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profile_marts.slot_feature_mart(profile(spark, base_dir))

@@ -13,13 +13,24 @@ from railpulse.operators.windows import rank_by_value
 from railpulse.sqltext import with_ctes
 
 
+def comparable(mean: str):
+    """A mean for ordering: equal means differ in their last digits when rows are added up in another order."""
+    return F.round(mean, 9)
+
+
 def ranked_load_mart(profile: DataFrame) -> DataFrame:
-    """Mean share by line, station, slot and day type, numbered within the line from the highest mean."""
+    """Mean share by line, station, slot and day type, numbered within the line from the highest mean.
+
+    The numbering is the rank of the mean among the line's distinct means plus
+    the place among equal means, so no task sorts all rows of a line.
+    """
     keys = ["line_code", "station_id", "station_name", "slot", "day_type"]
     agg = profile.groupBy(*keys).agg(F.avg("pct").alias("pct_avg"))
-    w = Window.partitionBy("line_code").orderBy(F.desc("pct_avg"), "station_id", "slot", "day_type",
-                                                "station_name")
-    return agg.withColumn("row_in_line", F.row_number().over(w))
+    agg = agg.withColumn("_mean", comparable("pct_avg"))
+    among_equals = F.row_number().over(
+        Window.partitionBy("line_code", "_mean").orderBy("station_id", "slot", "day_type", "station_name"))
+    ranked = rank_by_value(agg, ["line_code"], "_mean", "_rank")
+    return ranked.select(*keys, "pct_avg", (F.col("_rank") + among_equals - 1).alias("row_in_line"))
 
 
 def monthly_punctuality_mart(monthly: DataFrame, keys: list[str] = ("month", "line_letter", "line_name"),
@@ -67,7 +78,7 @@ def top_load_mart(profile: DataFrame, limit: int = 10000) -> DataFrame:
     """The ``limit`` line, station and slot groups with the highest mean share over all day types."""
     keys = ["line_code", "station_id", "station_name", "slot"]
     agg = profile.groupBy(*keys).agg(F.avg("pct").alias("pct_avg"), F.count(F.lit(1)).alias("n_rows"))
-    return agg.orderBy(F.desc("pct_avg"), *keys).limit(limit)
+    return agg.orderBy(comparable("pct_avg").desc(), *keys).limit(limit)
 
 
 def slot_feature_mart(profile: DataFrame, threshold: float = 7.0, positive_only: bool = True,
@@ -105,7 +116,7 @@ def day_type_mart(slot_load: DataFrame) -> DataFrame:
 
 
 _RANKED_LOAD_MART_BODY = """
-SELECT *, CAST(row_number() OVER (PARTITION BY line_code ORDER BY pct_avg DESC, station_id, slot, day_type,
+SELECT *, CAST(row_number() OVER (PARTITION BY line_code ORDER BY round(pct_avg, 9) DESC, station_id, slot, day_type,
                                   station_name) AS INTEGER) AS row_in_line
 FROM (SELECT line_code, station_id, station_name, slot, day_type, avg(pct) AS pct_avg
       FROM clean_profile GROUP BY ALL)"""
@@ -130,7 +141,7 @@ LEFT JOIN (SELECT l.line_code, avg(m.on_time_pct) AS line_on_time
 _TOP_LOAD_MART_BODY = """
 SELECT line_code, station_id, station_name, slot, avg(pct) AS pct_avg, count(*) AS n_rows
 FROM clean_profile GROUP BY ALL
-ORDER BY pct_avg DESC, line_code, station_id, station_name, slot LIMIT 10000"""
+ORDER BY round(pct_avg, 9) DESC, line_code, station_id, station_name, slot LIMIT 10000"""
 
 _SLOT_FEATURE_MART_BODY = """
 SELECT line_code, station_id, station_name, day_type, slot, pct,

@@ -12,14 +12,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railpulse.operators import quality
 from railpulse.operators.enrich import enrich
 from railpulse.operators.profile import clean_profile
 from railpulse.operators.punctuality import latest_daily_punctuality, parse_monthly_punctuality
-from railpulse.operators.stations import clean_registry, current_stations, station_upsert
+from railpulse.operators.stations import clean_registry, current_stations, merge_versions, station_upsert
 from railpulse.operators.taps import current_taps, good_taps, quarantined_taps
 from railpulse.plans import dated_marts, profile_marts
 from railpulse.schemas import CURRENT_TAPS, SOURCES
@@ -46,16 +47,15 @@ def publish(spark: SparkSession, reporting_root: str, tables: dict[str, DataFram
             jdbc_url: str | None = None, jdbc_properties: dict[str, str] | None = None) -> tuple[str, dict]:
     """Write every table into a new version, then commit the version.
 
-    Returns the version and, per table, the rows written (taken with
-    ``observe`` during the write, not by a second pass).
+    Returns the version and, per table, the rows written, which the files' own
+    metadata gives.
     """
     version = new_version()
     root = f"{reporting_root.rstrip('/')}/version={version}"
     counts = {}
     for name, df in tables.items():
-        obs = Observation(f"published_{name}")
-        files.write_parquet(df.observe(obs, F.count(F.lit(1)).alias("rows")), f"{root}/{name}")
-        counts[name] = obs.get["rows"]
+        files.write_parquet(df, f"{root}/{name}")
+        counts[name] = spark.read.parquet(f"{root}/{name}").count()
     if jdbc_url is not None:
         for name in tables:
             files.write_jdbc(spark.read.parquet(f"{root}/{name}"), jdbc_url, name, jdbc_properties)
@@ -65,8 +65,13 @@ def publish(spark: SparkSession, reporting_root: str, tables: dict[str, DataFram
 
 
 def latest_version(spark: SparkSession, reporting_root: str) -> str | None:
-    """The newest committed version under ``reporting_root`` (a one-number aggregate)."""
-    markers = spark.read.parquet(f"{reporting_root.rstrip('/')}/version=*/{COMMIT_MARKER}")
+    """The newest committed version under ``reporting_root`` (a one-number aggregate), or None before the first."""
+    try:
+        markers = spark.read.parquet(f"{reporting_root.rstrip('/')}/version=*/{COMMIT_MARKER}")
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
     return markers.agg(F.max("version")).first()[0]
 
 
@@ -75,13 +80,43 @@ def read_published(spark: SparkSession, reporting_root: str, name: str, version:
     return spark.read.parquet(f"{reporting_root.rstrip('/')}/version={version}/{name}")
 
 
+def saturated_share(features: DataFrame) -> float:
+    """Percentage of saturated rows; reads one column of the written mart."""
+    return 100.0 * (features.agg(F.avg("is_saturated")).first()[0] or 0.0)
+
+
+def replace_table(spark: SparkSession, root: str, name: str, rows: DataFrame) -> DataFrame:
+    """Publish ``rows`` as the new version of one table, each stamped with the load time, and read them back.
+
+    Rows that an earlier call returned stay readable, as their version stays in place.
+    """
+    version, _ = publish(spark, root, {name: stamp(rows)})
+    return read_published(spark, root, name, version).select(*rows.columns)
+
+
+def merge_stations(spark: SparkSession, root: str, incoming: DataFrame) -> DataFrame:
+    """Merge registry versions into the station dimension stored under ``root`` and return it.
+
+    The versions received so far are stored beside the dimension and committed
+    with it, so a rerun changes nothing and a load split over several runs gives
+    the same stations as a single one.
+    """
+    held = latest_version(spark, root)
+    known = None if held is None else read_published(spark, root, "station_versions", held)
+    root = root.rstrip("/")
+    merged = merge_versions(known, incoming.where(F.col("station_id").isNotNull()))
+    version, _ = publish(spark, root, {"station_versions": merged, "stations": station_upsert(merged)})
+    return read_published(spark, root, "stations", version)
+
+
 def batch_refresh(spark: SparkSession, base_dir: str, work_dir: str, jdbc_url: str | None = None,
-                  jdbc_properties: dict[str, str] | None = None) -> DataFrame:
+                  jdbc_properties: dict[str, str] | None = None, reporting_root: str | None = None) -> DataFrame:
     """Ingest every source, build the enriched table and the four dated marts, publish them.
 
     Every source passes the required-column gate first.  Cleaned taps are
     written by day and the enriched table is written once; the marts read it
-    back, so the expensive enrichment runs a single time.  Returns one row per
+    back, so the expensive enrichment runs a single time.  The marts go to
+    ``reporting_root``, by default a folder of ``work_dir``.  Returns one row per
     published table with its row count (and, for the feature mart, the
     saturated share).
     """
@@ -109,24 +144,22 @@ def batch_refresh(spark: SparkSession, base_dir: str, work_dir: str, jdbc_url: s
     enriched = spark.table(enriched_name)
 
     loaded_at = dt.datetime.now(dt.timezone.utc)
-    features = dated_marts.feature_mart(enriched)
-    saturation = Observation("saturation")
-    features = features.observe(saturation, F.count(F.lit(1)).alias("n"), F.sum("is_saturated").alias("s"))
     marts = {
         "dm_load": stamp(dated_marts.load_mart(enriched), loaded_at),
         "dm_punctuality": stamp(dated_marts.punctuality_mart(enriched), loaded_at),
         "dm_trend": stamp(dated_marts.trend_mart(enriched), loaded_at),
-        "dm_features": stamp(features, loaded_at),
+        "dm_features": stamp(dated_marts.feature_mart(enriched), loaded_at),
     }
-    version, counts = publish(spark, f"{work}/reporting", marts, jdbc_url, jdbc_properties)
-    n, s = saturation.get["n"], saturation.get["s"] or 0
-    share = (s * 100.0 / n) if n else 0.0
+    root = reporting_root or f"{work}/reporting"
+    version, counts = publish(spark, root, marts, jdbc_url, jdbc_properties)
+    share = saturated_share(read_published(spark, root, "dm_features", version))
     rows = [(name, version, int(counts[name]), share if name == "dm_features" else None) for name in marts]
     return spark.createDataFrame(rows, "table_name string, version string, n_rows bigint, saturated_share double")
 
 
 def profile_marts_refresh(spark: SparkSession, base_dir: str, work_dir: str, jdbc_url: str | None = None,
-                          jdbc_properties: dict[str, str] | None = None) -> DataFrame:
+                          jdbc_properties: dict[str, str] | None = None,
+                          reporting_root: str | None = None) -> DataFrame:
     """Load the profile, station and monthly sources, rebuild the four profile marts, publish atomically."""
     work = work_dir.rstrip("/")
     raw = {name: quality.read_checked(spark, base_dir, name)
@@ -145,6 +178,6 @@ def profile_marts_refresh(spark: SparkSession, base_dir: str, work_dir: str, jdb
         "dm_profile_features": stamp(profile_marts.profile_feature_mart(profile, monthly, raw["line_directory"]),
                                      loaded_at),
     }
-    version, counts = publish(spark, f"{work}/reporting", marts, jdbc_url, jdbc_properties)
+    version, counts = publish(spark, reporting_root or f"{work}/reporting", marts, jdbc_url, jdbc_properties)
     rows = [(name, version, int(counts[name])) for name in marts]
     return spark.createDataFrame(rows, "table_name string, version string, n_rows bigint")

@@ -465,7 +465,8 @@ def approx_network_coverage(taps: DataFrame, rsd: float = 0.01) -> DataFrame:
 
     With a relative standard deviation of 1%, an estimate falls outside 5% of
     the true count only at five standard deviations.  Sketches merge map-side,
-    so no distinct set of ids or days ever crosses the shuffle.
+    so no distinct set of ids or days ever crosses the shuffle.  ``taps`` may
+    hold repeated and restated rows, which don't change a distinct count.
     """
     station_day = F.xxhash64("station_id", "travel_date")
     return taps.groupBy("line_code").agg(

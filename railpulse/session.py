@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -81,3 +82,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder for one run of ``name`` under the checkpoint root."""
     return f"{checkpoint_root(spark).rstrip('/')}/railpulse/{name}/{uuid.uuid4().hex}"
+
+
+def table_folder(spark: SparkSession, base_dir: str, name: str) -> str:
+    """The lasting folder of table ``name`` built from the sources in ``base_dir``, the same in every session.
+
+    It lies under the setting ``spark.railpulse.tables.dir``, else under
+    ``spark.checkpoint.dir``; a session with neither keeps its tables in its own
+    checkpoint folder.
+    """
+    root = (spark.conf.get("spark.railpulse.tables.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+            or checkpoint_root(spark))
+    source = hashlib.sha256(base_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{root.rstrip('/')}/railpulse/tables/{source}/{name}"

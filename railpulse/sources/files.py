@@ -139,13 +139,12 @@ def nan_to_null(df: DataFrame) -> DataFrame:
 def export_records(df: DataFrame, json_path: str, csv_path: str | None = None) -> None:
     """Write JSON records with every field present (null included) and NaN as null.
 
-    Optionally the same rows go to ``csv_path`` as CSV with a header.
-    Both folders are replaced.
+    Optionally the same rows go to ``csv_path`` as CSV with a header, taken from
+    the JSON records, so ``df`` is computed once.  Both folders are replaced.
     """
-    clean = nan_to_null(df)
-    clean.write.mode("overwrite").option("ignoreNullFields", "false").json(json_path)
+    nan_to_null(df).write.mode("overwrite").option("ignoreNullFields", "false").json(json_path)
     if csv_path is not None:
-        clean.write.mode("overwrite").option("header", "true").csv(csv_path)
+        read_records(df.sparkSession, json_path, df.schema).write.mode("overwrite").option("header", "true").csv(csv_path)
 
 
 def read_records(spark: SparkSession, json_path: str, schema: T.StructType) -> DataFrame:

@@ -143,17 +143,18 @@ class TapStreamSink:
 
 
 def start_tap_stream(spark: SparkSession, source_path: str, out_dir: str, checkpoint_dir: str,
-                     max_files_per_trigger: int = 1, threshold: int = SATURATION_TAPS,
+                     batch_bytes: int = 8 * 1024 ** 3, threshold: int = SATURATION_TAPS,
                      available_now: bool = True):
     """Start the ingestion stream over the tap files under ``source_path``.
 
     ``checkpoint_dir`` records the files already committed; a restart with the
     same folder resumes after the last committed micro-batch.  With
-    ``available_now`` the query processes what is there, in micro-batches of
-    ``max_files_per_trigger`` files, and stops.
+    ``available_now`` the query processes what is there, in micro-batches of up
+    to ``batch_bytes`` of files (one larger file makes a batch of its own), and
+    stops.  A backlog of many small files therefore takes few batches.
     """
     sink = TapStreamSink(out_dir, threshold)
-    stream = (spark.readStream.schema(HOURLY_TAPS).option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = (spark.readStream.schema(HOURLY_TAPS).option("maxBytesPerTrigger", batch_bytes)
               .parquet(source_path))
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -161,9 +162,9 @@ def start_tap_stream(spark: SparkSession, source_path: str, out_dir: str, checkp
 
 
 def run_tap_stream(spark: SparkSession, source_path: str, out_dir: str, checkpoint_dir: str,
-                   max_files_per_trigger: int = 1, threshold: int = SATURATION_TAPS) -> TapStreamSink:
+                   batch_bytes: int = 8 * 1024 ** 3, threshold: int = SATURATION_TAPS) -> TapStreamSink:
     """Process everything available under ``source_path`` and wait for it to finish."""
-    query = start_tap_stream(spark, source_path, out_dir, checkpoint_dir, max_files_per_trigger, threshold)
+    query = start_tap_stream(spark, source_path, out_dir, checkpoint_dir, batch_bytes, threshold)
     query.awaitTermination()
     return TapStreamSink(out_dir, threshold)
 

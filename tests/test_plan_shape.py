@@ -19,6 +19,12 @@ JOBS = sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
               if fn.__module__ == jobs.__name__ and not name.startswith("_") and name not in WRITING_OR_TRAINING)
 
 
+@pytest.fixture(autouse=True)
+def marts_as_plans(monkeypatch):
+    """Marts return the rows to be stored, so that their own plans are seen."""
+    monkeypatch.setattr(jobs, "_replaced", lambda spark, base_dir, name, rows, out_dir=None: rows)
+
+
 def physical_plan(df) -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
@@ -83,7 +89,9 @@ def test_enrichment_windows_share_one_station_shuffle(spark, small_dir):
 
 
 def test_marts_without_series_columns_skip_the_station_shuffle(spark, small_dir):
-    for job, times in ((jobs.feature_mart, 0), (jobs.label_balance, 0), (jobs.trend_mart, 1)):
+    from railpulse.plans import inputs
+
+    for job, times in ((inputs.feature_mart, 0), (jobs.label_balance, 0), (jobs.trend_mart, 1)):
         plan = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("RepartitionByExpression [station_id") == times
 
