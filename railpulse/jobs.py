@@ -507,10 +507,14 @@ def export_mart(spark: SparkSession, base_dir: str, out_dir: str | None = None,
 # ---- streaming -------------------------------------------------------------------------------
 
 def _stream_taps(spark: SparkSession, base_dir: str) -> taps_stream.TapStreamSink:
-    """Bring the stored stream tables up to date: only files that arrived since the last call are read."""
-    root = table_folder(spark, base_dir, "tap_stream")
+    """Bring the stored stream tables up to date: only files that arrived since the last call are read.
+
+    When a file that was read has been written anew, its old rows no longer
+    hold: new stream tables start from all files there are.
+    """
     # A glob matches the table whether it is stored as one file or as a folder of part files.
     source = f"{base_dir.rstrip('/')}/hourly_taps.parquet*"
+    root = taps_stream.current_folder(spark, source, table_folder(spark, base_dir, "tap_stream"))
     return taps_stream.run_tap_stream(spark, source, f"{root}/out", f"{root}/checkpoint")
 
 

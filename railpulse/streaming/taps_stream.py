@@ -169,6 +169,32 @@ def run_tap_stream(spark: SparkSession, source_path: str, out_dir: str, checkpoi
     return TapStreamSink(out_dir, threshold)
 
 
+def current_folder(spark: SparkSession, source_path: str, root: str) -> str:
+    """The folder for the stream's tables and checkpoint: the one in use, or a new one once a file that was read is written anew.
+
+    The stream itself knows files by path only, but its log keeps the time at
+    which each was last written.  The first folder is ``root``, later ones are
+    numbered under it.  Files that were moved away since don't count.
+    """
+    try:
+        log = spark.read.text(f"{root}/{{checkpoint,later/*/checkpoint}}/sources/0")
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return root
+        raise
+    # Logs and listings may write one or three slashes after the scheme.
+    name = lambda path: F.regexp_replace(path, "^([a-z0-9]+):/+", "$1:/")
+    turn = F.expr("coalesce(try_cast(regexp_extract(_metadata.file_path, '/later/([0-9]+)/checkpoint/sources/0/[^/]+$') AS int), 0)")
+    read = (log.select(turn.alias("turn"), F.from_json("value", "path string, timestamp bigint").alias("f"))
+            .select("turn", name("f.path").alias("path"), "f.timestamp"))
+    last = read.agg(F.max("turn")).first()[0] or 0
+    there = (spark.read.format("binaryFile").load(source_path)
+             .select(name("_metadata.file_path").alias("path"), F.unix_millis("modificationTime").alias("written")))
+    rewritten = there.join(read.where(F.col("turn") == last), "path").where("written <> timestamp")
+    last += not rewritten.isEmpty()
+    return f"{root}/later/{last}" if last else root
+
+
 def read_current_taps(spark: SparkSession, sink: TapStreamSink) -> DataFrame:
     state = spark.read.schema(STATE_SCHEMA).parquet(sink.state_path)
     return state.select(*TAP_KEY, "n_taps", "received_at")

@@ -1,6 +1,8 @@
 """Tables that jobs keep between runs: marts, the station dimension and the tap stream's tables."""
 
 import datetime as dt
+import glob
+import shutil
 
 import pytest
 
@@ -60,3 +62,18 @@ def test_stream_reads_only_files_that_are_new(spark, tables):
     assert [r.n_taps for r in jobs.stream_hourly_taps(spark, tables).collect()] == [4000]
     batches = spark.read.text(f"{table_folder(spark, tables, 'tap_stream')}/checkpoint/commits").count()
     assert batches == 4, "two batches, each logged in two lines"
+
+
+def test_stream_starts_anew_when_a_file_is_rewritten(spark, tables):
+    source, part = f"{tables}/hourly_taps.parquet", f"{tables}/part"
+    tap = (dt.date(2024, 1, 1), 8, "801", 1, 6000, dt.datetime(2024, 1, 1, 9))
+    other = (dt.date(2024, 1, 2), 9, "802", 2, 70, dt.datetime(2024, 1, 2, 10))
+    last = (dt.date(2024, 1, 3), 9, "803", 3, 80, dt.datetime(2024, 1, 3, 10))
+    for k, rows in enumerate([[tap], [tap, other], [other, last], [other, last]]):
+        if k < 3:  # the last run finds the file as it was
+            write(spark, rows, schemas.HOURLY_TAPS, f"{part}{k}")
+            shutil.copyfile(glob.glob(f"{part}{k}/*.parquet")[0], source)
+        assert sorted(r.n_taps for r in jobs.stream_hourly_taps(spark, tables).collect()) == sorted(r[4] for r in rows)
+        assert jobs.stream_live_station_load(spark, tables).count() == len(rows)
+    batches = spark.read.text(f"{table_folder(spark, tables, 'tap_stream')}/later/2/checkpoint/commits").count()
+    assert batches == 2, "one batch, logged in two lines"
