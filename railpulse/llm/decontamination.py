@@ -5,6 +5,9 @@ least n + 1 - q (e + 1) of its q-grams with it, and the diagonals of those share
 q-grams lie within e of each other.  Shared q-grams are therefore counted in
 bands of diagonals, each overlapping the next by half; bands that reach the
 bound are aligned with the item, and passages within e edits are reported.
+
+Parts of longer items are found in the same way by overlapping segments, which
+join to regions as long as these keep to the edits for their own length.
 """
 
 from __future__ import annotations
@@ -17,7 +20,10 @@ from pyspark.sql import functions as F
 from railpulse.llm.text import characters, prepare
 
 Q = 8
+SHORT_Q = 4
 EDIT_SHARE = 0.1
+# Characters of the segments by which parts of items are found, and from one segment's start to the next.
+SEGMENT, STEP = 64, 16
 # Characters of benchmark items that tasks hold at a time; a larger benchmark is searched in blocks.
 BLOCK_CHARACTERS = 4_000_000
 FILTER_BITS = 20
@@ -32,77 +38,156 @@ def folded(points: np.ndarray) -> np.ndarray:
     return np.where(points < _FOLDED, _LOWER[np.minimum(points, _FOLDED - 1)], points)
 
 
-def grams(points: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the q-gram that starts at each position (the last q - 1 positions have none)."""
+def grams(points: np.ndarray, q: int = Q) -> np.ndarray:
+    """A 64-bit hash of the q-gram that starts at each position (the last q - 1 positions have none); q is a power of two."""
     h, width = points.astype(np.uint64) + np.uint64(1), 1
-    while width < Q:
+    while width < q:
         h = h[:-width] * np.uint64(pow(0x9E3779B97F4A7C15, width, 2**64)) + h[width:]
         width *= 2
     return h * np.uint64(0xFF51AFD7ED558CCD)
 
 
-class Items:
-    """A block of benchmark items, prepared for searching."""
+def allowed(length: int) -> int:
+    """Edits that a passage of so many characters may have."""
+    return int(length * EDIT_SHARE)
 
-    def __init__(self, ids: list[int], texts: list[str]):
-        points = [folded(np.frombuffer(t.encode("utf-32-le"), np.uint32)) for t in texts]
-        kept = [(i, p) for i, p in zip(ids, points) if len(p) >= Q]
-        self.ids, self.points = [i for i, _ in kept], [p for _, p in kept]
-        length = np.array([len(p) for p in self.points], np.int64)
-        self.edits = np.minimum(length * EDIT_SHARE, length // Q - 1).astype(np.int64)
-        self.least = length + 1 - Q * (self.edits + 1)
-        keys = [grams(p) for p in self.points]
+
+class Grams:
+    """The q-grams of some items, to find where rows of characters share them."""
+
+    def __init__(self, points: list[np.ndarray], q: int):
+        self.q, self.points = q, points
+        self.length = np.array([len(p) for p in points], np.int64)
+        keys = [grams(p, q) for p in points]
         flat = np.concatenate([*keys, np.zeros(0, np.uint64)])
         order = np.argsort(flat, kind="stable")
-        self.item = np.repeat(np.arange(len(keys)), length - Q + 1)[order]
+        self.item = np.repeat(np.arange(len(keys)), self.length - q + 1)[order]
         self.place = np.concatenate([*(np.arange(len(k)) for k in keys), np.zeros(0, np.int64)]).astype(np.int64)[order]
         self.keys, self.first, self.count = np.unique(flat[order], return_index=True, return_counts=True)
         self.filter = np.zeros(1 << FILTER_BITS, bool)
         self.filter[self.keys >> np.uint64(64 - FILTER_BITS)] = True
 
-    def found(self, points: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int, int, int, int]]:
-        """(row, item id, begin, end, edits) of the passages in rows of characters."""
-        if len(points) < Q or not self.ids:
-            return []
-        points = folded(points)
-        h = grams(points)
+    def shared(self, points: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Row, item, place in ``points``, place in the item and diagonal of each q-gram that folded rows share with an item."""
+        if len(points) < self.q or not self.points:
+            return (np.zeros(0, np.int64),) * 5
+        h = grams(points, self.q)
         at = np.flatnonzero(self.filter[h >> np.uint64(64 - FILTER_BITS)])
         key = np.minimum(np.searchsorted(self.keys, h[at]), len(self.keys) - 1)
         row = np.searchsorted(bounds, at, "right") - 1
-        hit = (self.keys[key] == h[at]) & (at + Q <= bounds[row + 1])
+        hit = (self.keys[key] == h[at]) & (at + self.q <= bounds[row + 1])
         at, key, row = at[hit], key[hit], row[hit]
         times = self.count[key]
         which = np.repeat(self.first[key] - np.cumsum(times) + times, times) + np.arange(times.sum())
-        item, row = self.item[which], np.repeat(row, times)
-        diagonal = np.repeat(at, times) - bounds[row] - self.place[which]
-        half = self.edits[item] + 1
+        row, at, place = np.repeat(row, times), np.repeat(at, times), self.place[which]
+        return row, self.item[which], at, place, at - bounds[row] - place
+
+    def near(self, shared: tuple[np.ndarray, ...], length: np.ndarray) -> list[tuple[int, int, int, int]]:
+        """(row, item, lowest and highest diagonal) where a passage of ``length`` characters of the item may stand."""
+        row, item, at, place, diagonal = shared
+        edits = (length * EDIT_SHARE).astype(np.int64)
+        least, half = length + 1 - self.q * (edits + 1), edits + 1
         # A band covers two half-widths from its first one on, so each q-gram counts in two bands.
-        band = diagonal // half + (1 << 33)
-        pair = row * len(self.ids) + item
+        band = diagonal // half[item] + (1 << 33)
+        pair = row * len(self.points) + item
         hits = np.concatenate([pair << 35 | band, pair << 35 | band - 1])
         codes, n = np.unique(hits, return_counts=True)
-        codes = codes[n >= self.least[(codes >> 35) % len(self.ids)]]
+        codes = codes[n >= least[(codes >> 35) % max(1, len(self.points))]]
         if not len(codes):
             return []
         # Common q-grams meet many times in one band: count the places in the item and in the row that take part.
         of = np.minimum(np.searchsorted(codes, hits), len(codes) - 1)
         part = codes[of] == hits
-        n = np.full(len(codes), len(points))
-        for place in (self.place[which], np.repeat(at, times)):
-            taken = np.unique(of[part] * (1 << 33) + np.tile(place, 2)[part]) >> 33
+        n = np.full(len(codes), len(at))
+        for where in (place, at):
+            taken = np.unique(of[part] * (1 << 33) + np.tile(where, 2)[part]) >> 33
             n = np.minimum(n, np.bincount(taken, minlength=len(codes)))
         pair, band = codes >> 35, (codes & ((1 << 35) - 1)) - (1 << 33)
-        full = n >= self.least[pair % len(self.ids)]
-        best: dict[tuple[int, int, int], tuple[int, int]] = {}
-        for p, b in zip(pair[full], band[full]):
-            row, item = divmod(int(p), len(self.ids))
-            half = int(self.edits[item]) + 1
-            text = points[bounds[row] : bounds[row + 1]]
-            edits, begin, end = aligned(self.points[item], text, int(b) * half - half, int(b + 2) * half + half)
-            if edits < half:
-                key = (row, self.ids[item], end)
-                best[key] = min(best.get(key, (edits, begin)), (edits, begin))
-        return sorted((row, i, begin, end, edits) for (row, i, end), (edits, begin) in best.items())
+        full = n >= least[pair % len(self.points)]
+        row, item = np.divmod(pair[full], len(self.points))
+        return list(zip(*(x.tolist() for x in (row, item, (band[full] - 1) * half[item], (band[full] + 3) * half[item]))))
+
+
+class Items:
+    """A block of benchmark items, prepared for searching."""
+
+    def __init__(self, ids: list[int], texts: list[str]):
+        points = [folded(np.frombuffer(t.encode("utf-32-le"), np.uint32)) for t in texts]
+        kept = [(i, p) for i, p in zip(ids, points) if len(p) >= Q]
+        # Short items with edits may share no q-gram of the usual length, so theirs are shorter.
+        short = [len(p) < Q * (allowed(len(p)) + 1) for _, p in kept]
+        self.parts = []
+        for few, q in ((False, Q), (True, SHORT_Q)):
+            some = [k for k, s in zip(kept, short) if s == few]
+            self.parts.append(([i for i, _ in some], Grams([p for _, p in some], q)))
+
+    def found(self, points: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int, int, int, int]]:
+        """(row, item id, begin, end, edits) of the passages in rows of characters."""
+        points, out = folded(points), set()
+        for ids, index in self.parts:
+            shared = index.shared(points, bounds)
+            best: dict[tuple[int, int], dict[int, tuple[int, int]]] = {}
+            for row, item, low, high in index.near(shared, index.length):
+                edits, begin, end = aligned(index.points[item], points[bounds[row] : bounds[row + 1]], low, high)
+                if edits <= allowed(len(index.points[item])):
+                    ends = best.setdefault((row, item), {})
+                    ends[end] = min(ends.get(end, (edits, begin)), (edits, begin))
+            hits: dict[tuple[int, int], set[tuple[int, int, int, int]]] = {}
+            for row, item, low, high in index.near(shared, np.minimum(index.length, SEGMENT)):
+                whole = [(begin, end) for end, (_, begin) in best.get((row, item), {}).items()]
+                text = points[bounds[row] : bounds[row + 1]]
+                hits.setdefault((row, item), set()).update(segments(index.points[item], text, low, high, whole))
+            out |= {(row, ids[item], begin, end, edits) for (row, item), ends in best.items() for end, (edits, begin) in ends.items()}
+            out |= {(row, ids[item], *region) for (row, item), some in hits.items()
+                    for region in joined(index.points[item], points[bounds[row] : bounds[row + 1]], sorted(some))}
+        return sorted(out)
+
+
+def segments(item: np.ndarray, text: np.ndarray, low: int, high: int, whole: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
+    """(place in the item, begin, end, edits) of the item's segments on these diagonals of ``text``, outside the ``whole`` copies."""
+    if len(item) <= SEGMENT:
+        return []
+    known = np.isin(grams(item), grams(text[max(0, low) : max(0, high + len(item))]))
+    known = np.concatenate([[0], np.cumsum(known)])
+    most, out = allowed(SEGMENT), []
+    for a in (*range(0, len(item) - SEGMENT, STEP), len(item) - SEGMENT):
+        if (known[a + SEGMENT - Q + 1] - known[a] < SEGMENT + 1 - Q * (most + 1)
+                or any(begin <= high + a and low + a + SEGMENT <= end for begin, end in whole)):
+            continue
+        edits, begin, end = aligned(item[a : a + SEGMENT], text, low + a, high + a)
+        if edits <= most and not any(begin < e and b < end for b, e in whole):
+            out.append((a, begin, end, edits))
+    return out
+
+
+def joined(item: np.ndarray, text: np.ndarray, hits: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int]]:
+    """Regions (begin, end, edits) of ``text`` made of segments of ``item`` found there, given as (place in the item, begin, end, edits).
+
+    A segment joins the region that it continues if the longer region keeps to
+    its edits.  At both ends a region takes in the characters that still agree.
+    """
+    regions: list[tuple[int, int, int, int, int]] = []
+    for a, begin, end, edits in hits:
+        for k, (first, last, b, e, _) in enumerate(regions):
+            if a > last or not b <= begin <= e:
+                continue
+            if a + SEGMENT <= last and end <= e:
+                break
+            start, most = begin - (a - first), allowed(a + SEGMENT - first)
+            n, b, e = aligned(item[first : a + SEGMENT], text, min(b, start) - most, max(b, start) + most)
+            if n <= most:
+                regions[k] = (first, a + SEGMENT, b, e, n)
+                break
+        else:
+            regions.append((a, a + SEGMENT, begin, end, edits))
+    out = set()
+    for first, last, begin, end, edits in regions:
+        while first and begin and item[first - 1] == text[begin - 1]:
+            first, begin = first - 1, begin - 1
+        while last < len(item) and end < len(text) and item[last] == text[end]:
+            last, end = last + 1, end + 1
+        out.add((begin, end, edits))
+    return sorted(out)
 
 
 def aligned(item: np.ndarray, text: np.ndarray, low: int, high: int) -> tuple[int, int, int]:
@@ -163,8 +248,10 @@ def blocks(benchmark: DataFrame) -> list:
 def contaminated_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Where benchmark items stand in documents: ``doc_id, item_id, begin, end, edits``.
 
-    A passage counts when at most a tenth of the item's characters have to be
-    edited; case and the kind of white space don't matter.  ``begin`` and
+    A passage counts when at most a tenth of its item's characters have to be
+    edited; case and the kind of white space don't matter.  Where a document
+    holds only part of an item, the part counts by the same measure if it has a
+    whole segment of the item; any copied run of 79 characters has one.  ``begin`` and
     ``end`` are code points of the document.  Items of fewer than eight
     characters say nothing about a document and are never found.  Null or empty
     texts hold no passages; rows that repeat each give their own.

@@ -24,7 +24,7 @@ def tokenizer_file(name: str) -> str:
 
 
 def contaminated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Benchmark items in documents with at most a tenth of their characters edited, with their places."""
+    """Benchmark items, and longer parts of them, in documents with at most a tenth of the characters edited."""
     return decontamination.contaminated_passages(read(spark, base_dir, "documents"), read(spark, base_dir, "benchmark"))
 
 

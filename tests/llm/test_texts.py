@@ -34,13 +34,29 @@ def test_passages_with_edits_are_found_and_others_not(spark, documents):
             4: items[5].upper().replace(" ", "\n"), 5: None, 6: "", 7: items[6][: len(items[6]) // 2]}
     benchmark = spark.createDataFrame([*items.items(), (50, None), (51, ""), (52, "short")], "item_id bigint, text string")
     got = decontamination.contaminated_passages(documents(docs.items()), benchmark).collect()
-    assert {(r.doc_id, r.item_id) for r in got} == {(0, 1), (1, 3), (4, 5)}
+    assert {(r.doc_id, r.item_id) for r in got} == {(0, 1), (1, 3), (4, 5), (7, 6)}
     exact = next(r for r in got if r.doc_id == 0)
     assert (docs[0][exact.begin : exact.end], exact.edits) == (items[1], 0)
-    assert {r.doc_id for r in decontamination.without_contaminated(documents(docs.items()), benchmark).collect()} == {2, 3, 5, 6, 7}
+    assert {r.doc_id for r in decontamination.without_contaminated(documents(docs.items()), benchmark).collect()} == {2, 3, 5, 6}
     assert decontamination.contaminated_passages(documents(docs.items()), benchmark.where("false")).count() == 0
 
 
+def test_parts_of_items_and_short_items_are_found(spark, documents):
+    rng = random.Random(6)
+    text = lambda n: " ".join("".join(rng.choice("abcdefghij") for _ in range(rng.randrange(2, 9))) for _ in range(n))
+    long, short = text(60), ["klmnopqrst", "uvwxyzklmnzyxwvutsrqpo"]
+    part = long[50:250]
+    edited = "".join("Z" if k % 20 == 10 else c for k, c in enumerate(part))
+    docs = {0: f"{text(9)}#{part}#{text(9)}", 1: f"#{edited}#", 2: f"{long[100:179]}", 3: long[100:150], 4: "é klmnoXqrst é",
+            5: "uvwxXzklmnzyxXvutsrqpo", 6: "kXmnoXqrst", 7: f"{part} {text(9)} {long}"}
+    benchmark = spark.createDataFrame(list(enumerate([long, *short])), "item_id bigint, text string")
+    got = decontamination.contaminated_passages(documents(docs.items()), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(0, 0), (1, 0), (2, 0), (4, 1), (5, 2), (7, 0), (7, 0)]
+    for r in got:
+        assert r.edits <= (r.end - r.begin + r.edits) / 10
+    assert all(r.end - r.begin >= 180 for r in got if r.doc_id in (0, 1))
+
+
 def test_personal_data_equals_brute_force(documents):
     texts = ["mail a.b@c-d.org, x@y z@1.2.3", "1.2.3.4.5.6.7.8 256.1.1.1 001.002.003.255 9.9.9", "4111 1111 1111 1111 and 4111111111111112",
              "+1 (017) 555-7713. +12 +33 1 23 45 67 89 (", "é😀 a@b.c 10.0.0.1", None, "", "1" * 20_000, "a@b" + ".c" * 3000]
