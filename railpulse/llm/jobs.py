@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railpulse.llm import (decontamination, exact_dedup, language_id, masked_lm, near_dedup, personal_data, pieces, quality,
-                           token_rollup, url_filter)
+from railpulse.llm import (decontamination, exact_dedup, language_id, line_dedup, masked_lm, near_dedup, periodic_runs, personal_data,
+                           pieces, quality, token_rollup, url_filter)
 
 # Sections of sites that the corpus takes (allow) or leaves out (block); the longest that fits a URL decides.
 SITE_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
@@ -83,3 +83,22 @@ def languages(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read(spark, base_dir, "documents")
     found = language_id.identified(docs, docs.where(~quality.held_out()), tokenizer_file("piece_bpe_32k.model"))
     return found.select("doc_id", quality.held_out().alias("held_out"), "lang_pred", "score")
+
+
+def uncommon_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's number of lines and of those that ten or more documents share, with a digest of the text without these."""
+    found = line_dedup.without_common_lines(read(spark, base_dir, "documents"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, the run with most periods, and digests of all runs and of the text without them."""
+    found = periodic_runs.periodic_runs(docs)
+    # Fractions compare exactly by their cross products; of equal ones the first stays.
+    best = F.reduce("runs", F.get("runs", F.lit(0)),
+                    lambda a, b: F.when(b["length"] * a["period"] > a["length"] * b["period"], b).otherwise(a))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return (found.withColumn("best", best)
+            .select("doc_id", F.size("runs").cast("bigint").alias("n_runs"), "best.start", "best.length", "best.period",
+                    F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+                    F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256")))

@@ -20,8 +20,9 @@ _random = np.random.default_rng(20240229)
 _STEP = 0x9E3779B97F4A7C15
 # A random value for each byte; A-Z share the values of a-z and white space counts as nothing.
 _BYTE_VALUES = _random.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BYTE_VALUES[65:91] = _BYTE_VALUES[97:123]
 _BYTE_VALUES[WHITE_SPACE] = 0
+CASED_VALUES = _BYTE_VALUES.copy()
+_BYTE_VALUES[65:91] = _BYTE_VALUES[97:123]
 
 
 def prepare(spark: SparkSession, rows: int = BATCH_ROWS) -> None:
@@ -88,8 +89,11 @@ def hashed_in_blocks(elements: np.ndarray, starts: np.ndarray, values) -> np.nda
     return np.concatenate(out)
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of each word (A-Z lower-cased, split at white space) and each row's bounds in them."""
+def word_hashes(data: np.ndarray, bounds: np.ndarray, values: np.ndarray = _BYTE_VALUES) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word (split at white space) and each row's bounds in them.
+
+    Words that differ only in the case of A-Z hash alike, unless ``values`` are :data:`CASED_VALUES`.
+    """
     first = ~WHITE_SPACE[data]
     opens = first[bounds[:-1][bounds[:-1] < len(data)]]
     first[1:] &= WHITE_SPACE[data[:-1]]
@@ -98,7 +102,7 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     if not len(starts):
         return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
     head = starts[0]  # only white space comes before the first word
-    return span_hashes(_BYTE_VALUES[data[head:]], starts - head), np.searchsorted(starts, bounds)
+    return span_hashes(values[data[head:]], starts - head), np.searchsorted(starts, bounds)
 
 
 def characters(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
