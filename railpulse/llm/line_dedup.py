@@ -41,10 +41,9 @@ def lines(text: Column) -> Column:
 
 def line_keys(text: Column, min_length: int) -> Column:
     """For each line, the hashes of its key: the line without outer white space and in lower case; null for shorter keys."""
-    def hashed(line: Column) -> Column:
-        key = lower_ascii(F.btrim(line, F.lit(TRIMMED)))
-        return F.when(F.char_length(key) >= min_length, F.struct(F.xxhash64(key).alias(LINE[0]), F.hash(key).alias(LINE[1])))
-    return F.transform(lines(text), hashed)
+    # One step at a time, as a step's result would be worked out again at each of its uses within a lambda.
+    keys = F.transform(F.transform(lines(text), lambda line: F.btrim(line, F.lit(TRIMMED))), lower_ascii)
+    return F.transform(keys, lambda key: F.when(F.char_length(key) >= min_length, F.struct(F.xxhash64(key).alias(LINE[0]), F.hash(key).alias(LINE[1]))))
 
 
 @dataclass
