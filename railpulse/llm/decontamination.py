@@ -52,6 +52,14 @@ def allowed(length: int) -> int:
     return int(length * EDIT_SHARE)
 
 
+def _run_starts(keys: np.ndarray, at: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First index and length of each run of the same q-gram at one place after another, as a repeated character makes them."""
+    opens = np.ones(len(keys), bool)
+    opens[1:] = (keys[1:] != keys[:-1]) | (at[1:] != at[:-1] + 1) | (owner[1:] != owner[:-1])
+    first = np.flatnonzero(opens)
+    return first, np.diff(first, append=len(keys))
+
+
 class Grams:
     """The q-grams of some items, to find where rows of characters share them."""
 
@@ -60,52 +68,59 @@ class Grams:
         self.length = np.array([len(p) for p in points], np.int64)
         keys = [grams(p, q) for p in points]
         flat = np.concatenate([*keys, np.zeros(0, np.uint64)])
-        order = np.argsort(flat, kind="stable")
-        self.item = np.repeat(np.arange(len(keys)), self.length - q + 1)[order]
-        self.place = np.concatenate([*(np.arange(len(k)) for k in keys), np.zeros(0, np.int64)]).astype(np.int64)[order]
-        self.keys, self.first, self.count = np.unique(flat[order], return_index=True, return_counts=True)
+        item = np.repeat(np.arange(len(keys)), self.length - q + 1)
+        place = np.concatenate([*(np.arange(len(k)) for k in keys), np.zeros(0, np.int64)]).astype(np.int64)
+        first, size = _run_starts(flat, place, item)
+        order = np.argsort(flat[first], kind="stable")
+        self.item, self.place, self.size = item[first][order], place[first][order], size[order]
+        self.keys, self.first, self.count = np.unique(flat[first][order], return_index=True, return_counts=True)
         self.filter = np.zeros(1 << FILTER_BITS, bool)
         self.filter[self.keys >> np.uint64(64 - FILTER_BITS)] = True
 
     def shared(self, points: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Row, item, place in ``points``, place in the item and diagonal of each q-gram that folded rows share with an item."""
+        """Row, item, place in the row, place in the item and the lengths of both runs, for each run of a q-gram that folded rows share with an item."""
         if len(points) < self.q or not self.points:
-            return (np.zeros(0, np.int64),) * 5
+            return (np.zeros(0, np.int64),) * 6
         h = grams(points, self.q)
         at = np.flatnonzero(self.filter[h >> np.uint64(64 - FILTER_BITS)])
         key = np.minimum(np.searchsorted(self.keys, h[at]), len(self.keys) - 1)
         row = np.searchsorted(bounds, at, "right") - 1
         hit = (self.keys[key] == h[at]) & (at + self.q <= bounds[row + 1])
         at, key, row = at[hit], key[hit], row[hit]
+        first, size = _run_starts(key, at, row)
+        at, key, row = at[first], key[first], row[first]
         times = self.count[key]
         which = np.repeat(self.first[key] - np.cumsum(times) + times, times) + np.arange(times.sum())
-        row, at, place = np.repeat(row, times), np.repeat(at, times), self.place[which]
-        return row, self.item[which], at, place, at - bounds[row] - place
+        row, at, size = np.repeat(row, times), np.repeat(at, times), np.repeat(size, times)
+        return row, self.item[which], at - bounds[row], self.place[which], size, self.size[which]
 
     def near(self, shared: tuple[np.ndarray, ...], length: np.ndarray) -> list[tuple[int, int, int, int]]:
         """(row, item, lowest and highest diagonal) where a passage of ``length`` characters of the item may stand."""
-        row, item, at, place, diagonal = shared
+        row, item, at, place, many, own = shared
         edits = (length * EDIT_SHARE).astype(np.int64)
         least, half = length + 1 - self.q * (edits + 1), edits + 1
-        # A band covers two half-widths from its first one on, so each q-gram counts in two bands.
-        band = diagonal // half[item] + (1 << 33)
-        pair = row * len(self.points) + item
-        hits = np.concatenate([pair << 35 | band, pair << 35 | band - 1])
-        codes, n = np.unique(hits, return_counts=True)
-        codes = codes[n >= least[(codes >> 35) % max(1, len(self.points))]]
-        if not len(codes):
+        # A band covers two half-widths from its first one on, so each q-gram counts in two bands; two runs meet on a range of diagonals.
+        low, high = (at - place - own + 1) // half[item] - 1, (at - place + many - 1) // half[item]
+        times = high - low + 1
+        band = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
+        hits = np.repeat((row * len(self.points) + item) << 35, times) | band + (1 << 33)
+        codes, of = np.unique(hits, return_inverse=True)
+        enough = np.bincount(of, np.repeat(np.minimum(many, own), times), len(codes)) >= least[(codes >> 35) % max(1, len(self.points))]
+        if not enough.any():
             return []
         # Common q-grams meet many times in one band: count the places in the item and in the row that take part.
-        of = np.minimum(np.searchsorted(codes, hits), len(codes) - 1)
-        part = codes[of] == hits
-        n = np.full(len(codes), len(at))
-        for where in (place, at):
-            taken = np.unique(of[part] * (1 << 33) + np.tile(where, 2)[part]) >> 33
-            n = np.minimum(n, np.bincount(taken, minlength=len(codes)))
-        pair, band = codes >> 35, (codes & ((1 << 35) - 1)) - (1 << 33)
-        full = n >= least[pair % len(self.points)]
-        row, item = np.divmod(pair[full], len(self.points))
-        return list(zip(*(x.tolist() for x in (row, item, (band[full] - 1) * half[item], (band[full] + 3) * half[item]))))
+        part = np.flatnonzero(enough[of])
+        which = np.repeat(np.arange(len(row)), times)[part]
+        for where, size in ((place, own), (at, many)):
+            taken, first = np.unique(of[part] << 33 | where[which], return_index=True)
+            enough &= np.bincount(taken >> 33, size[which[first]], len(codes)) >= least[(codes >> 35) % len(self.points)]
+        codes = codes[enough]
+        # Bands side by side are searched as one.
+        opens = np.diff(codes, prepend=-9) != 1
+        first, last = codes[opens], codes[np.append(opens[1:], True)[: len(codes)]]
+        row, item = np.divmod(first >> 35, len(self.points))
+        low, high = ((c & ((1 << 35) - 1)) - (1 << 33) for c in (first, last))
+        return list(zip(*(x.tolist() for x in (row, item, (low - 1) * half[item], (high + 3) * half[item]))))
 
 
 class Items:
@@ -195,6 +210,8 @@ def aligned(item: np.ndarray, text: np.ndarray, low: int, high: int) -> tuple[in
     wide = high - low + 1
     padded = np.full(len(item) + wide, 2**32 - 1, np.uint32)
     a, b = max(0, low), min(len(text), low + len(padded))
+    if a >= b:  # no text on these diagonals
+        return len(item), 0, 0
     padded[a - low : b - low] = text[a:b]
     same = padded.tobytes().find(item.tobytes())
     if same >= 0 and same % 4 == 0:  # an unedited copy needs no table of costs

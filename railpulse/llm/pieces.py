@@ -21,8 +21,9 @@ from railpulse.llm.text import hashed_in_blocks, mixed, prepare, slices
 SPACE = 0x2581  # the character that stands for a space in pieces
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 NONE = np.iinfo(np.int32).max  # the rank of a pair that doesn't merge
-SLICE = 1 << 21
-BATCH_ROWS = 1000  # the more words at a time, the fewer are merged again
+# The more words at a time, the fewer are merged again, but the more memory a worker takes.
+SLICE = 1 << 20
+BATCH_ROWS = 500
 
 
 def _slot(key: np.ndarray) -> np.ndarray:
@@ -55,6 +56,7 @@ class Pieces:
         for s, i in symbols.items():
             if len(s) == 1:
                 self.symbol[ord(s)] = i
+        self.letters = {i: s for s, i in symbols.items() if i >= self.size}
         # A pair's rank is the place of the joined piece's score; equal scores share a rank.
         score = {p: -proto.pieces[i].score for p, i in ids.items()}
         place = {s: k for k, s in enumerate(sorted(set(score.values())))}
@@ -147,8 +149,7 @@ class Pieces:
     def _with_bytes(self, word: np.ndarray, symbol: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
         odd = (symbol < 0) | (symbol >= self.size)
         if odd.any():
-            alone = {i: c for c, i in zip(range(0x110000), self.symbol) if i >= self.size} if (symbol >= self.size).any() else {}
-            spelt = [chr(-1 - s if s < 0 else alone[s]).encode() for s in symbol[odd]]
+            spelt = [(chr(-1 - s) if s < 0 else self.letters[s]).encode() for s in symbol[odd].tolist()]
             times = np.ones(len(symbol), np.int64)
             times[odd] = [len(s) for s in spelt]
             word, symbol, odd = (np.repeat(a, times) for a in (word, symbol, odd))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,6 +34,14 @@ def prepare(spark: SparkSession, rows: int = BATCH_ROWS) -> None:
         spark.conf.set(setting, rows)
 
 
+def release_memory() -> None:
+    """Give memory that this process has freed back to the system, where the C library can."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def _powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
     out[0] = 1
@@ -64,6 +73,7 @@ def slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[np.ndarr
         last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + most, "right")) - 1)
         yield data[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first]
         first = last
+    release_memory()  # workers live on after the batch, often beside others
 
 
 def span_hashes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:

@@ -57,6 +57,14 @@ def test_parts_of_items_and_short_items_are_found(spark, documents):
     assert all(r.end - r.begin >= 180 for r in got if r.doc_id in (0, 1))
 
 
+def test_repeated_characters_neither_crash_nor_stall(spark, documents):
+    benchmark = spark.createDataFrame([(1, "Fill in: " + "_" * 90 + " and sign."), (2, "-" * 120)], "item_id bigint, text string")
+    docs = {1: "-" * 100_000, 2: "-" * 115 + " then text", 3: "text, then " + "_" * 1000, 4: "_" * 30 + " or " + "-" * 30,
+            5: "So: fill in: " + "_" * 90 + " and sign. Thanks", 6: "a-b " * 3000}
+    got = {(r.doc_id, r.item_id) for r in decontamination.contaminated_passages(documents(docs.items()), benchmark).collect()}
+    assert got == {(1, 2), (2, 2), (3, 1), (5, 1)}
+
+
 def test_personal_data_equals_brute_force(documents):
     texts = ["mail a.b@c-d.org, x@y z@1.2.3", "1.2.3.4.5.6.7.8 256.1.1.1 001.002.003.255 9.9.9", "4111 1111 1111 1111 and 4111111111111112",
              "+1 (017) 555-7713. +12 +33 1 23 45 67 89 (", "é😀 a@b.c 10.0.0.1", None, "", "1" * 20_000, "a@b" + ".c" * 3000]
