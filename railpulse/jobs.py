@@ -1,9 +1,8 @@
 """Runnable jobs: each takes a session and the folder holding the source tables.
 
-Jobs that keep a table (ingestion, the station dimension, the marts, the tap
+Jobs that keep a table (ingestion, enrichment, the marts, exports, the tap
 stream) write it to a lasting place that later sessions find and return the rows
-read back; a new run replaces the table's current version.  The tap files by
-day, the enriched table and exports go to a fresh folder unless one is given.
+read back; a new run replaces the table's current version.
 All other jobs return their result DataFrame lazily.
 """
 
@@ -16,14 +15,18 @@ from pyspark.sql import functions as F
 
 from railpulse import schemas
 from railpulse.functions.labels import variation_alert
-from railpulse.operators import paging, quality, windows
+from railpulse.operators import paging, quality, reach, windows
+from railpulse.operators.fare_zones import zone_load
+from railpulse.operators.feed_files import trace_files, traced_quarantine
 from railpulse.operators.joins import decode_codes
+from railpulse.operators.network_map import check_map
 from railpulse.operators.profile import FEED_HEADER_RULES, distinct_stations, normalize_headers
 from railpulse.operators.stations import clean_registry, resolve_station_names
 from railpulse.operators.taps import current_taps, good_taps, quarantined_taps
 from railpulse.operators.windows import (first_per_group, hour_gaps, moving_average, neighbour_values,
                                          next_hour_label, week_over_week)
-from railpulse.plans import forecast, inputs, profile_marts, refresh, reports
+from railpulse.plans import (dated_marts, forecast, hourly_forecast, inputs, pages, priorities, profile_marts,
+                             refresh, reports, training_set)
 from railpulse.session import run_folder, table_folder
 from railpulse.sources import files
 from railpulse.sources.tables import read_source, read_sources
@@ -46,11 +49,12 @@ def _replaced(spark: SparkSession, base_dir: str, name: str, rows: DataFrame, ou
 
 def ingest_hourly_taps(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate taps, quarantine bad rows, keep the current count per key, write by day."""
-    out_dir = out_dir or run_folder(spark, "ingest_hourly_taps")
     raw = quality.read_checked(spark, base_dir, "hourly_taps")
-    files.write_parquet(quarantined_taps(raw), f"{out_dir}/quarantine")
-    files.write_by_day(current_taps(good_taps(raw)), f"{out_dir}/taps", cluster_cols=("line_code", "station_id"))
-    return spark.read.schema(schemas.CURRENT_TAPS).parquet(f"{out_dir}/taps").select(*TAP_COLUMNS)
+    root = out_dir or table_folder(spark, base_dir, "hourly_taps")
+    rows = files.laid_out_by_day(current_taps(good_taps(raw)), cluster_cols=("line_code", "station_id"))
+    version, _ = refresh.publish(spark, root, {"quarantine": quarantined_taps(raw), "taps": rows},
+                                 partition_by={"taps": files.DAY_FOLDERS})
+    return refresh.read_published(spark, root, "taps", version).select(*TAP_COLUMNS)
 
 
 def ingest_slot_profile(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -100,12 +104,17 @@ def check_required_columns(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def enrich_hourly_taps(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                        database: str = "railpulse") -> DataFrame:
-    """Build the enriched table and save it as an external catalog table."""
-    out_dir = out_dir or run_folder(spark, "enrich_hourly_taps")
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    name = files.save_table(inputs.enriched(spark, base_dir, partitions=n), database, "enriched_taps", out_dir,
-                            bucket_by=("station_id", n), database_location=f"{out_dir}_catalog")
-    return spark.table(name)
+    """Build the enriched table and save it as an external catalog table.
+
+    The catalog entry moves to the new version of the table; later sessions read
+    the same version with ``refresh.read_published``.
+    """
+    root = (out_dir or table_folder(spark, base_dir, "enriched_taps")).rstrip("/")
+    n, version = refresh.shuffle_partitions(spark), refresh.new_version()
+    files.save_table(inputs.enriched(spark, base_dir, partitions=n), database, "enriched_taps",
+                     f"{root}/version={version}/enriched_taps", bucket_by=("station_id", n), database_location=f"{root}_catalog")
+    refresh.commit(spark, root, version)
+    return files.read_table(spark, database, "enriched_taps")
 
 
 def load_mart(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -424,8 +433,42 @@ def load_punctuality_correlation(spark: SparkSession, base_dir: str) -> DataFram
     return reports.load_punctuality_correlation(inputs.enriched(spark, base_dir, series=False))
 
 
+def action_priorities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly hours in which crowded stations meet unpunctual lines, most urgent first."""
+    return priorities.action_priorities(inputs.enriched(spark, base_dir, series=False))
+
+
+def late_travellers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated late travellers per month and line, with the published share of late trains."""
+    return priorities.late_travellers(inputs.enriched(spark, base_dir, series=False), inputs.monthly_punctuality(spark, base_dir))
+
+
+def fare_zone_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily taps per fare zone, each station in the zone that it had on the day."""
+    versions = clean_registry(quality.read_checked(spark, base_dir, "station_registry"))
+    return zone_load(inputs.taps(spark, base_dir), versions)
+
+
+def station_reach_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """About how many stations were in use per week, month and year, from stored daily summaries."""
+    daily = _replaced(spark, base_dir, "daily_stations", reach.daily_stations(inputs.taps(spark, base_dir)))
+    return reach.stations_by_period(daily)
+
+
 # ---- quality ---------------------------------------------------------------------------------
 
+def trace_feed_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each feed file delivered: rows, bad, current and replayed ones; bad rows are stored with their file."""
+    raw, tap_files = quality.read_checked(spark, base_dir, "hourly_taps"), read_source(spark, base_dir, "tap_files")
+    _replaced(spark, base_dir, "traced_quarantine", traced_quarantine(raw, tap_files))
+    return trace_files(raw, tap_files)
+
+
+def check_network_map(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Taps on lines that don't serve the station that day, and mapped stops without taps."""
+    return check_map(inputs.taps(spark, base_dir), read_source(spark, base_dir, "line_stations"))
+
+
 def key_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stations with several registry rows and tap stations missing from the registry."""
     return quality.key_violations(inputs.taps(spark, base_dir), read_source(spark, base_dir, "station_registry"))
@@ -492,16 +535,43 @@ def feature_mart_page(spark: SparkSession, base_dir: str, line: str | None = Non
     return paging.browse(inputs.feature_mart(spark, base_dir), "features", page_no, size, line_code=line)
 
 
+def station_page(spark: SparkSession, base_dir: str, page_no: int = 1, size: int = 100) -> DataFrame:
+    """A page of the current stations, by id."""
+    rows = inputs.stations(spark, base_dir).select("station_id", "station_name", "town", "fare_zone", "accessibility", "geopoint")
+    return paging.browse(rows, "stations", page_no, size)
+
+
+def slot_profile_page(spark: SparkSession, base_dir: str, line: str | None = None, page_no: int = 1,
+                      size: int = 100) -> DataFrame:
+    """A page of the clean slot profile, by station and slot."""
+    return paging.browse(inputs.profile(spark, base_dir), "profile", page_no, size, line_code=line)
+
+
+def monthly_punctuality_page(spark: SparkSession, base_dir: str, line: str | None = None, page_no: int = 1,
+                             size: int = 100) -> DataFrame:
+    """A page of the monthly punctuality rows, newest month first, optionally for one line letter."""
+    return paging.browse(inputs.monthly_punctuality(spark, base_dir), "monthly_punctuality", page_no, size, line_letter=line)
+
+
+def publish_mart_pages(spark: SparkSession, base_dir: str, size: int = 5000) -> DataFrame:
+    """Store the four dated marts as numbered pages, which ``pages.read_page`` reads one by one; returns their list."""
+    paging.check_page_request(1, size)
+    folder = run_folder(spark, "enriched_for_pages")
+    files.write_parquet(inputs.enriched(spark, base_dir), folder)
+    return pages.publish_pages(spark, table_folder(spark, base_dir, "mart_pages"), dated_marts.all_marts(spark.read.parquet(folder)), size)
+
+
 PUNCTUALITY_MART_SCHEMA = "travel_date date, line_code string, line_letter string, on_time_pct double, " \
                           "n_delays bigint, delay_min double, punct_rank int"
 
 
 def export_mart(spark: SparkSession, base_dir: str, out_dir: str | None = None, with_csv: bool = True) -> DataFrame:
     """Export the punctuality mart as JSON records (and CSV), returning the records read back."""
-    out_dir = out_dir or run_folder(spark, "export_mart")
-    files.export_records(inputs.punctuality_mart(spark, base_dir), f"{out_dir}/json",
-                         f"{out_dir}/csv" if with_csv else None)
-    return spark.read.schema(PUNCTUALITY_MART_SCHEMA).json(f"{out_dir}/json")
+    root, version = out_dir or table_folder(spark, base_dir, "punctuality_export"), refresh.new_version()
+    folder = f"{root.rstrip('/')}/version={version}"
+    files.export_records(inputs.punctuality_mart(spark, base_dir), f"{folder}/json", f"{folder}/csv" if with_csv else None)
+    refresh.commit(spark, root, version)
+    return spark.read.schema(PUNCTUALITY_MART_SCHEMA).json(f"{folder}/json")
 
 
 # ---- streaming -------------------------------------------------------------------------------
@@ -545,6 +615,24 @@ def approx_hourly_load_quantiles(spark: SparkSession, base_dir: str) -> DataFram
     return reports.approx_hourly_load_quantiles(inputs.taps(spark, base_dir))
 
 
+def next_hour_training_set(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Features known at each hour with the next hour's saturation as label, stored for training."""
+    rows = training_set.next_hour_training_set(inputs.taps(spark, base_dir), inputs.lines(spark, base_dir),
+                                               quality.read_checked(spark, base_dir, "punctuality_daily"))
+    return _replaced(spark, base_dir, "next_hour_training_set", rows)
+
+
+def forecast_hourly_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Next week's expected taps per station, line and hour; logs the error of the same forecast for the last known week."""
+    folder = run_folder(spark, "taps_for_forecast")
+    inputs.taps(spark, base_dir).drop("received_at").write.parquet(folder)
+    taps = spark.read.parquet(folder)
+    errors = hourly_forecast.forecast_errors(taps)
+    if errors is not None:
+        log.info("forecast of the last known week: %.0f taps off in total, repeating the week before: %.0f", *errors)
+    return hourly_forecast.weekly_forecast(taps)
+
+
 def saturation_forecast_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train on the earlier dates of the feature mart, return scores for the later dates."""
 
@@ -571,6 +659,19 @@ def batch_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
                                  reporting_root=table_folder(spark, base_dir, "dated_marts"))
 
 
+def slot_marts_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rebuild the four marts of the slot profile and monthly punctuality together; returns the rows that each holds."""
+    profile, monthly = inputs.profile(spark, base_dir), inputs.monthly_punctuality(spark, base_dir)
+    marts = {
+        "top_load_mart": profile_marts.top_load_mart(profile),
+        "monthly_punctuality_mart": profile_marts.monthly_punctuality_mart(monthly),
+        "station_totals": profile_marts.station_totals(profile),
+        "slot_feature_mart": profile_marts.slot_feature_mart(profile),
+    }
+    _, counts = refresh.publish(spark, table_folder(spark, base_dir, "slot_marts"), marts)
+    return spark.createDataFrame(list(counts.items()), "mart string, n_rows bigint")
+
+
 def profile_marts_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the profile-model sources, rebuild the profile marts and publish them atomically."""
     return refresh.profile_marts_refresh(spark, base_dir, run_folder(spark, "profile_marts_refresh"),

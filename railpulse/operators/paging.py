@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +18,9 @@ STANDARD_ORDERS = {
     "punctuality": ["travel_date desc", "punct_rank", "line_code"],
     "trend": ["travel_date desc", "line_code", "station_id"],
     "features": ["travel_date desc", "hour desc", "is_saturated desc", "line_code", "station_id"],
-    "stations": ["station_id", "updated_at"],
+    "stations": ["station_id"],
     "profile": ["station_id", "slot", "line_code", "day_type", "station_name", "pct"],
-    "monthly_punctuality": ["month desc", "line_letter", "line_name"],
+    "monthly_punctuality": ["month desc", "line_letter", "line_name", "on_time_pct", "on_time_ratio"],
 }
 
 
@@ -79,10 +77,6 @@ def page_info(spark: SparkSession, df: DataFrame, page_no: int = 1, size: int =
                         n_pages.cast("long").alias("n_pages"))
 
 
-def page_count(total: int, size: int) -> int:
-    return 0 if total == 0 else math.ceil(total / size)
-
-
 _LOAD_MART = """load AS (
 SELECT line_code, station_id, station_name, hour, dow, day_name, avg(n_taps) AS n_avg,
        max(n_taps) AS n_max, min(n_taps) AS n_min, count(*) AS n_obs

@@ -60,12 +60,12 @@ def resolve_station_names(tap_stations: DataFrame, aliases: DataFrame, stations:
     """A display name for every station id of ``tap_stations``.
 
     The smallest alias name of the id wins, else the registry's current name
-    when it is not blank, else the id as decimal text; ``label_source`` says
+    as stored when it is not blank, else the id as decimal text; ``label_source`` says
     which.  Aliases are reduced to one row per id before the join.
     """
     ids = tap_stations.select("station_id").where(F.col("station_id").isNotNull()).distinct()
     alias = aliases.groupBy("station_id").agg(F.min("station_name").alias("alias_name"))
-    registry = stations.select("station_id", blank_to_null("station_name").alias("registry_name"))
+    registry = stations.select("station_id", F.when(blank_to_null("station_name").isNotNull(), F.col("station_name")).alias("registry_name"))
     joined = ids.join(alias, "station_id", "left").join(registry, "station_id", "left")
     label = F.coalesce("alias_name", "registry_name", F.col("station_id").cast("string"))
     source = (F.when(F.col("alias_name").isNotNull(), "alias")
@@ -107,7 +107,7 @@ aliases AS (
   SELECT station_id, min(trim(station_name)) AS alias_name FROM slot_profile
   WHERE station_id IS NOT NULL AND nullif(trim(station_name), '') IS NOT NULL GROUP BY station_id)
 SELECT t.station_id,
-       coalesce(a.alias_name, nullif(trim(s.station_name), ''), CAST(t.station_id AS VARCHAR)) AS station_label,
+       coalesce(a.alias_name, CASE WHEN trim(s.station_name) <> '' THEN s.station_name END, CAST(t.station_id AS VARCHAR)) AS station_label,
        CASE WHEN a.alias_name IS NOT NULL THEN 'alias'
             WHEN nullif(trim(s.station_name), '') IS NOT NULL THEN 'registry' ELSE 'id' END AS label_source
 FROM (SELECT DISTINCT station_id FROM current_taps) t

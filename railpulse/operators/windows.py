@@ -46,13 +46,6 @@ def rank_by_value(df: DataFrame, by: list[str], value: str, name: str, descendin
     return df.join(value_ranks(df, by, value, name, descending, dense), [*by, value], "left")
 
 
-def lag_rows(df: DataFrame, partition: list[str], order: list[str], value: str, offset: int,
-             name: str) -> DataFrame:
-    """``value`` of the row ``offset`` rows earlier in the series (null when none)."""
-    w = Window.partitionBy(*partition).orderBy(*order)
-    return df.withColumn(name, F.lag(value, offset).over(w))
-
-
 def change_pct(n, prev):
     """(n - prev) / prev * 100, or 0 when prev is null or 0."""
     n, prev = F.col(n), F.col(prev)
@@ -66,11 +59,6 @@ def shift(df: DataFrame, partition: list[str], order: list[str], value: str, off
     return df.withColumn(name, moved)
 
 
-def sequence(df: DataFrame, partition: list[str], order: list[str], name: str = "seq") -> DataFrame:
-    w = Window.partitionBy(*partition).orderBy(*order)
-    return df.withColumn(name, F.row_number().over(w))
-
-
 def week_over_week(taps: DataFrame) -> DataFrame:
     """Each count against the same station, line and hour exactly seven days earlier."""
     w = (Window.partitionBy("station_id", "line_code", "hour")

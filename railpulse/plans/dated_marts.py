@@ -56,6 +56,12 @@ def feature_mart(enriched: DataFrame, threshold: int = SATURATION_TAPS) -> DataF
         is_saturated("n_taps", threshold).alias("is_saturated"))
 
 
+def all_marts(enriched: DataFrame) -> dict[str, DataFrame]:
+    """The four marts by name."""
+    return {"load_mart": load_mart(enriched), "punctuality_mart": punctuality_mart(enriched),
+            "trend_mart": trend_mart(enriched), "feature_mart": feature_mart(enriched)}
+
+
 _LOAD_MART_BODY = """
 SELECT line_code, station_id, station_name, hour, dow, day_name, avg(n_taps) AS n_avg,
        max(n_taps) AS n_max, min(n_taps) AS n_min, count(*) AS n_obs

@@ -44,7 +44,7 @@ def monthly_punctuality_mart(monthly: DataFrame, keys: list[str] = ("month", "li
     agg = monthly.groupBy(*keys).agg(F.avg("on_time_pct").alias("on_time_avg"))
     if not ranked:
         return agg
-    w = Window.orderBy(F.asc("on_time_avg"), *[F.asc_nulls_last(k) for k in keys])
+    w = Window.orderBy(comparable("on_time_avg").asc(), *[F.asc_nulls_last(k) for k in keys])
     return agg.withColumn("worst_order", F.row_number().over(w))
 
 

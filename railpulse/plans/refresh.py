@@ -44,26 +44,32 @@ def stamp(df: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
 
 
 def publish(spark: SparkSession, reporting_root: str, tables: dict[str, DataFrame],
-            jdbc_url: str | None = None, jdbc_properties: dict[str, str] | None = None) -> tuple[str, dict]:
+            jdbc_url: str | None = None, jdbc_properties: dict[str, str] | None = None,
+            partition_by: dict[str, tuple[str, ...]] | None = None) -> tuple[str, dict]:
     """Write every table into a new version, then commit the version.
 
-    Returns the version and, per table, the rows written, which the files' own
+    ``partition_by`` names the folder columns of tables that have some.  Returns the version and, per table, the rows written, which the files' own
     metadata gives.
     """
     version = new_version()
     root = f"{reporting_root.rstrip('/')}/version={version}"
     counts = {}
     for name, df in tables.items():
-        files.write_parquet(df, f"{root}/{name}")
+        files.write_parquet(df, f"{root}/{name}", (partition_by or {}).get(name, ()))
         counts[name] = spark.read.parquet(f"{root}/{name}").count()
     if jdbc_url is not None:
         for name in tables:
             files.write_jdbc(spark.read.parquet(f"{root}/{name}"), jdbc_url, name, jdbc_properties)
-    spark.createDataFrame([(version, dt.datetime.now(dt.timezone.utc))], "version string, committed_at timestamp") \
-        .coalesce(1).write.mode("overwrite").parquet(f"{root}/{COMMIT_MARKER}")
+    commit(spark, reporting_root, version)
     return version, counts
 
 
+def commit(spark: SparkSession, reporting_root: str, version: str) -> None:
+    """Make a version that is wholly written the current one."""
+    row = spark.createDataFrame([(version, dt.datetime.now(dt.timezone.utc))], "version string, committed_at timestamp")
+    row.coalesce(1).write.mode("overwrite").parquet(f"{reporting_root.rstrip('/')}/version={version}/{COMMIT_MARKER}")
+
+
 def latest_version(spark: SparkSession, reporting_root: str) -> str | None:
     """The newest committed version under ``reporting_root`` (a one-number aggregate), or None before the first."""
     try:

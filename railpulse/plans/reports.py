@@ -22,7 +22,8 @@ from railpulse.operators.stations import STATIONS_SQL_CTE
 from railpulse.operators.taps import CURRENT_TAPS_SQL_CTE
 from railpulse.plans.dated_marts import (_FEATURE_MART_BODY, _LOAD_MART_BODY, _PUNCTUALITY_MART_BODY,
                                          _TREND_MART_BODY)
-from railpulse.plans.profile_marts import SLOT_LOAD_SQL_CHAIN, _DAY_TYPE_MART_BODY, _SLOT_FEATURE_MART_BODY
+from railpulse.plans.profile_marts import (SLOT_LOAD_SQL_CHAIN, _DAY_TYPE_MART_BODY, _SLOT_FEATURE_MART_BODY,
+                                           comparable)
 from railpulse.sqltext import with_ctes
 
 
@@ -47,7 +48,7 @@ def line_day_detail(profile: DataFrame, k: int = 30) -> DataFrame:
     agg = profile.groupBy("line_code", "day_type").agg(
         F.avg("pct").alias("pct_avg"), F.max("pct").alias("pct_max"),
         F.count_distinct("station_id").alias("n_stations"))
-    return agg.orderBy(F.desc("pct_avg"), "line_code", "day_type").limit(k)
+    return agg.orderBy(comparable("pct_avg").desc(), "line_code", "day_type").limit(k)
 
 
 def saturated_stations(profile: DataFrame, threshold: float = 7.0) -> DataFrame:
@@ -91,7 +92,7 @@ def top_stations(profile: DataFrame, stations: DataFrame, k: int = 50) -> DataFr
         F.count(F.lit(1)).alias("n_rows"), F.avg("pct").alias("pct_avg"), F.max("pct").alias("pct_max"))
     names = stations.select("station_id", "station_name")
     joined = per_station.join(names, "station_id", "inner")
-    return (joined.orderBy(F.desc("pct_avg"), "station_id").limit(k)
+    return (joined.orderBy(comparable("pct_avg").desc(), "station_id").limit(k)
             .select("station_id", "station_name", "n_rows", "pct_avg", "pct_max"))
 
 

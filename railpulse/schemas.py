@@ -71,6 +71,22 @@ SOURCES = {
     "archive_links": ARCHIVE_LINKS,
 }
 
+# Tables about the network and the feed itself. They may be absent, so ingestion doesn't depend on them.
+LINE_STATIONS = T.StructType([
+    T.StructField("station_id", T.LongType()),
+    T.StructField("line_code", T.StringType()),
+    T.StructField("served_from", T.DateType()),
+    T.StructField("served_to", T.DateType()),
+])
+
+TAP_FILES = T.StructType([
+    T.StructField("file_id", T.LongType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("opened_at", T.TimestampType()),
+])
+
+SIDE_SOURCES = {"line_stations": LINE_STATIONS, "tap_files": TAP_FILES}
+
 # Columns each source must carry before it may be ingested.
 REQUIRED_COLUMNS = {
     "hourly_taps": ["travel_date", "hour", "line_code", "station_id", "n_taps"],

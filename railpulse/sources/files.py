@@ -38,14 +38,16 @@ def read_delimited_lenient(spark: SparkSession, path: str, columns: list[str],
     return raw.where(F.col(SPARE_COLUMN).isNull()).drop(SPARE_COLUMN)
 
 
-def write_parquet(df: DataFrame, path: str) -> None:
-    """Replace the folder's contents with the DataFrame as Snappy Parquet."""
-    df.write.mode("overwrite").option("compression", "snappy").parquet(path)
+def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Replace the folder's contents with the DataFrame as Snappy Parquet, in a folder for each value of ``partition_by``."""
+    df.write.mode("overwrite").option("compression", "snappy").partitionBy(*partition_by).parquet(path)
 
 
-def write_by_day(df: DataFrame, path: str, date_col: str = "travel_date",
-                 cluster_cols: tuple[str, ...] = ()) -> None:
-    """Write partitioned by ``year=/month=/day=`` of ``date_col``, replacing earlier output.
+DAY_FOLDERS = ("year", "month", "day")
+
+
+def laid_out_by_day(df: DataFrame, date_col: str = "travel_date", cluster_cols: tuple[str, ...] = ()) -> DataFrame:
+    """Rows with the columns ``DAY_FOLDERS``, arranged to be written into a folder for each day.
 
     Rows are range-partitioned on the date first, so each task holds a
     contiguous run of days and writes a few large files instead of one small
@@ -53,12 +55,16 @@ def write_by_day(df: DataFrame, path: str, date_col: str = "travel_date",
     ``cluster_cols`` so Parquet min/max statistics can skip row groups.
     """
     d = F.col(date_col)
-    laid_out = (df.withColumn("year", F.year(d)).withColumn("month", F.month(d))
-                .withColumn("day", F.dayofmonth(d))
-                .repartitionByRange(date_col, *cluster_cols)
-                .sortWithinPartitions("year", "month", "day", *cluster_cols))
-    (laid_out.write.mode("overwrite").option("compression", "snappy")
-     .partitionBy("year", "month", "day").parquet(path))
+    return (df.withColumn("year", F.year(d)).withColumn("month", F.month(d))
+            .withColumn("day", F.dayofmonth(d))
+            .repartitionByRange(date_col, *cluster_cols)
+            .sortWithinPartitions(*DAY_FOLDERS, *cluster_cols))
+
+
+def write_by_day(df: DataFrame, path: str, date_col: str = "travel_date",
+                 cluster_cols: tuple[str, ...] = ()) -> None:
+    """Write partitioned by ``year=/month=/day=`` of ``date_col``, replacing earlier output."""
+    write_parquet(laid_out_by_day(df, date_col, cluster_cols), path, DAY_FOLDERS)
 
 
 def save_table(df: DataFrame, database: str, table: str, path: str,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railpulse.schemas import SOURCES
+from railpulse.schemas import SIDE_SOURCES, SOURCES
 
 
 def source_path(base_dir: str, name: str) -> str:
@@ -18,9 +18,9 @@ def read_source(spark: SparkSession, base_dir: str, name: str, declared: bool =
     and the scan reads only the columns a plan asks for.  Without it the
     file's own schema is used, which is what a column check must look at.
     """
-    reader = spark.read
-    if declared and name in SOURCES:
-        reader = reader.schema(SOURCES[name])
+    reader, schemas = spark.read, SOURCES | SIDE_SOURCES
+    if declared and name in schemas:
+        reader = reader.schema(schemas[name])
     return reader.parquet(source_path(base_dir, name))
 
 

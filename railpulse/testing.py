@@ -7,7 +7,7 @@ import math
 from decimal import Decimal
 
 SOURCE_TABLES = ["hourly_taps", "slot_profile", "station_registry", "line_directory", "punctuality_daily",
-                 "punctuality_monthly", "archive_links"]
+                 "punctuality_monthly", "archive_links", "line_stations", "tap_files"]
 
 
 def duckdb_connection(base_dir: str, tables=SOURCE_TABLES):

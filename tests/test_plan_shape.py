@@ -13,7 +13,7 @@ WRITING_OR_TRAINING = {
     "ingest_hourly_taps", "ingest_slot_profile", "ingest_station_registry", "ingest_monthly_punctuality",
     "ingest_daily_punctuality", "station_upsert", "enrich_hourly_taps", "export_mart", "stream_hourly_taps",
     "stream_live_station_load", "stream_saturation_alerts", "batch_refresh", "profile_marts_refresh",
-    "saturation_forecast_model", "normalize_feed_headers",
+    "saturation_forecast_model", "normalize_feed_headers", "trace_feed_files", "publish_mart_pages", "slot_marts_refresh",
 }
 JOBS = sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
               if fn.__module__ == jobs.__name__ and not name.startswith("_") and name not in WRITING_OR_TRAINING)

@@ -3,8 +3,9 @@
 import pytest
 
 from railpulse import jobs
-from railpulse.operators import enrich, joins, paging, profile, punctuality, quality, stations, taps, windows
-from railpulse.plans import dated_marts, profile_marts, reports
+from railpulse.operators import (enrich, fare_zones, feed_files, joins, network_map, paging, profile, punctuality, quality,
+                                 stations, taps, windows)
+from railpulse.plans import dated_marts, priorities, profile_marts, reports, training_set
 from railpulse.streaming import taps_stream
 from railpulse.testing import duckdb_connection, mismatch, spark_rows
 
@@ -94,6 +95,12 @@ CASES = {
     "punctuality_mart_page": (jobs.punctuality_mart_page, dated_marts.PUNCTUALITY_MART_PAGE_SQL),
     "trend_mart_page": (jobs.trend_mart_page, dated_marts.TREND_MART_PAGE_SQL),
     "feature_mart_page": (jobs.feature_mart_page, dated_marts.FEATURE_MART_PAGE_SQL),
+    "next_hour_training_set": (jobs.next_hour_training_set, training_set.NEXT_HOUR_TRAINING_SET_SQL),
+    "trace_feed_files": (jobs.trace_feed_files, feed_files.TRACE_FEED_FILES_SQL),
+    "fare_zone_load": (jobs.fare_zone_load, fare_zones.FARE_ZONE_LOAD_SQL),
+    "check_network_map": (jobs.check_network_map, network_map.CHECK_NETWORK_MAP_SQL),
+    "action_priorities": (jobs.action_priorities, priorities.ACTION_PRIORITIES_SQL),
+    "late_travellers": (jobs.late_travellers, priorities.LATE_TRAVELLERS_SQL),
 }
 
 
