@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import gc
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railpulse.session import checkpoint_root
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let executors delete the shuffle files of finished jobs, which they keep until the driver collects its garbage.
+
+    For work of many small jobs: it leaves too little garbage for a collection of its own accord.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """The smallest node reachable from each node that has an edge: ``node``, ``component``.
 
@@ -26,7 +37,8 @@ def components(edges: DataFrame) -> DataFrame:
         if state == before:
             return (pairs.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("component"))
                     .union(pairs.select("v", "v").distinct()))
-        before = state
+        before, both, least = state, None, None
+        free_shuffles(edges.sparkSession)
         both = pairs.union(pairs.select("v", "u"))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
         pairs = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()

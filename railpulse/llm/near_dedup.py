@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railpulse.llm.components import components
+from railpulse.llm.components import components, free_shuffles
 from railpulse.llm.text import mixed, prepare, slices, word_hashes
 from railpulse.operators.joins import bounded_broadcast
 
@@ -162,6 +162,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     placed = (members.select("band", "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
               .select("band", "doc_id", F.coalesce("component", "doc_id").alias("group")))
     rest = _mixed(placed).checkpoint()
+    free_shuffles(docs.sparkSession)
     small = rest.where(F.col("n") <= FEW)
     across = _pairs(small, small).union(_crowded(rest.where(F.col("n") > FEW).drop("n"), docs, percent)).distinct()
     more = _confirmed(across.join(stars, ["a", "b"], "left_anti"), sketches, docs, percent)
@@ -207,6 +208,7 @@ def _crowded(rows: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     rows = rows.join(sizes, "doc_id").where(F.col("common") * 100 >= F.col("size") * percent)
     least = rows.groupBy("band").agg(F.min("size").alias("least"))
     rows = _mixed(rows.join(least, "band").where(enough(F.col("common"), F.col("size"), F.col("least")))).checkpoint()
+    free_shuffles(docs.sparkSession)
     main = (rows.groupBy("band", "group").agg(F.count("*").alias("n")).groupBy("band")
             .agg(F.max_by("group", F.struct("n", "group")).alias("main")))
     minor = rows.join(main, "band").where("group <> main")
@@ -222,6 +224,7 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, percent:
     pairs = (pairs.where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
              .where(plausible(percent / 100)("n_a", "n_b", "registers_a", "registers_b")).select("a", "b").checkpoint())
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()
+    free_shuffles(docs.sparkSession)
     sets = (docs.join(bounded_broadcast(ids, BROADCAST_IDS), "doc_id", "left_semi")
             .select("doc_id", F.arrow_udf(shingles_of, "array<bigint>")("text").alias("s")).checkpoint())
     for side in "ab":
