@@ -23,9 +23,9 @@ def vacation_factor(taps: DataFrame) -> float:
     """How many taps a vacation day has for each one of an ordinary day; 1 when only one kind is known.
 
     Series are compared with themselves by weekday, so that it doesn't matter
-    which ones were in the feed at the time.
+    which ones were in the feed at the time, and by medians, so that events don't count.
     """
-    count = lambda flag: F.avg(F.when(is_vacation("travel_date") == flag, F.col("n_taps")))
+    count = lambda flag: F.median(F.when(is_vacation("travel_date") == flag, F.col("n_taps")))
     both = taps.groupBy(*SERIES, F.dayofweek("travel_date")).agg(count(1).alias("vacation"), count(0).alias("ordinary")).dropna()
     vacation, ordinary = both.agg(F.sum("vacation"), F.sum("ordinary")).first()
     return vacation / ordinary if vacation and ordinary else 1.0
