@@ -74,7 +74,7 @@ def test_files_are_told_apart_by_their_opening_times(spark):
 def test_forecast_brings_vacations_to_the_level_of_ordinary_days(taps):
     # Seven weeks of ordinary days with 100 taps, then a vacation with 80; one event in between.
     days = [dt.date(2024, 1, 8) + dt.timedelta(d) for d in range(49)]
-    rows = taps([(d, 8, "801", 1, 999 if d.day == 20 else 80 if d.month == 2 else 100) for d in days])
+    rows = taps([(d, 8, "801", 1, 999 if d == dt.date(2024, 1, 20) else 80 if d.month == 2 else 100) for d in days])
     got = hourly_forecast.weekly_forecast(rows).collect()
     assert [r.travel_date for r in sorted(got)] == [days[-1] + dt.timedelta(k) for k in range(1, 8)]
     assert all(r.n_forecast == pytest.approx(100 if r.travel_date.month == 3 else 80) and r.will_saturate == 0 for r in got)
