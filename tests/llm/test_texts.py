@@ -83,6 +83,25 @@ def test_personal_data_equals_brute_force(documents):
         assert set(want) <= {tuple(s) for s in r.spans}
 
 
+def test_values_beyond_the_exact_rules_are_added(documents):
+    # Made-up people and numbers; «» mark what is to be found besides exact matches.
+    texts = ["write to «jo.doe [at] example [dot] org» today", "mail «kim(at)example.com», please", "server «10[.]0[.]0[.]7» is down",
+             "cards «4111 1111 1111 1111» 1234567812345678", "call «+49 30 1234567» 192.168.0.30", "phone: «030 1234567» (office)",
+             "call «212-555-0123» now", "In 2019 we sold 1234567 parts, 12.5 % more than in 2018.", "order 1234 5678 9012 3456", "1/2/2020, 3-4-5, 10:30",
+             "look at the dot com boom", "version 1.22.333.4444", "a@b.org 10.0.0.1 +49 30 1234567", "é😀 tel. «(030) 123 4567»"] * 5
+    plain = [t.replace("«", "").replace("»", "") for t in texts]
+    for r in personal_data.personal_data(documents(enumerate(plain))).collect():
+        marked = texts[r.doc_id]
+        want = [marked[marked.index("«") + 1 : marked.index("»")]] if "«" in marked else []
+        assert [plain[r.doc_id][s.begin : s.end] for s in r.spans if s not in r.exact] == want, marked
+
+
+def test_many_matches_in_one_text_take_linear_time(documents):
+    text = "12, 34; " * 40_000 + "a@b.org"
+    (r,) = personal_data.personal_data(documents([(1, text)])).collect()
+    assert [tuple(s) for s in r.exact] == [("email", len(text) - 7, len(text))]
+
+
 def test_longest_rule_decides(spark):
     urls = {"http://A.Example.net/en/1?x=/de/": "example.net/en/", "https://example.net/fr/": "net/", "http://x.net": None,
             "http://notexample.com/de/": None, "https://m.example.com/de/#a": "example.com/de/", "no url": None, None: None}
