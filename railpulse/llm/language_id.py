@@ -20,7 +20,6 @@ from railpulse.llm.text import hashed_in_blocks, mixed, prepare, slices
 
 # Documents of each language that the probabilities are learnt from at most, taken in the order of a hash of their ids.
 DOCUMENTS_PER_LANGUAGE = 1000
-LONGEST_PIECE = 10  # bytes
 LONGEST_RUN = 48  # bytes of a word; longer ones are scored in parts, which keeps products within a double
 SMOOTHING = 0.5
 BLOCK_WORDS = 16384
@@ -52,7 +51,8 @@ class Vocabulary:
         pieces = {p.piece.lower().replace("▁", " ").encode() for p in proto.pieces if p.type == 1 and p.piece.strip("▁").isalpha()}
         self.by_width = []
         self.size = 256
-        for width in range(2, LONGEST_PIECE + 1):
+        self.longest = max([1, *map(len, pieces)])
+        for width in range(2, self.longest + 1):
             some = sorted(p for p in pieces if len(p) == width)
             keys = np.zeros(len(some), np.uint64)
             for c in np.frombuffer(b"".join(some), np.uint8).reshape(-1, width).T:
@@ -119,13 +119,14 @@ def log_probabilities(vocabulary: Vocabulary, table: np.ndarray, flat: np.ndarra
     depth = np.arange(len(flat)) - starts[word]
     found = [(at + word[at], np.full(len(at), width, np.int64), ids, depth[at] + width) for width, at, ids in vocabulary.pieces(flat, starts, ends)]
     at, width, ids, end = (np.concatenate(c) for c in zip(*found))
-    order = np.argsort((end * (LONGEST_PIECE + 1) + width).astype(np.int16), kind="stable")
-    at, ids, step = at[order], ids[order], (end * (LONGEST_PIECE + 1) + width)[order]
+    turn = end * (vocabulary.longest + 1) + width
+    order = np.argsort(turn.astype(np.int16 if (LONGEST_RUN + 2) * (vocabulary.longest + 1) < 1 << 15 else np.int64), kind="stable")
+    at, ids, step = at[order], ids[order], turn[order]
     cuts = np.flatnonzero(np.diff(step, prepend=-1))
     for a, b in zip(cuts, np.append(cuts[1:], len(step))):
         # All pieces of one width that end at one depth belong to different words.
         begin = at[a:b]
-        forward[begin + step[a] % (LONGEST_PIECE + 1)] += forward[begin] * table[ids[a:b]]
+        forward[begin + step[a] % (vocabulary.longest + 1)] += forward[begin] * table[ids[a:b]]
     return np.log(forward[ends + np.arange(len(starts))])
 
 
@@ -141,9 +142,13 @@ def language_model(docs: DataFrame, model_file: str):
     with open(model_file, "rb") as file:
         model = file.read()
     vocabulary = Vocabulary(model)
-    place = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     known = docs.where("doc_id is not null and lang is not null and text is not null").select("doc_id", "lang")
-    known = known.withColumn("k", F.row_number().over(place)).where(F.col("k") <= DOCUMENTS_PER_LANGUAGE).select("doc_id", "lang")
+    # Hashes are spread evenly, so the lowest ones lie under a bound that follows from a language's rows; only these are ranked.
+    share = F.least(F.lit(1.0), F.lit(2.0 * DOCUMENTS_PER_LANGUAGE) / F.col("rows"))
+    low = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)).alias("low")
+    place = Window.partitionBy("lang").orderBy("low", "doc_id")
+    known = (known.select("*", low).join(known.groupBy("lang").agg(F.count("*").alias("rows")), "lang").where(F.col("low") < share * (1 << 30))
+             .withColumn("k", F.row_number().over(place)).where(F.col("k") <= DOCUMENTS_PER_LANGUAGE).select("doc_id", "lang"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[str, np.ndarray] = {}

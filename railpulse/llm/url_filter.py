@@ -47,7 +47,8 @@ def judged(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """
     rules = (rules.where("host is not null and path is not null and verdict is not null")
              .groupBy("host", "path").agg(F.max("verdict").alias("verdict")))
-    n, lengths = rules.agg(F.count("*"), F.collect_set(F.length("path"))).first()
+    labels = F.split("host", r"\.")
+    n, lengths, depths = rules.agg(F.count("*"), F.collect_set(F.length("path")), F.collect_set(F.size(labels))).first()
     words = max(1, -(-n // KEYS_PER_WORD))
     word, bits = word_and_bits(F.col("host"), F.col("path"), words)
     bloom = rules.select(word.alias("word"), bits.alias("bits")).groupBy("word").agg(F.bit_or("bits").alias("filter"))
@@ -55,9 +56,9 @@ def judged(pages: DataFrame, rules: DataFrame) -> DataFrame:
     host, path = host_and_path(F.col("url"))
     pages = pages.select("page_id", host.alias("host"), path.alias("path"))
     # Pages of one host and path share a verdict, so each such pair is looked up once.
-    labels = F.split("host", r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)),
-                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    # Only suffixes of as many labels, and prefixes as long, as some rule has can be listed.
+    suffixes = F.transform(F.filter(F.array(*map(F.lit, sorted(depths))).cast("array<int>"), lambda k: k <= F.size(labels)),
+                           lambda k: F.array_join(F.slice(labels, -k, k), "."))
     prefixes = F.transform(F.filter(F.array(*map(F.lit, sorted(lengths))).cast("array<int>"), lambda k: k <= F.length("path")),
                            lambda k: F.substr(F.col("path"), F.lit(1), k))
     keys = (pages.select("host", "path").distinct()

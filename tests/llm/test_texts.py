@@ -3,11 +3,12 @@
 import random
 import re
 
+import numpy as np
 import sentencepiece
 from pyspark.sql import functions as F
 
 from railpulse.llm import decontamination, jobs, masked_lm, personal_data, pieces, quality, token_rollup, url_filter
-from railpulse.llm.language_id import identified
+from railpulse.llm.language_id import Vocabulary, identified, log_probabilities, words
 
 ODD = [None, "", " ", "  a", "a  b ", "▁a", "a\tb\n", "\x00é日😀", "<s>a</s>", "x" * 3000, " " * 300, "the" * 700, "ab" * 1000]
 
@@ -114,6 +115,33 @@ def test_longest_rule_decides(spark):
     assert (got[0].host, got[0].path, got[6].host, got[6].path) == ("a.example.net", "/en/1", "", "")
 
 
+def test_hosts_with_thousands_of_labels_take_seconds(spark):
+    pages = spark.createDataFrame([(1, "http://" + "a." * 20_000 + "example.net/en/"), (1, "http://net/"), (1, "http://net/")], "page_id bigint, url string")
+    rules = spark.createDataFrame(jobs.SITE_RULES, "host string, path string, verdict string")
+    assert sorted(r.rule for r in url_filter.judged(pages, rules).collect()) == ["example.net/en/", "net/", "net/"]
+    assert [r.verdict for r in url_filter.judged(pages, rules.where("false")).collect()] == ["allow"] * 3
+    assert url_filter.judged(pages.where("false"), rules).count() == 0
+
+
+def test_word_scores_sum_over_all_segmentations(piece_model):
+    with open(piece_model, "rb") as file:
+        vocabulary = Vocabulary(file.read())
+    table = np.random.default_rng(1).random((vocabulary.size, 2)) * 0.1
+    texts = [b"the", b"internationally", b"straightforward", "представитель".encode(), b"x"]
+    data = np.frombuffer(b" ".join(texts), np.uint8)
+    flat, starts, ends, which, _ = words(data, np.array([0, len(data)]))
+    got = log_probabilities(vocabulary, table, flat, starts, ends)[which]
+    for k, (a, b) in enumerate(zip(starts[which], ends[which])):
+        pieces_at = [(int(at), width, int(piece)) for width, ats, ids in vocabulary.pieces(flat[a:b], np.array([0]), np.array([b - a]))
+                     for at, piece in zip(ats, ids)]
+        assert len(texts[k]) < 12 or max(width for _, width, _ in pieces_at) > 4
+
+        def total(place):
+            return np.ones(2) if place == b - a else sum(table[p] * total(at + w) for at, w, p in pieces_at if at == place)
+        if b - a <= 17:
+            assert np.allclose(got[k], np.log(total(0)))
+
+
 def test_totals_follow_inserts_revisions_and_deletes(documents, scratch, spark):
     ranks = jobs.tokenizer_file("byte_bpe_50k.tiktoken")
     count = lambda rows: token_rollup.counted(documents(rows), ranks)
