@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from railpulse.functions.labels import SATURATION_TAPS
-from railpulse.operators.taps import good_taps, packed_arrival, quarantined_taps, unpack_arrival
+from railpulse.operators.taps import good_taps, quarantined_taps
 from railpulse.schemas import HOURLY_TAPS, TAP_KEY
 
 STATE_SCHEMA = T.StructType([
@@ -44,25 +44,24 @@ TOTALS_SCHEMA = T.StructType([
     T.StructField("travel_date", T.DateType()),
 ])
 
-def _reduce_state(rows: DataFrame) -> DataFrame:
-    """One hash aggregate per key: the packed current count (max) and the first-over time (min)."""
-    agg = rows.groupBy(*TAP_KEY).agg(F.max(packed_arrival()).alias("_best"),
-                                     F.min("first_over_at").alias("first_over_at"))
-    return agg.select(*TAP_KEY, *unpack_arrival("_best"), "first_over_at")
-
 
 def to_state_rows(good: DataFrame, threshold: int = SATURATION_TAPS) -> DataFrame:
-    """Good tap rows reduced to state rows: current count per key and first arrival above ``threshold``."""
-    over = F.when(F.col("n_taps") > threshold, F.col("received_at"))
-    return _reduce_state(good.withColumn("first_over_at", over))
+    """Good tap rows as state rows, which :func:`merge_state` reduces to one per key."""
+    return good.withColumn("first_over_at", F.when(F.col("n_taps") > threshold, F.col("received_at")))
 
 
 def merge_state(state: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """Merge state rows; the current count is re-picked and the first-over time is the minimum."""
+    """Merge state rows; the current count is re-picked and the first-over time is the minimum.
+
+    The rows are dealt by ranges of the date, line and station before they are
+    reduced.  This is the only shuffle: it brings equal keys together, and each
+    task then holds few dates, in order, as the partitioned tables need them.
+    """
     cols = TAP_KEY + ["n_taps", "received_at", "first_over_at"]
-    if state is None:
-        return incoming.select(*cols)  # already one row per key
-    return _reduce_state(state.select(*cols).unionByName(incoming.select(*cols)))
+    rows = incoming.select(*cols) if state is None else state.select(*cols).unionByName(incoming.select(*cols))
+    best = (rows.repartitionByRange("travel_date", "line_code", "station_id").groupBy(*TAP_KEY)
+            .agg(F.max(F.struct("received_at", "n_taps")).alias("_best"), F.min("first_over_at").alias("first_over_at")))
+    return best.select(*TAP_KEY, "_best.n_taps", "_best.received_at", "first_over_at")
 
 
 def daily_totals(state: DataFrame) -> DataFrame:
@@ -127,18 +126,16 @@ class TapStreamSink:
         if state is not None:
             # Only the touched dates are read: the semi join prunes the date partitions.
             state = state.join(touched, "travel_date", "left_semi")
-        # The merge reads the partitions it is about to replace, so its result is first
-        # written to a staging table in the run folder (cutting the lineage), range-
-        # partitioned on the date so every staged file covers a contiguous run of days
-        # and the partitioned writes below produce few files without another shuffle.
-        # The range partitioner's sampling pass reuses the merge's shuffle output, so
-        # the merge itself runs once.
-        (merge_state(state, incoming)
-         .repartitionByRange("travel_date", "line_code", "station_id")
-         .select(*[f.name for f in STATE_SCHEMA.fields])
-         .write.mode("overwrite").parquet(self.staging_path))
-        merged = spark.read.schema(STATE_SCHEMA).parquet(self.staging_path)
-        _replace_dates(merged, self.state_path)
+        merged = merge_state(state, incoming).select(*[f.name for f in STATE_SCHEMA.fields])
+        if state is None:
+            # Nothing is there to be read while it is replaced.
+            _replace_dates(merged, self.state_path)
+            merged = spark.read.schema(STATE_SCHEMA).parquet(self.state_path)
+        else:
+            # The merge reads the partitions that it is about to replace, so its result is staged first.
+            merged.write.mode("overwrite").parquet(self.staging_path)
+            merged = spark.read.schema(STATE_SCHEMA).parquet(self.staging_path)
+            _replace_dates(merged, self.state_path)
         _replace_dates(daily_totals(merged).select(*[f.name for f in TOTALS_SCHEMA.fields]), self.totals_path)
 
 

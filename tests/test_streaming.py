@@ -91,3 +91,12 @@ def test_only_alert_of_a_date_is_withdrawn(spark, scratch):
     assert taps_stream.read_alerts(spark, sink).count() == 1
     sink(spark.createDataFrame([(dt.date(2024, 1, 1), 8, "801", 1, 4000, at(2, 9))], TAPS_DDL), 1)
     assert taps_stream.read_alerts(spark, sink).count() == 0
+
+
+def test_first_batch_is_written_once(spark, scratch):
+    sink = taps_stream.TapStreamSink(os.path.join(scratch, "out"))
+    sink(spark.createDataFrame(ARRIVALS[0], TAPS_DDL), 0)
+    assert not os.path.exists(sink.staging_path)
+    sink(spark.createDataFrame(ARRIVALS[1], TAPS_DDL), 1)
+    assert os.path.exists(sink.staging_path)
+    assert {(r.station_id, r.n_day) for r in taps_stream.read_daily_totals(spark, sink).collect()} == {(1, 6100), (2, 5500), (1, 7000)}
