@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railpulse.functions.parse import trimmed
@@ -16,10 +18,6 @@ TAP_RULES = {
     "n_taps_invalid": lambda: F.col("n_taps").isNull() | (F.col("n_taps") < 0),
 }
 
-_SHIFT = "CAST(10000000000000000000 AS DECIMAL(38,0))"
-# Added to epoch microseconds so every timestamp (years 1 to 9999) packs to a non-negative value.
-_MICROS_OFFSET = 300_000_000_000_000_000
-
 
 def broken_rules(rules=TAP_RULES) -> Column:
     """Comma-separated names of the rules a row breaks; empty for a good row."""
@@ -45,30 +43,19 @@ def quarantined_taps(raw: DataFrame) -> DataFrame:
     return raw.where(~good_row()).withColumn("rule", broken_rules())
 
 
-def packed_arrival() -> Column:
-    """(received_at, n_taps) as one non-negative DECIMAL(38,0) ordered like the pair."""
-    micros = F.unix_micros("received_at") + F.lit(_MICROS_OFFSET)
-    return micros.cast("decimal(38,0)") * F.expr(_SHIFT) + F.col("n_taps").cast("decimal(38,0)")
-
-
-def unpack_arrival(packed: str = "_best") -> list[Column]:
-    """The ``n_taps`` and ``received_at`` columns back from a packed value."""
-    micros = F.expr(f"CAST({packed} DIV {_SHIFT} AS BIGINT)") - F.lit(_MICROS_OFFSET)
-    return [F.expr(f"CAST({packed} % {_SHIFT} AS BIGINT)").alias("n_taps"),
-            F.timestamp_micros(micros).alias("received_at")]
-
-
-def current_taps(good: DataFrame) -> DataFrame:
+def current_taps(good: DataFrame, series: tuple[str, ...] = ("station_id", "line_code")) -> DataFrame:
     """One row per key: the count of the latest-received row, ties going to the larger count.
 
-    ``(received_at, n_taps)`` is packed into one DECIMAL(38,0) whose order is
-    the lexicographic order of the pair (n_taps is non-negative on good rows
-    and below 10^19), so the pick is a plain ``max`` that runs as a hash
-    aggregate with a map-side combine: a key restated or copied any number of
-    times is collapsed before the shuffle, and exact copies count once.
+    The rows are dealt by ``series``, some columns of the key, and sorted once; a
+    row is current if the next one has another key.  Tasks hold no table of keys,
+    so their memory follows the sorted partition, which can spill, and not the
+    keys of a whole file split.  Windows and aggregates by ``series`` and more
+    columns need no further shuffle.
     """
-    best = good.groupBy(*TAP_KEY).agg(F.max(packed_arrival()).alias("_best"))
-    return best.select(*TAP_KEY, *unpack_arrival("_best"))
+    rest = [key for key in TAP_KEY if key not in series]
+    arrivals = Window.partitionBy(*series).orderBy(*rest, "received_at", "n_taps")
+    restated = reduce(Column.__and__, [F.lead(key).over(arrivals).eqNullSafe(F.col(key)) for key in rest])
+    return good.select("*", restated.alias("_restated")).where("not _restated").select(*TAP_KEY, "n_taps", "received_at")
 
 
 def current_taps_from_raw(raw: DataFrame) -> DataFrame:

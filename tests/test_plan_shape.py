@@ -107,3 +107,10 @@ def test_enriched_table_has_one_file_per_bucket(spark, small_dir, scratch):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     buckets = [re.search(r"_(\d{5})\.", f)[1] for f in os.listdir(f"{scratch}/enriched") if f.endswith(".parquet")]
     assert len(buckets) == len(set(buckets))
+
+
+def test_current_taps_hold_no_table_of_keys(spark, small_dir):
+    from railpulse.plans import inputs
+
+    plan = physical_plan(inputs.taps(spark, small_dir))
+    assert "Aggregate" not in plan and plan.count(") Exchange") == plan.count("hashpartitioning(") > 0
