@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railpulse.functions.calendar import is_vacation
@@ -19,14 +19,27 @@ def last_day(taps: DataFrame) -> dt.date | None:
     return taps.agg(F.max("travel_date")).first()[0]
 
 
+def with_middle(rows: DataFrame, by: list[str], value: str) -> DataFrame:
+    """``rows`` with ``middle``, the value where it is the middle one of its group or one of two, else null; their mean is the median.
+
+    One sort serves all groups, which are many and small: an aggregate would build, ship and merge a table of counts for each.
+    """
+    group = Window.partitionBy(*by).orderBy(value)
+    place, n = F.row_number().over(group), F.count("*").over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return (rows.select("*", place.alias("_place"), n.alias("_n"))
+            .withColumn("middle", F.when((2 * F.col("_place")).between(F.col("_n"), F.col("_n") + 2), F.col(value))).drop("_place", "_n"))
+
+
 def vacation_factor(taps: DataFrame) -> float:
     """How many taps a vacation day has for each one of an ordinary day; 1 when only one kind is known.
 
     Series are compared with themselves by weekday, so that it doesn't matter
     which ones were in the feed at the time, and by medians, so that events don't count.
     """
-    count = lambda flag: F.median(F.when(is_vacation("travel_date") == flag, F.col("n_taps")))
-    both = taps.groupBy(*SERIES, F.dayofweek("travel_date")).agg(count(1).alias("vacation"), count(0).alias("ordinary")).dropna()
+    days = taps.select(*SERIES, F.dayofweek("travel_date").alias("dow"), is_vacation("travel_date").alias("is_vacation"), "n_taps")
+    middle = with_middle(days, [*SERIES, "dow", "is_vacation"], "n_taps").where("middle is not null")
+    count = lambda flag: F.avg(F.when(F.col("is_vacation") == flag, F.col("middle")))
+    both = middle.groupBy(*SERIES, "dow").agg(count(1).alias("vacation"), count(0).alias("ordinary")).dropna()
     vacation, ordinary = both.agg(F.sum("vacation"), F.sum("ordinary")).first()
     return vacation / ordinary if vacation and ordinary else 1.0
 
@@ -49,9 +62,9 @@ def weekly_forecast(taps: DataFrame, threshold: int = SATURATION_TAPS) -> DataFr
               .select("travel_date", *SERIES, (F.col("n_taps") / level("travel_date")).alias("n")))
     # The day to forecast that falls on the same weekday.
     ahead = F.date_add(F.lit(last), (7 - F.pmod(F.datediff(F.lit(last), "travel_date"), F.lit(7))).cast("int"))
-    by_day = (recent.groupBy(*SERIES, ahead.alias("travel_date"))
-              .agg(F.when(F.count("*") >= ENOUGH_WEEKS, F.median("n")).otherwise(F.max_by("n", "travel_date")).alias("same_day")))
-    by_hour = (recent.groupBy(*SERIES).agg(F.median("n").alias("any_day"), F.max("travel_date").alias("seen"))
+    by_day = (with_middle(recent.withColumn("ahead", ahead), [*SERIES, "ahead"], "n").groupBy(*SERIES, F.col("ahead").alias("travel_date"))
+              .agg(F.when(F.count("*") >= ENOUGH_WEEKS, F.avg("middle")).otherwise(F.max_by("n", "travel_date")).alias("same_day")))
+    by_hour = (with_middle(recent, SERIES, "n").groupBy(*SERIES).agg(F.avg("middle").alias("any_day"), F.max("travel_date").alias("seen"))
                .where(F.col("seen") > F.lit(last - dt.timedelta(days=7))))
     days = F.explode(F.sequence(F.lit(last + dt.timedelta(days=1)), F.lit(last + dt.timedelta(days=7))))
     expected = F.coalesce("same_day", "any_day") * level("travel_date")

@@ -114,3 +114,9 @@ def test_current_taps_hold_no_table_of_keys(spark, small_dir):
 
     plan = physical_plan(inputs.taps(spark, small_dir))
     assert "Aggregate" not in plan and plan.count(") Exchange") == plan.count("hashpartitioning(") > 0
+
+
+def test_forecast_takes_medians_from_sorted_rows(spark, small_dir):
+    from railpulse.plans import hourly_forecast, inputs
+
+    assert "ObjectHashAggregate" not in physical_plan(hourly_forecast.weekly_forecast(inputs.taps(spark, small_dir)))
