@@ -114,11 +114,14 @@ def _recompared(stored: Stored, merged: DataFrame, touched: set[str]) -> DataFra
             .select(*TAP_KEY, change_pct("n_taps", "n_prev").alias("change_pct")))
 
 
+def _counted(taps: DataFrame) -> DataFrame:
+    return (taps.select("*", day_of_week("travel_date").cast("int").alias("dow")).groupBy(*GROUP)
+            .agg(F.sum("n_taps").alias("n_sum"), F.max("n_taps").alias("n_max"), F.min("n_taps").alias("n_min"), F.count("*").alias("n_obs")))
+
+
 def _adjusted_load(stored: Stored, changes: DataFrame, taps: DataFrame) -> DataFrame:
     """The crowding groups after ``changes``; those that lost their largest or smallest count are counted anew from ``taps``."""
     dow = day_of_week("travel_date").cast("int").alias("dow")
-    counted = lambda rows: rows.groupBy(*GROUP).agg(F.sum("n_taps").alias("n_sum"), F.max("n_taps").alias("n_max"),
-                                                    F.min("n_taps").alias("n_min"), F.count("*").alias("n_obs"))
     delta = changes.select("*", dow).groupBy(*GROUP).agg(
         F.sum(F.col("n_taps") - F.coalesce("n_old", F.lit(0))).alias("n_sum"), F.max("n_taps").alias("n_max"), F.min("n_taps").alias("n_min"),
         F.count_if(F.col("n_old").isNull()).alias("n_obs"), F.max("n_old").alias("old_max"), F.min("n_old").alias("old_min"))
@@ -133,17 +136,11 @@ def _adjusted_load(stored: Stored, changes: DataFrame, taps: DataFrame) -> DataF
     kept = both.where("not lost").select(*GROUP, "n_sum", "n_max", "n_min", "n_obs")
     if again.isEmpty():
         return kept
-    return kept.unionByName(counted(_joined(taps.select("*", dow), again, GROUP, "left_semi")))
-
+    return kept.unionByName(_counted(_joined(taps.select("*", dow), again, GROUP, "left_semi").drop("dow")))
 
-def update(spark: SparkSession, root: str, raw_taps: DataFrame, lines: DataFrame, punctuality: DataFrame) -> None:
-    """Take ``raw_taps`` into the tables under ``root``; the first call builds them.
 
-    Taking in the same rows again changes nothing, and a failed run leaves the
-    earlier version current.  Counts are compared as in ``enrich``.
-    """
-    stored, version = Stored(spark, root), refresh.new_version()
-    incoming = current_taps(good_taps(raw_taps)).checkpoint()
+def _take_in(stored: Stored, incoming: DataFrame, version: str) -> DataFrame:
+    """Write the months that ``incoming`` reaches, with new comparisons where needed; returns the merged taps."""
     touched = {r[0] for r in incoming.select(month()).distinct().collect()}
     merged = _merged(stored.read("taps", touched), incoming).checkpoint()
     compared = _recompared(stored, merged, touched).checkpoint()
@@ -152,15 +149,32 @@ def update(spark: SparkSession, root: str, raw_taps: DataFrame, lines: DataFrame
     rows = _joined(rows, compared, TAP_KEY, "left").select(
         *(f"l.{c}" for c in [*TAP_KEY, "n_taps", "received_at"]), F.coalesce("r.change_pct", "l.change_pct").alias("change_pct"))
     stored.write("taps", rows, month(), version)
+    return merged
 
-    taps = stored.read("taps", reached)
+
+def update(spark: SparkSession, root: str, raw_taps: DataFrame, lines: DataFrame, punctuality: DataFrame) -> None:
+    """Take ``raw_taps`` into the tables under ``root``; the first call builds them.
+
+    Taking in the same rows again changes nothing, and a failed run leaves the
+    earlier version current.  Counts are compared as in ``enrich``.
+    """
+    stored, version = Stored(spark, root), refresh.new_version()
+    incoming = current_taps(good_taps(raw_taps), ("station_id",))
+    merged = None if not stored.parts else _take_in(stored, incoming.checkpoint(), version)
+    if merged is None:
+        # Nothing to merge with or to adjust: the taps are compared and written in one go.
+        previous = F.lag("n_taps", PREVIOUS).over(Window.partitionBy("station_id", "hour").orderBy("travel_date", "line_code"))
+        rows = incoming.withColumn("n_prev", previous).withColumn("change_pct", change_pct("n_taps", "n_prev")).drop("n_prev")
+        stored.write("taps", rows, month(), version)
+    taps = stored.read("taps", {part for (name, part), v in stored.parts.items() if name == "taps" and v == version})
     dow = day_of_week("travel_date")
     dated = taps.select("*", dow.alias("dow"), day_name(dow).alias("day_name"), is_vacation("travel_date").alias("is_vacation"))
     stored.write("trend_mart", dated_marts.trend_mart(dated), month(), version)
     lines, punctuality = bounded_broadcasts([lines.select("line_code", "line_letter"), punctuality.withColumnRenamed("service_date", "travel_date")])
     days = taps.select("travel_date", "line_code").distinct().join(lines, "line_code").join(punctuality, ["travel_date", "line_letter"])
     stored.write("punctuality_mart", dated_marts.punctuality_mart(days), month(), version)
-    stored.write("load", _adjusted_load(stored, merged.where("changed"), stored.read("taps")), F.lit("all"), version)
+    load = _counted(taps) if merged is None else _adjusted_load(stored, merged.where("changed"), stored.read("taps"))
+    stored.write("load", load, F.lit("all"), version)
     stored.commit(version)
 
 

@@ -57,3 +57,12 @@ def test_only_reached_months_are_written(spark, scratch):
         by_change.update(spark, scratch, spark.createDataFrame(rows, schemas.HOURLY_TAPS), lines, punctuality)
     versions = {part: v for (name, part), v in by_change.Stored(spark, scratch).parts.items() if name == "taps"}
     assert len({versions[f"2024-0{m}"] for m in range(1, 6)}) == 1 and versions["2024-06"] > versions["2024-01"]
+
+
+def test_first_build_merges_nothing(spark, scratch, monkeypatch):
+    monkeypatch.setattr(by_change, "_merged", None)
+    taps = spark.createDataFrame([(dt.date(2024, 1, k), 8, "801", 1, k, dt.datetime(2024, 2, 1)) for k in range(1, 9)], schemas.HOURLY_TAPS)
+    lines = spark.createDataFrame([("801", "A")], "line_code string, line_letter string")
+    by_change.update(spark, scratch, taps, lines, spark.createDataFrame([], PUNCTUALITY))
+    changes = {r.travel_date.day: r.change_pct for r in by_change.Stored(spark, scratch).read("taps").collect()}
+    assert changes == {**dict.fromkeys(range(1, 8), 0.0), 8: 700.0}
