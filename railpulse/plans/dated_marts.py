@@ -32,9 +32,11 @@ def punctuality_mart(enriched: DataFrame) -> DataFrame:
 
     The enriched rows are first reduced to one row per (date, line), so a
     day's delays are counted once however many tap rows the line had.  The
-    daily rank then runs on that small table.
+    daily rank then runs on that small table.  Equal rows go first, as maxima of
+    text would have every tap row sorted.
     """
     per_day = (enriched.where(F.col("on_time_pct").isNotNull())
+               .select("travel_date", "line_code", "line_letter", "on_time_pct", "n_delays", "delay_min").distinct()
                .groupBy("travel_date", "line_code")
                .agg(F.max("line_letter").alias("line_letter"), F.max("on_time_pct").alias("on_time_pct"),
                     F.max("n_delays").alias("n_delays"), F.max("delay_min").alias("delay_min")))
