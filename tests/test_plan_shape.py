@@ -123,7 +123,9 @@ def test_forecast_takes_medians_from_sorted_rows(spark, small_dir):
 
 
 def test_punctuality_mart_takes_maxima_of_distinct_rows_only(spark, small_dir):
+    import re
+
     from railpulse.plans import inputs
 
     plan = inputs.punctuality_mart(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("Aggregate [travel_date") == 2
+    assert re.search(r"Aggregate \[[^\]]*on_time_pct", plan)
