@@ -638,7 +638,7 @@ def saturation_forecast_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
     # These rows feed the date cut, the training passes and the scoring: write them once.
     path = f"{run_folder(spark, 'saturation_forecast_model')}/rows"
-    forecast.feature_rows(inputs.feature_mart(spark, base_dir), inputs.taps(spark, base_dir)).write.parquet(path)
+    forecast.feature_rows(inputs.feature_mart(spark, base_dir)).write.parquet(path)
     rows = spark.read.parquet(path)
     train_rows, new_rows = forecast.split_by_time(rows)
     model = forecast.train(train_rows.where("label is not null"))

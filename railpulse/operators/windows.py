@@ -8,7 +8,7 @@ hour) are computed on the distinct values instead of the rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railpulse.functions.calendar import hour_index
@@ -77,14 +77,19 @@ def moving_average(taps: DataFrame, hours: int = 3) -> DataFrame:
                        F.avg("n_taps").over(w).alias(f"n_avg_{hours}h"))
 
 
-def next_hour_label(taps: DataFrame, threshold: int = SATURATION_TAPS) -> DataFrame:
-    """Saturation now and in the following hour of the same station and line (null when absent)."""
+def next_saturated(threshold: int = SATURATION_TAPS) -> Column:
+    """Saturation in the following hour of the same station and line (null when absent)."""
     w = (Window.partitionBy("station_id", "line_code")
          .orderBy(hour_index("travel_date", "hour")).rangeBetween(1, 1))
     nxt = F.max("n_taps").over(w)
+    return F.when(nxt.isNotNull(), is_saturated(nxt, threshold)).cast("int")
+
+
+def next_hour_label(taps: DataFrame, threshold: int = SATURATION_TAPS) -> DataFrame:
+    """Saturation now and in the following hour of the same station and line (null when absent)."""
     return taps.select("travel_date", "hour", "line_code", "station_id", "n_taps",
                        is_saturated("n_taps", threshold).alias("is_saturated"),
-                       F.when(nxt.isNotNull(), is_saturated(nxt, threshold)).cast("int").alias("next_saturated"))
+                       next_saturated(threshold).alias("next_saturated"))
 
 
 def neighbour_values(taps: DataFrame) -> DataFrame:

@@ -19,18 +19,25 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railpulse.operators.windows import next_hour_label
+from railpulse.operators.windows import next_hour_label, next_saturated
 
 NUMERIC_FEATURES = ["n_taps", "on_time_pct_filled", "is_vacation", "is_holiday", "is_saturated"]
 CATEGORICAL_FEATURES = ["hour", "dow"]
 KEY = ["travel_date", "hour", "line_code", "station_id"]
 
 
-def feature_rows(features: DataFrame, taps: DataFrame) -> DataFrame:
-    """Feature rows with the next-hour label attached (null where no following hour is known)."""
-    label = next_hour_label(taps).select(*KEY, F.col("next_saturated").cast("double").alias("label"))
-    rows = features.join(label, KEY, "left")
-    return rows.withColumn("on_time_pct_filled", F.coalesce("on_time_pct", F.lit(100.0)))
+def feature_rows(features: DataFrame, taps: DataFrame | None = None) -> DataFrame:
+    """The model's columns of the feature rows with the next-hour label (null where no following hour is known).
+
+    The following hour is looked up among the feature rows themselves, which
+    needs no join, or in ``taps``, where the features cover only some of the hours.
+    """
+    if taps is None:
+        rows = features.withColumn("label", next_saturated().cast("double"))
+    else:
+        rows = features.join(next_hour_label(taps).select(*KEY, F.col("next_saturated").cast("double").alias("label")), KEY, "left")
+    rows = rows.withColumn("on_time_pct_filled", F.coalesce("on_time_pct", F.lit(100.0)))
+    return rows.select(*dict.fromkeys([*KEY, *NUMERIC_FEATURES, *CATEGORICAL_FEATURES, "label"]))
 
 
 def split_by_time(rows: DataFrame, train_share: float = 0.8) -> tuple[DataFrame, DataFrame]:
@@ -40,25 +47,31 @@ def split_by_time(rows: DataFrame, train_share: float = 0.8) -> tuple[DataFrame,
     return rows.where(day <= cut), rows.where(day > cut)
 
 
-def build_pipeline() -> Pipeline:
+def build_features() -> Pipeline:
     encoder = OneHotEncoder(inputCols=CATEGORICAL_FEATURES, outputCols=[f"{c}_vec" for c in CATEGORICAL_FEATURES],
                             handleInvalid="keep")
     numeric = VectorAssembler(inputCols=NUMERIC_FEATURES, outputCol="numeric")
     scaler = StandardScaler(inputCol="numeric", outputCol="numeric_scaled")
     assembler = VectorAssembler(inputCols=["numeric_scaled"] + [f"{c}_vec" for c in CATEGORICAL_FEATURES],
                                 outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)
-    return Pipeline(stages=[encoder, numeric, scaler, assembler, model])
+    return Pipeline(stages=[encoder, numeric, scaler, assembler])
 
 
 def train(rows: DataFrame) -> PipelineModel:
-    """Fit the pipeline; the training rows are persisted for the optimiser's repeated passes
-    (a lost partition is recomputed from its lineage)."""
-    cached = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    """Fit the feature steps on all rows and the model on their distinct values, weighted by how many rows have them.
+
+    The weights give the model of all rows.  The optimiser passes over its rows
+    many times and holds them in memory, and there are ever fewer distinct
+    ones per tap row as the network grows.
+    """
+    steps = build_features().fit(rows)
+    distinct = (rows.groupBy(*NUMERIC_FEATURES, *CATEGORICAL_FEATURES, "label")
+                .agg(F.count("*").cast("double").alias("n_rows"))).persist(StorageLevel.MEMORY_AND_DISK)
+    model = LogisticRegression(featuresCol="features", labelCol="label", weightCol="n_rows", maxIter=50, regParam=0.001)
     try:
-        return build_pipeline().fit(cached)
+        return PipelineModel([*steps.stages, model.fit(steps.transform(distinct))])
     finally:
-        cached.unpersist()
+        distinct.unpersist()
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:

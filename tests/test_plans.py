@@ -78,3 +78,18 @@ def test_wrong_file_stops_ingestion(spark, scratch):
         .write.parquet(f"{scratch}/punctuality_monthly.parquet")
     with pytest.raises(MissingColumnsError):
         jobs.ingest_monthly_punctuality(spark, scratch, out_dir=f"{scratch}/out")
+
+
+def test_model_of_weighted_rows_is_the_model_of_all_rows(spark):
+    from pyspark.ml.classification import LogisticRegression
+
+    rows = spark.range(600).selectExpr(
+        "(id % 7) * 1000 AS n_taps", "90D + id % 3 AS on_time_pct_filled", "int(id % 2) AS is_vacation", "int(id % 5 = 0) AS is_holiday",
+        "int(id % 7 > 5) AS is_saturated", "int(id % 4) AS hour", "int(id % 3) AS dow", "double((id % 7) * 3 + id % 11 > 15) AS label")
+    every = rows.union(rows.where("label = 1"))
+    features = forecast.build_features().fit(every)
+    plain = LogisticRegression(maxIter=50, regParam=0.001).fit(features.transform(every))
+    key = [*forecast.NUMERIC_FEATURES, *forecast.CATEGORICAL_FEATURES, "probability"]
+    ours, theirs = ({r[:-1]: r[-1][1] for r in scored.select(*key).collect()}
+                    for scored in (forecast.train(every).transform(rows), plain.transform(features.transform(rows))))
+    assert ours.keys() == theirs.keys() and all(abs(ours[k] - theirs[k]) < 1e-4 for k in ours)
