@@ -557,7 +557,9 @@ def publish_mart_pages(spark: SparkSession, base_dir: str, size: int = 5000) ->
     """Store the four dated marts as numbered pages, which ``pages.read_page`` reads one by one; returns their list."""
     paging.check_page_request(1, size)
     folder = run_folder(spark, "enriched_for_pages")
-    files.write_parquet(inputs.enriched(spark, base_dir), folder)
+    # Read once for each mart and then of no use: only the marts' columns, packed tightly.
+    rows = inputs.enriched(spark, base_dir).drop("town", "fare_zone", "n_prev", "seq")
+    rows.write.option("compression", "zstd").parquet(folder)
     return pages.publish_pages(spark, table_folder(spark, base_dir, "mart_pages"), dated_marts.all_marts(spark.read.parquet(folder)), size)
 
 

@@ -31,7 +31,7 @@ def paged(rows: DataFrame, order: list[str], size: int) -> DataFrame:
     spark, folder = rows.sparkSession, run_folder(rows.sparkSession, "sorted_rows")
     columns = sort_columns(order)
     # The number of a row gives its partition in the high bits and its place there in the low 33.
-    rows.repartitionByRange(*columns).sortWithinPartitions(*columns).withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    rows.repartitionByRange(*columns).sortWithinPartitions(*columns).withColumn("_row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(folder)
     rows = spark.read.parquet(folder)
     part = F.shiftright("_row", 33)
     before, starts = 0, []

@@ -93,3 +93,9 @@ def test_model_of_weighted_rows_is_the_model_of_all_rows(spark):
     ours, theirs = ({r[:-1]: r[-1][1] for r in scored.select(*key).collect()}
                     for scored in (forecast.train(every).transform(rows), plain.transform(features.transform(rows))))
     assert ours.keys() == theirs.keys() and all(abs(ours[k] - theirs[k]) < 1e-4 for k in ours)
+
+
+def test_page_source_holds_only_what_the_marts_use(spark, small_dir, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "run_folder", lambda spark, name: f"{scratch}/{name}")
+    jobs.publish_mart_pages(spark, small_dir)
+    assert not {"town", "fare_zone", "n_prev", "seq"} & set(spark.read.parquet(f"{scratch}/enriched_for_pages").columns)
