@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railpulse.functions.calendar import day_name, day_of_week, is_vacation
-from railpulse.operators.joins import bounded_broadcasts
+from railpulse.operators.joins import fit_broadcast
 from railpulse.operators.punctuality import DAILY_PUNCTUALITY_SQL_CTE
 from railpulse.operators.stations import STATIONS_SQL_CTE
 from railpulse.operators.taps import CURRENT_TAPS_SQL_CTE
@@ -42,9 +42,10 @@ def enrich(taps: DataFrame, stations: DataFrame, lines: DataFrame, punctuality:
 
     ``stations`` is the current-station dimension, ``lines`` the line
     directory and ``punctuality`` the latest daily publication per date and
-    line letter.  Ranks, lines and punctuality are attached first; the shuffle
-    by station comes after them and also serves the station join, so that it
-    stays the last one even where a dimension is too large to broadcast.
+    line letter.  The shuffle by station also serves the station join and is the
+    last one.  Lines and punctuality are attached after it, so that it and the
+    sorts of the series carry narrow rows; only where they are too large to
+    broadcast, and need shuffles of their own, do they come before.
     Without ``series`` the columns ``n_prev``, ``change_pct`` and ``seq`` are left
     out, and with them that shuffle.
     """
@@ -52,17 +53,24 @@ def enrich(taps: DataFrame, stations: DataFrame, lines: DataFrame, punctuality:
     # The rank table reads the same deduplicated rows as the series windows, so the
     # deduplication's shuffle output serves both branches.
     ranks = value_ranks(narrow, ["line_code", "hour"], "n_taps", "load_rank")
-    ranked = narrow.join(ranks, ["line_code", "hour", "n_taps"], "left")
+    # Each count is there once, so it is hashed and the taps need no sort.
+    ranked = narrow.join(ranks.hint("shuffle_hash"), ["line_code", "hour", "n_taps"], "left")
 
     st = stations.select("station_id", "station_name", "town", "fare_zone")
     ln = lines.select("line_code", "line_letter")
     pu = punctuality.select(F.col("service_date").alias("travel_date"), "line_letter", "on_time_pct",
                             "n_delays", "delay_min")
-    st, ln, pu = bounded_broadcasts([st, ln, pu])
-    joined = ranked.join(ln, "line_code", "left").join(pu, ["travel_date", "line_letter"], "left")
+    small = fit_broadcast([st, ln, pu])
+    st, ln, pu = (F.broadcast(df) if fits else df for df, fits in zip([st, ln, pu], small))
+
+    def with_days(rows: DataFrame) -> DataFrame:
+        return rows.join(ln, "line_code", "left").join(pu, ["travel_date", "line_letter"], "left")
+
+    days_last = all(small[1:])
+    joined = ranked if days_last else with_days(ranked)
     if series:
         joined = add_series_measures(joined, partitions=partitions)
-    joined = joined.join(st, "station_id", "left")
+    joined = (with_days(joined) if days_last else joined).join(st, "station_id", "left")
     dow = day_of_week("travel_date")
     return joined.select(
         "travel_date", "hour", "line_code", "station_id", "n_taps", "station_name", "town", "fare_zone",

@@ -32,14 +32,19 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
-def bounded_broadcasts(frames: list[DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> list[DataFrame]:
-    """``bounded_broadcast`` for several dimensions, with all row counts taken in one job."""
+def fit_broadcast(frames: list[DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> list[bool]:
+    """Which of several dimensions hold at most ``max_rows``, with all row counts taken in one job."""
     counted = None
     for i, df in enumerate(frames):
         part = df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
         counted = part if counted is None else counted.unionByName(part)
     sizes = {row["i"]: row["n"] for row in counted.collect()}
-    return [F.broadcast(df) if sizes[i] <= max_rows else df for i, df in enumerate(frames)]
+    return [sizes[i] <= max_rows for i in range(len(frames))]
+
+
+def bounded_broadcasts(frames: list[DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> list[DataFrame]:
+    """``bounded_broadcast`` for several dimensions, with all row counts taken in one job."""
+    return [F.broadcast(df) if fits else df for df, fits in zip(frames, fit_broadcast(frames, max_rows))]
 
 
 def known_stations(fact: DataFrame, stations: DataFrame) -> DataFrame:

@@ -132,3 +132,12 @@ def test_next_hour_label_of_feature_rows_needs_no_join(spark):
     assert "Join" not in physical_plan(alone)
     assert {(r.hour, r.station_id): r.label for r in alone.collect()} == {(7, 1): 1, (8, 1): None, (10, 1): None, (8, 2): 0, (9, 2): None}
     assert sorted(map(str, alone.collect())) == sorted(map(str, forecast.feature_rows(rows, rows).collect()))
+
+
+def test_enrichment_shuffles_narrow_rows_and_hashes_the_ranks(spark, small_dir):
+    from railpulse.plans import inputs
+
+    enriched = inputs.enriched(spark, small_dir)
+    assert "SortMergeJoin" not in physical_plan(enriched)
+    shuffled = enriched._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression [station_id")[1].split("\n")[1]
+    assert "n_taps" in shuffled and "on_time_pct" not in shuffled
