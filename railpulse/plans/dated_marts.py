@@ -32,12 +32,14 @@ def punctuality_mart(enriched: DataFrame) -> DataFrame:
 
     The enriched rows are first reduced to one row per (date, line), so a
     day's delays are counted once however many tap rows the line had.  The
-    daily rank then runs on that small table.
+    daily rank then runs on that small table.  Tap rows are grouped by the letter
+    too, as Spark sorts all rows to take the maximum of a text; the few rows
+    left give the largest letter.
     """
-    per_day = (enriched.where(F.col("on_time_pct").isNotNull())
-               .groupBy("travel_date", "line_code")
-               .agg(F.max("line_letter").alias("line_letter"), F.max("on_time_pct").alias("on_time_pct"),
-                    F.max("n_delays").alias("n_delays"), F.max("delay_min").alias("delay_min")))
+    figures = ["on_time_pct", "n_delays", "delay_min"]
+    per_letter = (enriched.where(F.col("on_time_pct").isNotNull()).groupBy("travel_date", "line_code", "line_letter")
+                  .agg(*[F.max(c).alias(c) for c in figures]))
+    per_day = per_letter.groupBy("travel_date", "line_code").agg(*[F.max(c).alias(c) for c in ["line_letter", *figures]])
     w = Window.partitionBy("travel_date").orderBy(F.asc("on_time_pct"))
     return per_day.withColumn("punct_rank", F.rank().over(w))
 

@@ -122,16 +122,13 @@ def test_forecast_takes_medians_from_sorted_rows(spark, small_dir):
     assert "ObjectHashAggregate" not in physical_plan(hourly_forecast.weekly_forecast(inputs.taps(spark, small_dir)))
 
 
-def test_next_hour_label_of_feature_rows_needs_no_join(spark):
-    from railpulse.plans import forecast
+def test_line_days_are_reduced_without_sorting_the_taps(spark, small_dir):
+    import re
 
-    rows = spark.sql("""SELECT DATE'2024-01-01' AS travel_date, hour, '801' AS line_code, station_id, n_taps, 99.0D AS on_time_pct,
-                        2 AS dow, 0 AS is_vacation, 1 AS is_holiday, int(n_taps > 5000) AS is_saturated
-                        FROM VALUES (7, 1L, 10L), (8, 1L, 6000L), (10, 1L, 5L), (8, 2L, 5L), (9, 2L, 4L) AS t(hour, station_id, n_taps)""")
-    alone = forecast.feature_rows(rows)
-    assert "Join" not in physical_plan(alone)
-    assert {(r.hour, r.station_id): r.label for r in alone.collect()} == {(7, 1): 1, (8, 1): None, (10, 1): None, (8, 2): 0, (9, 2): None}
-    assert sorted(map(str, alone.collect())) == sorted(map(str, forecast.feature_rows(rows, rows).collect()))
+    from railpulse.plans import inputs
+
+    plan = physical_plan(inputs.punctuality_mart(spark, small_dir))
+    assert re.search(r"\) HashAggregate\n.*\nKeys \[3\]: \[travel_date#\d+, line_code#\d+, line_letter#\d+\]", plan)
 
 
 def test_enrichment_shuffles_narrow_rows_and_hashes_the_ranks(spark, small_dir):
@@ -141,3 +138,15 @@ def test_enrichment_shuffles_narrow_rows_and_hashes_the_ranks(spark, small_dir):
     assert "SortMergeJoin" not in physical_plan(enriched)
     shuffled = enriched._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression [station_id")[1].split("\n")[1]
     assert "n_taps" in shuffled and "on_time_pct" not in shuffled
+
+
+def test_next_hour_label_of_feature_rows_needs_no_join(spark):
+    from railpulse.plans import forecast
+
+    rows = spark.sql("""SELECT DATE'2024-01-01' AS travel_date, hour, '801' AS line_code, station_id, n_taps, 99.0D AS on_time_pct,
+                        2 AS dow, 0 AS is_vacation, 1 AS is_holiday, int(n_taps > 5000) AS is_saturated
+                        FROM VALUES (7, 1L, 10L), (8, 1L, 6000L), (10, 1L, 5L), (8, 2L, 5L), (9, 2L, 4L) AS t(hour, station_id, n_taps)""")
+    alone = forecast.feature_rows(rows)
+    assert "Join" not in physical_plan(alone)
+    assert {(r.hour, r.station_id): r.label for r in alone.collect()} == {(7, 1): 1, (8, 1): None, (10, 1): None, (8, 2): 0, (9, 2): None}
+    assert sorted(map(str, alone.collect())) == sorted(map(str, forecast.feature_rows(rows, rows).collect()))
