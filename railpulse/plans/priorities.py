@@ -18,17 +18,22 @@ TARGET_PCT = 95
 def action_priorities(enriched: DataFrame, threshold: int = SATURATION_TAPS, target: float = TARGET_PCT) -> DataFrame:
     """Weekly hours of a station and line that were saturated while the line was below its target, most urgent first.
 
-    The rank over the whole network runs on the distinct pairs of figures, not on the rows.
+    An hour's rank counts the hours with more critical ones, from a list with an entry for each such
+    number, and its rank among those with as many, so no task ranks the whole network.
     """
     saturated = F.col("n_taps") > threshold
     critical = saturated & F.coalesce(F.col("on_time_pct") < target, F.lit(False))
     hours = (enriched.groupBy("line_code", "station_id", "station_name", "dow", "hour")
              .agg(F.count("*").alias("n_obs"), F.count_if(saturated).alias("n_saturated"), F.count_if(critical).alias("n_critical"),
-                  F.sum(F.when(critical, F.col("n_taps") - threshold)).alias("n_excess")).where("n_critical > 0")
-             .withColumns({"all": F.lit(0), "urgency": F.struct("n_critical", "n_excess")}))
-    ranks = value_ranks(hours, ["all"], "urgency", "priority")
-    return hours.join(ranks, ["all", "urgency"]).select("priority", "line_code", "station_id", "station_name", "dow", "hour",
-                                                        "n_obs", "n_saturated", "n_critical", "n_excess")
+                  F.sum(F.when(critical, F.col("n_taps") - threshold)).alias("n_excess")).where("n_critical > 0"))
+    sizes = hours.groupBy(F.col("n_critical").alias("n")).agg(F.count("*").alias("size"))
+    sizes = sizes.agg(F.collect_list(F.struct("n", "size"))).scalar()
+    before = F.aggregate("sizes", F.lit(0).cast("bigint"), lambda total, s: total + F.when(s.n > F.col("n_critical"), s.size).otherwise(0))
+    ranks = value_ranks(hours, ["n_critical"], "n_excess", "rank")
+    priority = (F.col("rank") + before).cast("int").alias("priority")
+    ranked = hours.join(ranks, ["n_critical", "n_excess"]).withColumn("sizes", sizes)
+    return ranked.select(priority, "line_code", "station_id", "station_name", "dow", "hour",
+                         "n_obs", "n_saturated", "n_critical", "n_excess")
 
 
 def late_travellers(enriched: DataFrame, monthly: DataFrame) -> DataFrame:
