@@ -22,7 +22,7 @@ from railpulse.operators.joins import decode_codes
 from railpulse.operators.network_map import check_map
 from railpulse.operators.profile import FEED_HEADER_RULES, distinct_stations, normalize_headers
 from railpulse.operators.stations import clean_registry, resolve_station_names
-from railpulse.operators.taps import current_taps, good_taps, quarantined_taps
+from railpulse.operators.taps import current_taps_by_day, good_taps, quarantined_taps
 from railpulse.operators.windows import (first_per_group, hour_gaps, moving_average, neighbour_values,
                                          next_hour_label, week_over_week)
 from railpulse.plans import (dated_marts, forecast, hourly_forecast, inputs, pages, priorities, profile_marts,
@@ -51,7 +51,7 @@ def ingest_hourly_taps(spark: SparkSession, base_dir: str, out_dir: str | None =
     """Validate taps, quarantine bad rows, keep the current count per key, write by day."""
     raw = quality.read_checked(spark, base_dir, "hourly_taps")
     root = out_dir or table_folder(spark, base_dir, "hourly_taps")
-    rows = files.laid_out_by_day(current_taps(good_taps(raw)), cluster_cols=("line_code", "station_id"))
+    rows = current_taps_by_day(good_taps(raw))
     version, _ = refresh.publish(spark, root, {"quarantine": quarantined_taps(raw), "taps": rows},
                                  partition_by={"taps": files.DAY_FOLDERS})
     return refresh.read_published(spark, root, "taps", version).select(*TAP_COLUMNS)

@@ -30,7 +30,8 @@ def add_series_measures(taps: DataFrame, prev_rows: int = 7, partitions: int | N
     """
     by_station = taps.repartition(partitions, "station_id") if partitions else taps.repartition("station_id")
     w_prev = Window.partitionBy("station_id", "hour").orderBy("travel_date", "line_code")
-    w_seq = Window.partitionBy("line_code", "station_id").orderBy("travel_date", "hour")
+    # Station first, as the rows of a station lie together by then and the second sort is short.
+    w_seq = Window.partitionBy("station_id", "line_code").orderBy("travel_date", "hour")
     out = (by_station.withColumn("n_prev", F.lag("n_taps", prev_rows).over(w_prev))
            .withColumn("seq", F.row_number().over(w_seq)))
     return out.withColumn("change_pct", change_pct("n_taps", "n_prev"))

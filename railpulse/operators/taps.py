@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from railpulse.functions.parse import trimmed
 from railpulse.schemas import TAP_KEY
+from railpulse.sources.files import DAY_FOLDERS, with_day_folders
 
 # Rule names written next to quarantined rows, with the condition that breaks each rule.
 TAP_RULES = {
@@ -43,19 +44,31 @@ def quarantined_taps(raw: DataFrame) -> DataFrame:
     return raw.where(~good_row()).withColumn("rule", broken_rules())
 
 
-def current_taps(good: DataFrame, series: tuple[str, ...] = ("station_id", "line_code")) -> DataFrame:
+def current_taps(good: DataFrame, series: tuple[str, ...] = ("station_id", "line_code"), keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per key: the count of the latest-received row, ties going to the larger count.
 
     The rows are dealt by ``series``, some columns of the key, and sorted once; a
     row is current if the next one has another key.  Tasks hold no table of keys,
     so their memory follows the sorted partition, which can spill, and not the
     keys of a whole file split.  Windows and aggregates by ``series`` and more
-    columns need no further shuffle.
+    columns need no further shuffle.  ``keep`` names more columns to return.
     """
     rest = [key for key in TAP_KEY if key not in series]
     arrivals = Window.partitionBy(*series).orderBy(*rest, "received_at", "n_taps")
     restated = reduce(Column.__and__, [F.lead(key).over(arrivals).eqNullSafe(F.col(key)) for key in rest])
-    return good.select("*", restated.alias("_restated")).where("not _restated").select(*TAP_KEY, "n_taps", "received_at")
+    return good.select("*", restated.alias("_restated")).where("not _restated").select(*TAP_KEY, "n_taps", "received_at", *keep)
+
+
+def current_taps_by_day(good: DataFrame) -> DataFrame:
+    """The current taps with the columns ``DAY_FOLDERS``, arranged to be written into a folder for each day.
+
+    The received rows are dealt by ranges of day, line and station, which keeps
+    all rows of a key together.  One shuffle and one sort then serve both the
+    pick of the current row and the files, and the ranges are drawn from the
+    received rows, so that nothing is picked twice.
+    """
+    dealt = (*DAY_FOLDERS, "line_code", "station_id")
+    return current_taps(with_day_folders(good).repartitionByRange(*dealt), dealt, keep=DAY_FOLDERS)
 
 
 def current_taps_from_raw(raw: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from railpulse.operators.enrich import enrich
 from railpulse.operators.profile import clean_profile
 from railpulse.operators.punctuality import latest_daily_punctuality, parse_monthly_punctuality
 from railpulse.operators.stations import clean_registry, current_stations, merge_versions, station_upsert
-from railpulse.operators.taps import current_taps, good_taps, quarantined_taps
+from railpulse.operators.taps import current_taps_by_day, good_taps, quarantined_taps
 from railpulse.plans import dated_marts, profile_marts
 from railpulse.schemas import CURRENT_TAPS, SOURCES
 from railpulse.sources import files
@@ -130,8 +130,7 @@ def batch_refresh(spark: SparkSession, base_dir: str, work_dir: str, jdbc_url: s
     raw = {name: quality.read_checked(spark, base_dir, name) for name in SOURCES}
 
     files.write_parquet(quarantined_taps(raw["hourly_taps"]), f"{work}/raw/taps_quarantine")
-    files.write_by_day(current_taps(good_taps(raw["hourly_taps"])), f"{work}/raw/taps",
-                       cluster_cols=("line_code", "station_id"))
+    files.write_parquet(current_taps_by_day(good_taps(raw["hourly_taps"])), f"{work}/raw/taps", files.DAY_FOLDERS)
     files.write_parquet(clean_registry(raw["station_registry"]), f"{work}/raw/stations")
     files.write_parquet(latest_daily_punctuality(raw["punctuality_daily"]), f"{work}/raw/punctuality_daily")
     files.write_parquet(parse_monthly_punctuality(raw["punctuality_monthly"]), f"{work}/raw/punctuality_monthly")

@@ -46,6 +46,12 @@ def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ())
 DAY_FOLDERS = ("year", "month", "day")
 
 
+def with_day_folders(df: DataFrame, date_col: str = "travel_date") -> DataFrame:
+    """Add the columns ``DAY_FOLDERS`` of a date."""
+    d = F.col(date_col)
+    return df.withColumn("year", F.year(d)).withColumn("month", F.month(d)).withColumn("day", F.dayofmonth(d))
+
+
 def laid_out_by_day(df: DataFrame, date_col: str = "travel_date", cluster_cols: tuple[str, ...] = ()) -> DataFrame:
     """Rows with the columns ``DAY_FOLDERS``, arranged to be written into a folder for each day.
 
@@ -54,9 +60,7 @@ def laid_out_by_day(df: DataFrame, date_col: str = "travel_date", cluster_cols:
     file per day per task.  Within a day the rows are sorted by
     ``cluster_cols`` so Parquet min/max statistics can skip row groups.
     """
-    d = F.col(date_col)
-    return (df.withColumn("year", F.year(d)).withColumn("month", F.month(d))
-            .withColumn("day", F.dayofmonth(d))
+    return (with_day_folders(df, date_col)
             .repartitionByRange(date_col, *cluster_cols)
             .sortWithinPartitions(*DAY_FOLDERS, *cluster_cols))
 

@@ -150,3 +150,24 @@ def test_next_hour_label_of_feature_rows_needs_no_join(spark):
     assert "Join" not in physical_plan(alone)
     assert {(r.hour, r.station_id): r.label for r in alone.collect()} == {(7, 1): 1, (8, 1): None, (10, 1): None, (8, 2): 0, (9, 2): None}
     assert sorted(map(str, alone.collect())) == sorted(map(str, forecast.feature_rows(rows, rows).collect()))
+
+
+def test_taps_by_day_are_dealt_and_sorted_once(spark):
+    from railpulse.operators.taps import current_taps_by_day
+
+    received = spark.sql("""SELECT DATE'2024-01-02' AS travel_date, hour, '801' AS line_code, station_id, n_taps, timestamp(received_at) AS received_at
+                            FROM VALUES (7, 1L, 10L, '2024-01-03'), (7, 1L, 4L, '2024-01-04'), (7, 1L, 6L, '2024-01-04'), (8, 1L, 5L, '2024-01-03'),
+                                        (7, 2L, 3L, '2024-01-03') AS t(hour, station_id, n_taps, received_at)""")
+    taps = current_taps_by_day(received)
+    plan = physical_plan(taps)
+    assert plan.count(") Exchange") == plan.count(") Sort") == 1
+    assert sorted((r.station_id, r.hour, r.n_taps, r.year, r.month, r.day) for r in taps.collect()) == \
+        [(1, 7, 6, 2024, 1, 2), (1, 8, 5, 2024, 1, 2), (2, 7, 3, 2024, 1, 2)]
+
+
+def test_series_are_sorted_by_station_first(spark, small_dir):
+    import re
+
+    from railpulse.plans import inputs
+
+    assert not re.search(r"\[line_code#\d+ ASC NULLS FIRST, station_id#", physical_plan(inputs.enriched(spark, small_dir)))
